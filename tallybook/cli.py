@@ -51,10 +51,9 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
 
 def _add_option(command: argparse.ArgumentParser, name: str, hint: Any, default: Any) -> None:
     """Add an option for a parameter annotated as ``T``, ``T | None`` or ``Sequence[T]``."""
-    command.add_argument(
-        "--" + name.replace("_", "-"),
-        type=(get_args(hint) or [hint])[0],
-        nargs="+" if get_origin(hint) is Sequence else None,
-        default=default,
-        help=None if default is None else "default: %(default)s",
-    )
+    if hint is bool:
+        parsing = {"action": argparse.BooleanOptionalAction}
+    else:
+        parsing = {"type": (get_args(hint) or [hint])[0], "nargs": "+" if get_origin(hint) is Sequence else None}
+    shown = None if default is None else "default: %(default)s"
+    command.add_argument("--" + name.replace("_", "-"), default=default, help=shown, **parsing)

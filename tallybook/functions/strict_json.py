@@ -1,7 +1,8 @@
 """Strict JSON parsing on the JVM.
 
-``from_json`` passes fractions through a double, reads a string holding JSON like an object and
-accepts text after the closing brace. None of that is safe for money, so texts are parsed as
+``from_json`` is the fastest way to pick members from a text, but by itself it is not safe for
+money. It accepts text after the closing brace, reports a member of the wrong type like broken
+JSON, and passes fractions through a double. The rare texts concerned are read a second time as
 variants, which keep the JSON type and every digit.
 """
 
@@ -10,48 +11,57 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "doubtful"}
 
-def with_json_object(rows: DataFrame, column: str, schema: str, name: str) -> DataFrame:
-    """Parse a text or UTF-8 column once, into a struct ``name`` and a variant ``<name>_document``.
 
-    The struct is null unless the value is exactly one JSON object without repeated member names.
-    Members declared as strings hold any JSON value as text; members declared as structs are null
-    unless they are objects. Use :func:`member` to reach into the document.
+def with_json_object(rows: DataFrame, column: str, members: str, name: str) -> DataFrame:
+    """Parse a text or UTF-8 column into the struct ``name``, which is null unless it holds exactly one JSON object.
+
+    ``members`` reads like ``op: string, after: struct<...>``. Those declared as strings hold any
+    JSON value as text. Those declared as structs are null unless they are objects.
+    """
+    # The parser stops after the first value. Put into an array ahead of a marker, the text is one
+    # value only if the marker comes second.
+    text = f"string(`{column}`)"
+    framed = F.expr(f"""IF(is_valid_utf8({text}), '{{"frame":[' || {text} || ',{{"end_marker":true}}]}}', NULL)""")
+    schema = f"struct<frame: array<struct<{members}, end_marker: boolean>>, doubtful: string>"
+    second_reading = F.try_parse_json(framed).try_cast(schema)
+    parsed = (
+        rows.withColumn(name, F.from_json(framed, schema, _STRICT))
+        .withColumn(name, F.when(F.expr(f"{name}.doubtful IS NULL"), F.col(name)).otherwise(second_reading))
+        .withColumn(name, F.expr(f"IF(get({name}.frame, 1).end_marker, get({name}.frame, 0), NULL)"))
+    )
+    return computed_once(parsed, name)
+
+
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Move columns to the end, behind a generator that yields them unchanged.
+
+    Spark pushes a filter down by copying the expressions it depends on, here a whole parse for
+    every mention. It cannot push a filter through the generator that yields them.
     """
-    text = F.col(column).cast("string")
-    # The parser stops after the first value. It only reaches a checksum placed behind the text
-    # if the text holds nothing else.
-    checksum = F.xxhash64(text)
-    framed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
-    document = f"{name}_document"
-    whole = F.try_variant_get(document, "$[1]", "bigint") == checksum
-    parsed = F.when(whole, F.try_variant_get(document, "$[0]", schema))
-    # Behind a generator, a filter on the result cannot be pushed down as a second copy of the parse.
-    return rows.withColumn(document, F.try_parse_json(framed)).withColumn(name, F.explode(F.array(parsed)))
+    others = (column for column in rows.columns if column not in columns)
+    return rows.selectExpr(*(f"`{column}`" for column in others), f"inline(array(struct({', '.join(columns)})))")
 
 
-def member(name: str, path: str, kind: str = "variant") -> Column:
-    """The member at a dotted path of the object that :func:`with_json_object` parsed as ``name``."""
-    return F.try_variant_get(f"{name}_document", f"$[0].{path}", kind)
+def exact_text(column: str, path: Column) -> Column:
+    """One member of a JSON column with all its digits, at the price of parsing the column again."""
+    return F.try_variant_get(F.expr(f"try_parse_json(string(`{column}`))"), path, "string")
 
 
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``, for a variant."""
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+    kind = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
     names = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
     lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
     return F.coalesce(F.try_element_at(lookup, kind), F.lit("number"))
 
 
-def whole_number(value: Column) -> Column:
-    """A variant that is only an optional sign and digits within 64 bits, quoted or not; else null."""
-    text = value.try_cast("string")
-    # An unquoted 12.0 prints as 12, so only its type shows the decimal point.
-    plain = F.schema_of_variant(value).isin("BIGINT", "STRING") & text.rlike(r"\A[+-]?[0-9]+\z")
-    return F.when(plain, text.try_cast("bigint"))
+def whole_number(text: Column) -> Column:
+    """Text that is only an optional sign and digits within 64 bits, as a number; else null."""
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def truncated_number(text: Column) -> Column:
     """Numeric text cut toward zero; null if it is no number or lies beyond 64 bits."""
-    without_fraction = F.regexp_replace(text, r"(?<=[0-9])\.[0-9]*\z", "")
-    return F.coalesce(text.try_cast("bigint"), without_fraction.try_cast("decimal(38, 18)").try_cast("bigint"))
+    return F.regexp_replace(text, r"(?<=[0-9])\.[0-9]*\z", "").try_cast("decimal(38, 18)").try_cast("bigint")

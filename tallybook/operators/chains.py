@@ -63,7 +63,7 @@ def _supported_states(steps: DataFrame) -> DataFrame:
 def _extended(links: DataFrame, supported: DataFrame) -> DataFrame:
     """Settle each open link or move its origin further back. Links from a dead end are dropped."""
     as_origin = ["account_id", "event_seq AS from_seq", "balance_after AS from_cents"]
-    settled = narrowed(supported.selectExpr(*as_origin, "true AS settled"), links.select(*_ORIGIN))
+    settled = narrowed(supported.selectExpr(*as_origin, "true AS settled"), links.select(*_ORIGIN), links.count())
     origins = materialized(
         links.selectExpr(*as_origin, "false AS settled")
         .unionByName(settled)

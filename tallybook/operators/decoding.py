@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.strict_json import member, truncated_number, whole_number, with_json_object
+from tallybook.functions.strict_json import computed_once, exact_text, truncated_number, whole_number, with_json_object
 from tallybook.functions.times import parse_iso
 from tallybook.schemas import ID_FIELDS, LINE_FIELDS, REJECTED_MESSAGES
 
@@ -48,33 +48,39 @@ def open_envelopes(messages: DataFrame, fields: Sequence[str] = (), images: Sequ
     """Add each message's ``form``, its ``op`` and one struct per image that holds ``fields`` as text.
 
     ``form`` is ``tombstone``, ``empty``, ``invalid``, ``wrapped`` or ``bare``. An image is null
-    unless it is a JSON object.
+    unless it is a JSON object. Without ``fields`` it is a map of all its members as variants.
     """
-    image = "struct<" + ", ".join(f"{field}: string" for field in fields) + ">"
+    image = "struct<" + ", ".join(f"{field}: string" for field in fields) + ">" if fields else "map<string, variant>"
     envelope = ", ".join(["op: string", *(f"{name}: {image}" for name in images)])
-    parsed = with_json_object(messages, "msg_value", f"struct<{envelope}, payload: struct<{envelope}>>", "value")
-    form = (
-        F.when(_is_wrapped(), "wrapped")
-        .when(F.col("value").isNotNull(), "bare")
-        .when(F.col("msg_value").isNull(), "tombstone")
-        .when(F.octet_length("msg_value") == 0, "empty")
-        .otherwise("invalid")
+    parsed = with_json_object(messages, "msg_value", f"{envelope}, payload: struct<{envelope}>", "value")
+    form = F.expr(
+        """CASE WHEN value.payload IS NOT NULL THEN 'wrapped'
+                WHEN value IS NOT NULL THEN 'bare'
+                WHEN msg_value IS NULL THEN 'tombstone'
+                WHEN octet_length(msg_value) = 0 THEN 'empty'
+                ELSE 'invalid' END"""
     )
     opened = {
         name: F.expr(f"IF(value.payload IS NULL, value.{name}, value.payload.{name})") for name in ("op", *images)
     }
-    return parsed.withColumns({"form": form, **opened})
+    return parsed.withColumns({"form": form, "after_path": _path_of("after"), **opened})
 
 
-def envelope_member(path: str, kind: str = "variant") -> Column:
-    """Any other member of an opened envelope."""
-    return F.when(_is_wrapped(), member("value", f"payload.{path}", kind)).otherwise(member("value", path, kind))
+def describing_deletes(opened: DataFrame) -> DataFrame:
+    """Envelopes opened with both images, in which a delete's ``before`` stands in for its ``after``."""
+    delete = F.expr("op = 'd'")
+    return opened.withColumns(
+        {
+            "after": F.when(delete, F.col("before")).otherwise(F.col("after")),
+            "after_path": F.when(delete, _path_of("before")).otherwise(F.col("after_path")),
+        }
+    )
 
 
 def with_key_account(messages: DataFrame) -> DataFrame:
     """Add ``key_account``: the ``account_id`` of a key that is a JSON object, else null."""
-    parsed = with_json_object(messages, "msg_key", "struct<account_id: string>", "key")
-    return parsed.withColumn("key_account", F.col("key.account_id")).drop("key", "key_document")
+    parsed = with_json_object(messages, "msg_key", "account_id: string", "key")
+    return parsed.withColumn("key_account", F.col("key.account_id")).drop("key")
 
 
 def value_bytes() -> Column:
@@ -90,19 +96,20 @@ def decode_field(field: str, dialect: Dialect = GUARDED) -> Column:
     if field in ID_FIELDS:
         value, default = text, ""
     elif dialect.truncates_fractions:
-        value, default = truncated_number(text), 0
+        reread = truncated_number(exact_text("msg_value", F.expr(f"after_path || '.{field}'")))
+        value, default = F.when(text.isNotNull(), F.coalesce(text.try_cast("bigint"), reread)), 0
     else:
-        value, default = whole_number(envelope_member(f"after.{field}")), 0
+        value, default = whole_number(text), 0
     return F.coalesce(value, F.lit(default)) if dialect.fills_defaults else value
 
 
 def is_insert() -> Column:
-    return F.coalesce(F.col("op").isin(*INSERT_OPS), F.lit(False))
+    return F.expr(f"coalesce(op IN {INSERT_OPS}, false)")
 
 
 def malformation() -> Column:
     """Why no consumer can read an opened message, or null."""
-    other_type = is_insert() & F.col("after").isNull() & envelope_member("after", "string").isNotNull()
+    other_type = is_insert() & F.col("after").isNull() & exact_text("msg_value", F.col("after_path")).isNotNull()
     return F.when(F.col("form") == "invalid", "not_json_object").when(other_type, "after_not_object")
 
 
@@ -132,12 +139,11 @@ def triage_events(messages: DataFrame, *fields: str, carry: Sequence[str] = ())
 
 
 def triage_row_changes(messages: DataFrame) -> DataFrame:
-    """Sort messages for a replica, which also takes updates and deletes. A delete is described by ``before``."""
-    opened = open_envelopes(messages, LINE_FIELDS, images=("before", "after")).withColumn("fault", malformation())
-    described = opened.withColumn("after", F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after")))
-    identified = (decode_field("tx_id") != "") & (decode_field("account_id") != "")
+    """Sort messages for a replica, which also takes updates and deletes."""
     values = {"op": F.col("op"), **{field: decode_field(field) for field in LINE_FIELDS}}
-    return _triaged(described, F.col("fault"), F.col("op").isin(*INSERT_OPS, *EDIT_OPS) & identified, values)
+    wanted = F.col("op").isin(*INSERT_OPS, *EDIT_OPS) & (values["tx_id"] != "") & (values["account_id"] != "")
+    opened = open_envelopes(messages, LINE_FIELDS, images=("before", "after"))
+    return _triaged(describing_deletes(opened), malformation(), wanted, values)
 
 
 def accepted(triaged: DataFrame) -> DataFrame:
@@ -164,16 +170,17 @@ def events(messages: DataFrame, *fields: str, carry: Sequence[str] = ()) -> Data
     return accepted(triage_events(messages, *fields, carry=carry))
 
 
-def _is_wrapped() -> Column:
-    return F.col("value.payload").isNotNull()
+def _path_of(image: str) -> Column:
+    return F.expr(f"IF(value.payload IS NULL, '$.{image}', '$.payload.{image}')")
 
 
 def _triaged(opened: DataFrame, reason: Column, wanted: Column, values: Mapping[str, Column]) -> DataFrame:
     faulty = F.col("reason").isNotNull()
-    return opened.withColumn("reason", reason).select(
+    triaged = opened.withColumn("reason", reason).select(
         "partition_id",
         "msg_offset",
         *(value.alias(name) for name, value in values.items()),
         (wanted & ~faulty).alias("accepted"),
         F.when(faulty, F.struct("reason", "msg_key", "msg_value")).alias("rejection"),
     )
+    return computed_once(triaged, "accepted", "rejection")

@@ -115,7 +115,8 @@ def edits_with_outdated_facts(log: DataFrame, facts: DataFrame) -> DataFrame:
         F.col("before_row.amount_cents").alias("old_amount"),
         F.when(F.col("op") == "u", F.col("after_row.amount_cents")).alias("new_amount"),
     )
-    by_amount = narrowed(facts, edits.select("tx_id")).groupBy("tx_id", F.col("amount_cents").alias("new_amount"))
+    affected = narrowed(facts, edits.select("tx_id"), edits.count())
+    by_amount = affected.groupBy("tx_id", F.col("amount_cents").alias("new_amount"))
     current = materialized(by_amount.agg(F.count("*").alias("current")))
     copies = current.groupBy("tx_id").agg(F.sum("current").alias("copies"))
     counted = attach(attach(edits, copies, ["tx_id"], ["log_pos"]), current, ["tx_id", "new_amount"], ["log_pos"])

@@ -53,17 +53,26 @@ def advanced_offsets(stored: DataFrame, messages: DataFrame, group: str, committ
     )
 
 
-def lag_by_partition(messages: DataFrame, groups: Mapping[str, Positions], clock: str = "msg_ts") -> DataFrame:
+def offsets_at(messages: DataFrame, moment: Column) -> DataFrame:
+    """Per partition, the ``next_offset`` from which no message stamped ``moment`` or later is missed.
+
+    Stamps need not rise with the offsets, so some earlier messages may lie beyond it too.
+    """
+    first_needed = F.min(F.when(F.col("msg_ts") >= moment, F.col("msg_offset")))
+    return messages.groupBy("partition_id").agg(F.coalesce(first_needed, F.max("msg_offset") + 1).alias("next_offset"))
+
+
+def lag_by_partition(messages: DataFrame, groups: Mapping[str, Positions]) -> DataFrame:
     """Every group's unread messages in every partition, from one pass over the topic.
 
-    Offsets have gaps, so messages are counted. ``oldest_unread_at`` is the lowest ``clock`` among them.
+    Offsets have gaps, so messages are counted.
     """
     lags = [
         F.struct(
             F.lit(group).alias("group_id"),
             _position(positions).alias("next_offset"),
             F.count_if(is_unread(positions)).alias("unread_messages"),
-            F.min(F.when(is_unread(positions), F.col(clock))).alias("oldest_unread_at"),
+            F.min(F.when(is_unread(positions), F.col("msg_ts"))).alias("oldest_unread_at"),
         )
         for group, positions in groups.items()
     ]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallybook.operators.skew import sample_keys, sample_limit
 from tallybook.settings import single_task_rows
+from tallybook.sources.workspace import row_count
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -81,13 +82,16 @@ def previous_row(*columns: str) -> Measure:
     )
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+def scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None, /, **measures: Measure
+) -> DataFrame:
     """Add one column per measure, taken over each key's rows in ascending ``order``.
 
     ``order`` should tell a key's rows apart, since rows that tie share a chunk. The input is read
-    several times, so give it a table scan, cached or materialized rows.
+    several times, so give it a table scan, cached or materialized rows. Its ``count`` is taken
+    unless it is given, and need only be roughly right.
     """
-    count = rows.count()
+    count = row_count(rows) if count is None else count
     if count <= single_task_rows(rows.sparkSession):
         whole_key = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: measure.within(whole_key) for name, measure in measures.items()})

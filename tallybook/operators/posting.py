@@ -9,6 +9,7 @@ from tallybook.functions.money import to_cents, widened
 from tallybook.operators.ordered import position, scan, total_so_far
 from tallybook.operators.picks import first_per_key, last_per_key
 from tallybook.operators.skew import attach, narrowed
+from tallybook.sources.workspace import row_count
 
 # A batch may use up this many journal ids per line before its lines are numbered without gaps.
 _MAX_IDS_PER_LINE = 16
@@ -26,9 +27,8 @@ def with_transaction_ids(requests: DataFrame) -> DataFrame:
 
 def unposted(requests: DataFrame, journal: DataFrame) -> DataFrame:
     """The first request of every transaction id that the journal does not have yet."""
-    posted = narrowed(journal.select("tx_id"), requests.select("tx_id"))
     firsts = first_per_key(requests.drop("received_at"), ["tx_id"], ["request_id"])
-    return firsts.join(posted, "tx_id", "left_anti")
+    return firsts.join(journal, "tx_id", "left_anti")
 
 
 def number_and_balance(postings: DataFrame, running: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def number_and_balance(postings: DataFrame, running: DataFrame) -> DataFrame:
     An account's state enters as one more row ahead of its postings, which spares a join on the
     account. Accounts without state start at zero. A balance beyond 64 bits fails the job.
     """
-    openings = narrowed(running, postings.select("account_id").distinct()).select(
+    count = row_count(postings)
+    openings = narrowed(running, postings.select("account_id"), count).select(
         "account_id", F.col("balance_cents").alias("amount_cents"), F.col("next_seq").alias("numbers_taken")
     )
     steps = postings.withColumn("numbers_taken", F.lit(1)).unionByName(openings, allowMissingColumns=True)
@@ -45,6 +46,7 @@ def number_and_balance(postings: DataFrame, running: DataFrame) -> DataFrame:
         steps,
         ["account_id"],
         ["request_id"],
+        count,
         event_seq=total_so_far(F.col("numbers_taken")),
         balance_after=total_so_far(widened("amount_cents")),
     )
@@ -76,8 +78,7 @@ def closing_state(lines: DataFrame) -> DataFrame:
 def answering_lines(requests: DataFrame, journal: DataFrame, new_lines: DataFrame) -> DataFrame:
     """The line of each requested ``tx_id``. ``posted_by`` is the request that made it, null for an older line."""
     values = ["tx_id", "account_id", "event_seq", "balance_after"]
-    asked = requests.select("tx_id")
-    older = narrowed(journal, asked).join(asked.distinct(), "tx_id", "left_semi").select("id", *values)
+    older = journal.join(requests.select("tx_id").distinct(), "tx_id", "left_semi").select("id", *values)
     newer = new_lines.select(*values, F.col("request_id").alias("posted_by"))
     return first_per_key(older, ["tx_id"], ["id"]).drop("id").unionByName(newer, allowMissingColumns=True)
 

@@ -14,6 +14,7 @@ from tallybook.operators.decoding import EDIT_OPS
 from tallybook.operators.ordered import highest_before, scan
 from tallybook.operators.picks import first_per_key, reverse
 from tallybook.schemas import ARRIVAL, PROJECTION
+from tallybook.sources.workspace import row_count
 
 # What the projection holds of an account's last applied event.
 BALANCE_COLUMNS = ("balance_cents", "last_event_seq", "last_tx_id")
@@ -103,7 +104,7 @@ def with_previous_version(firsts: DataFrame, projection: DataFrame | None = None
         *(reverse(column).alias(column) for column in ARRIVAL),
         "balance_after",
     )
-    found = scan(rows, ["account_id"], ARRIVAL, previous=highest_before(version))
+    found = scan(rows, ["account_id"], ARRIVAL, row_count(firsts), previous=highest_before(version))
     previous = {"previous_seq": F.col("previous.event_seq"), "previous_cents": F.col("previous.balance_after")}
     return found.where(F.col("msg_offset").isNotNull()).withColumns(previous).drop("previous")
 

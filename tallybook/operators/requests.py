@@ -12,12 +12,12 @@ VALID = "valid"
 
 
 def judge_requests(requests: DataFrame) -> DataFrame:
-    """One row per request with its ``verdict``: the first of its faults, or ``valid``.
+    """Give every row its ``verdict``: the first of its faults, or ``valid``. Repeated rows stay repeated.
 
     Valid requests carry their ``account_id`` and ``amount_cents``, the others their raw ``body``.
     Nothing is trimmed or rounded, because a request that needs guessing must not move money.
     """
-    parsed = with_json_object(requests, "body", "struct<accountId: string, amountCents: variant>", "request")
+    parsed = with_json_object(requests, "body", "accountId: string, amountCents: string", "request")
     typed = parsed.withColumns(
         {"account_id": F.col("request.accountId"), "amount_cents": whole_number(F.col("request.amountCents"))}
     )
@@ -29,7 +29,7 @@ def judge_requests(requests: DataFrame) -> DataFrame:
         .otherwise(VALID)
     )
     valid = F.col("verdict") == VALID
-    judged = typed.withColumn("verdict", verdict).select(
+    return typed.withColumn("verdict", verdict).select(
         "request_id",
         "verdict",
         "tx_id",
@@ -38,7 +38,6 @@ def judge_requests(requests: DataFrame) -> DataFrame:
         "received_at",
         F.when(~valid, F.col("body")).alias("body"),
     )
-    return judged.distinct()
 
 
 def valid_requests(judged: DataFrame) -> DataFrame:
@@ -46,11 +45,11 @@ def valid_requests(judged: DataFrame) -> DataFrame:
 
 
 def refused_requests(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") != VALID).select(*REFUSED_REQUESTS.columns)
+    return judged.where(F.col("verdict") != VALID).select(*REFUSED_REQUESTS.columns).distinct()
 
 
 def named_accounts(requests: DataFrame) -> DataFrame:
     """Every account that a readable body names, valid or not, with its number of ``requests``."""
-    parsed = with_json_object(requests, "body", "struct<accountId: string>", "request")
+    parsed = with_json_object(requests, "body", "accountId: string", "request")
     named = parsed.select("request_id", F.col("request.accountId").alias("account_id")).where("account_id != ''")
     return named.groupBy("account_id").agg(F.count_distinct("request_id").alias("requests"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.settings import broadcast_bytes, task_slots
+from tallybook.sources.workspace import row_count
 
 _PIECES_PER_TASK = 8
 _MAX_PIECES = 100_000
@@ -44,12 +45,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(size)).first()[0] or 0) < broadcast_bytes(rows.sparkSession)
 
 
-def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """``table`` without rows that match none of ``keys``, if those are few; else all of it.
+def narrowed(table: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """``table`` without most rows that match none of ``keys``, if those are few; else all of it.
 
-    This lets a small batch be joined to large stored state without shuffling that state.
+    ``count`` is the number of key rows, or more. Only their hashes are broadcast, so it bounds the
+    size exactly. This lets a small batch be joined to large stored state without shuffling that state.
     """
-    return table.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else table
+    if count * _BYTES_PER_VALUE >= broadcast_bytes(table.sparkSession):
+        return table
+    fingerprint = F.xxhash64(*keys.columns)
+    wanted = F.broadcast(keys.select(fingerprint.alias("_fingerprint")))
+    return table.join(wanted, fingerprint == F.col("_fingerprint"), "left_semi")
 
 
 def attach(
@@ -63,7 +69,7 @@ def attach(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    sample = sample_keys(rows, rows.count(), keys, identity)
+    sample = sample_keys(rows, row_count(rows), keys, identity)
     frequent = F.broadcast(sample.groupBy("_key").agg(F.count("*").alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.operators import chains, fact_checks, journal
+from tallybook.operators import chains, constraints, fact_checks, journal
 from tallybook.schemas import FACTS, JOURNAL, PROJECTION, ROW_LOG, RUNNING
 from tallybook.sources.tables import read_table
 
@@ -14,6 +16,12 @@ def audit_journal_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return journal.chain_breaks(read_table(spark, data_dir, JOURNAL))
 
 
+def audit_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of the journal and the state tables that break a not-null, length or uniqueness rule."""
+    tables = (constraints.violations(read_table(spark, data_dir, table), table) for table in constraints.UNIQUE_COLUMNS)
+    return reduce(DataFrame.unionByName, tables)
+
+
 def audit_account_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find account ids that the database treats as one account, but the topic and fact table as several."""
     return journal.alike_spellings(read_table(spark, data_dir, JOURNAL))

@@ -39,7 +39,7 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = output_folder(spark, output_dir)
     with cached(judge_requests(read_table(spark, data_dir, REQUESTS))) as judged:
-        valid = write_rows(valid_requests(judged), f"{folder}/valid_requests")
+        valid = write_rows(valid_requests(judged).distinct(), f"{folder}/valid_requests")
         refused = write_rows(refused_requests(judged), f"{folder}/refused_requests")
     verdicts = valid.withColumn("verdict", F.lit(VALID)).unionByName(refused, allowMissingColumns=True)
     return verdicts.select("request_id", "verdict", "account_id", "amount_cents")
@@ -74,7 +74,7 @@ def post_requests_stream(
 def posting_receipts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a JSON receipt for every valid request. A retried transaction id gets that of its original posting."""
     journal, running = read_table(spark, data_dir, JOURNAL), read_table(spark, data_dir, RUNNING)
-    valid = valid_requests(judge_requests(read_table(spark, data_dir, REQUESTS)))
+    valid = valid_requests(judge_requests(read_table(spark, data_dir, REQUESTS))).distinct()
     path = f"{output_folder(spark, output_dir)}/receipts"
     with (
         cached(posting.with_transaction_ids(valid)) as requests,

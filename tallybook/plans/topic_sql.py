@@ -1,6 +1,6 @@
 """The results of the topic inspection jobs in DuckDB's SQL."""
 
-from tallybook.plans.shared_sql import DELIVERIES, OPENED, truncated, unread_by, utc_day, whole
+from tallybook.plans.shared_sql import CAPTURED, DELIVERIES, OPENED, truncated, unread_by, utc_day, whole
 
 QUARANTINE_MESSAGES = f"""
 WITH {OPENED}
@@ -13,6 +13,15 @@ SELECT partition_id, msg_offset,
        value_bytes
 FROM opened WHERE reason IS NOT NULL"""
 
+FLATTEN_CHANGE_EVENTS = f"""
+WITH {OPENED}
+SELECT partition_id, msg_offset, 'clickhouse_kafka' AS source,
+       coalesce(tx_id, '') AS tx_id, coalesce(account_id, '') AS account_id,
+       coalesce({whole("amount_text")}, 0) AS amount_cents,
+       coalesce({whole("seq_text")}, 0) AS event_seq,
+       coalesce({whole("balance_text")}, 0) AS balance_after
+FROM inserts"""
+
 MESSAGE_CENSUS = f"""
 WITH {OPENED}
 SELECT {utc_day("msg_ts")} AS msg_day, form, coalesce(op, '') AS op, count(*) AS messages,
@@ -57,6 +66,13 @@ SELECT group_id, partition_id, next_offset, max(msg_offset) + 1 AS end_offset,
        min(msg_ts) FILTER (coalesce(msg_offset >= next_offset, true)) AS oldest_unread_at
 FROM readers LEFT JOIN consumer_offsets USING (group_id, partition_id) GROUP BY ALL"""
 
+RESET_GROUP_OFFSETS = """
+SELECT 'projection' AS group_id, partition_id, o.next_offset AS old_offset,
+       coalesce(min(msg_offset) FILTER (msg_ts >= TIMESTAMPTZ '2025-02-15 00:00:00+00'), max(msg_offset) + 1)
+           AS next_offset
+FROM change_messages LEFT JOIN (SELECT * FROM consumer_offsets WHERE group_id = 'projection') o USING (partition_id)
+GROUP BY partition_id, o.next_offset"""
+
 PARTITION_LOAD = f"""
 WITH {OPENED},
 leaders AS (
@@ -90,6 +106,18 @@ SELECT account_id, count(*) AS events, count(*) FILTER (key_account IS DISTINCT
        count(DISTINCT partition_id) AS partitions_used
 FROM deliveries GROUP BY account_id HAVING wrong_keys > 0 OR partitions_used > 1"""
 
+AUDIT_CAPTURE_GAPS = f"""
+WITH {OPENED}, {CAPTURED},
+sent AS (SELECT replace(op, 'r', 'c') AS kind, CASE WHEN op = 'd' THEN before_image ELSE after_image END AS image FROM opened),
+logged AS (SELECT *, CASE WHEN op = 'd' THEN before_row ELSE after_row END AS line FROM captured)
+SELECT log_pos, committed_at, op, row_id AS id, line.account_id,
+       CASE WHEN committed_at <= (SELECT max(msg_ts) FROM change_messages) THEN 'lost' ELSE 'pending' END AS status
+FROM logged
+WHERE NOT EXISTS (
+    SELECT 1 FROM sent
+    WHERE kind = op AND {truncated("image ->> 'id'")} IS NOT DISTINCT FROM row_id
+      AND {truncated("image ->> 'amount_cents'")} IS NOT DISTINCT FROM line.amount_cents)"""
+
 AUDIT_SKIPPED_EVENTS = f"""
 WITH {DELIVERIES},
 skipped AS (

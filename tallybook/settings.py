@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
+
 from pyspark.sql import SparkSession
 
 SINGLE_TASK_ROWS = "spark.tallybook.singleTaskRows"
 BROADCAST_BYTES = "spark.tallybook.broadcastBytes"
 JDBC_URL = "spark.tallybook.jdbc.url"
 
+_SETTINGS_LOCK = RLock()
+
 
 def or_default(value: str | None, default: str | None) -> str | None:
     """``value``, unless it is missing or blank."""
@@ -34,6 +40,20 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a short call that copies them, except those that the session already sets."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def session_builder(app_name: str = "tallybook") -> SparkSession.Builder:
     """A session builder with UTC time and Parquet timestamps that carry statistics.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.schemas import JOURNAL_SOURCE, MESSAGES, TOPIC_PREFIX
-from tallybook.settings import or_default
+from tallybook.settings import or_default, task_slots
 from tallybook.sources.tables import follow_rows, read_rows
 
 JOURNAL_TOPIC = f"{TOPIC_PREFIX}.{JOURNAL_SOURCE}"
@@ -47,24 +47,34 @@ def from_broker_records(records: DataFrame) -> DataFrame:
 
 
 def to_broker_records(messages: DataFrame) -> DataFrame:
-    """Messages under the column names that the connector's sink expects."""
-    return messages.select(
-        "topic",
-        F.col("partition_id").cast("int").alias("partition"),
-        F.col("msg_key").alias("key"),
-        F.col("msg_value").alias("value"),
+    """Messages as the connector's sink expects them. A partition keeps its order only if one task sends all of it."""
+    return (
+        messages.repartition("topic", "partition_id")
+        .sortWithinPartitions("topic", "partition_id", "msg_offset")
+        .selectExpr("topic", "int(partition_id) AS partition", "msg_key AS key", "msg_value AS value")
     )
 
 
+def send_to_broker(messages: DataFrame, address: str) -> None:
+    """Send messages to their own topics and partitions, at least once. The broker gives them new offsets."""
+    options = {key: value for key, value in broker_options(address).items() if key.startswith("kafka.")}
+    to_broker_records(messages).write.format("kafka").options(**options).save()
+
+
 def read_topic(spark: SparkSession, address: str) -> DataFrame:
     """All messages that the topic holds now."""
     if is_broker(address):
-        return from_broker_records(spark.read.format("kafka").options(**broker_options(address)).load())
+        return from_broker_records(spark.read.format("kafka").options(**_reading(spark, address)).load())
     return read_rows(spark, MESSAGES, address)
 
 
 def follow_topic(spark: SparkSession, address: str) -> DataFrame:
     """The topic as a stream, from its earliest message."""
     if is_broker(address):
-        return from_broker_records(spark.readStream.format("kafka").options(**broker_options(address)).load())
+        return from_broker_records(spark.readStream.format("kafka").options(**_reading(spark, address)).load())
     return follow_rows(spark, MESSAGES, address)
+
+
+def _reading(spark: SparkSession, address: str) -> dict[str, str]:
+    """Unless told otherwise, split partitions by offset so that the busiest one is not decoded by a single task."""
+    return {"minPartitions": str(task_slots(spark)), **broker_options(address)}

@@ -9,9 +9,17 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.settings import runs_in_one_process
+from tallybook.settings import runs_in_one_process, session_defaults
 from tallybook.sources.files import Files
 
+_CACHE_SETTINGS = {
+    # Otherwise a small batch keeps all its shuffle partitions, and is written as that many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Transaction ids do not compress, and trying makes filling the cache several times slower.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+_CACHED_COUNTS: dict[DataFrame, int] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The library's folder under ``spark.checkpoint.dir``.
@@ -48,9 +56,16 @@ def materialized(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for the actions inside the block. Lost blocks are recomputed from lineage."""
-    rows = rows.persist()
+    with session_defaults(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
-        rows.count()
+        _CACHED_COUNTS[rows] = rows.count()
         yield rows
     finally:
+        _CACHED_COUNTS.pop(rows, None)
         rows.unpersist()
+
+
+def row_count(rows: DataFrame) -> int:
+    """The number of rows, which takes no job for those that :func:`cached` has just counted."""
+    return _CACHED_COUNTS[rows] if rows in _CACHED_COUNTS else rows.count()

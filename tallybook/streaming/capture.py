@@ -14,18 +14,23 @@ from tallybook.operators import encoding
 from tallybook.schemas import JOURNAL_SOURCE, MESSAGES, ROW_LOG, TOPIC_PREFIX, Table
 from tallybook.sources.store import Marks, Store
 from tallybook.sources.tables import follow_rows, read_rows
+from tallybook.sources.topic import send_to_broker
 from tallybook.sources.workspace import cached
 from tallybook.streaming.runner import Feed, start_committing
 
 
 @dataclass(frozen=True)
 class Publisher:
-    """Writes the changes of the allow-listed ``tables`` to a store, as topics keyed by account."""
+    """Writes the changes of the allow-listed ``tables`` to a store, as topics keyed by account.
+
+    With a ``broker`` address the messages are also sent there, before each commit.
+    """
 
     store: Store
     tables: Sequence[str] = (JOURNAL_SOURCE,)
     prefix: str = TOPIC_PREFIX
     partitions: int = 16
+    broker: str | None = None
 
     def topic(self, table: str = JOURNAL_SOURCE) -> Table:
         return MESSAGES.renamed(f"{self.prefix}.{table}")
@@ -43,6 +48,8 @@ class Publisher:
                 sent = dict(of_table.groupBy("partition_id").count().collect())
                 topics[topic] = encoding.as_messages(of_table, table, self.prefix, starts, now())
                 ends[mark] = [start + sent.get(partition, 0) for partition, start in enumerate(starts)]
+                if self.broker:
+                    send_to_broker(topics[topic], self.broker)
             self.store.commit(topics, marks={**marks, **ends})
 
     def publish_lines(self, lines: DataFrame, op: str, marks: Marks) -> None:

@@ -32,6 +32,7 @@ FRESHNESS = table(
     read_messages="bigint",
     read_per_hour="double",
     backlog_messages="bigint",
+    unclaimed_messages="bigint",
     delay_seconds="double",
     warning="string",
 )
@@ -52,7 +53,8 @@ def start_freshness_monitor(store: Store, feed: Feed, offsets_path: str, limits:
     Time is the topic's clock, its newest ``msg_ts``, so a replay shows what a live monitor would
     have seen. ``read_messages`` is what the group committed since the previous observation. The
     delay is the age of the oldest posting that it has not reached, which is how far its output is
-    out of date from end to end. Only the positions of messages that some group still lacks are kept.
+    out of date from end to end. ``unclaimed_messages`` is the part of the backlog in partitions
+    where it never committed. Only the positions of messages that some group still lacks are kept.
     """
     opened = open_envelopes(follow_topic(store.spark, feed.source), ["created_at"])
     # A snapshot or an edit is news when it is sent, however old its line is.
@@ -103,5 +105,6 @@ def _standing(group: str, positions: Positions, earlier: Positions) -> Column:
         F.lit(group).alias("group_id"),
         F.count_if(newly_read).alias("read_messages"),
         F.count_if(is_unread(positions)).alias("backlog_messages"),
+        F.count_if(~F.col("partition_id").isin(*positions)).alias("unclaimed_messages"),
         F.min(F.when(is_unread(positions), F.col("posted_at"))).alias("oldest_unread"),
     )

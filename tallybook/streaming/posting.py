@@ -11,22 +11,35 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybook.functions.times import now
 from tallybook.operators import posting
 from tallybook.operators.requests import judge_requests, refused_requests, valid_requests
+from tallybook.operators.skew import narrowed
 from tallybook.schemas import JOURNAL, REFUSED_REQUESTS, REQUESTS, RUNNING
 from tallybook.sources.store import Marks, Store
 from tallybook.sources.tables import follow_rows
-from tallybook.sources.workspace import cached
+from tallybook.sources.workspace import cached, row_count
 from tallybook.streaming.runner import Feed, start_committing
 
 POSTED_JOURNAL = JOURNAL.extended(request_id="bigint")
 
 
-def post_batch(store: Store, requests: DataFrame, marks: Marks | None = None) -> None:
+def post_batch(store: Store, requests: DataFrame) -> None:
     """Append the valid requests to the journal, advance the running state and quarantine the rest, in one commit."""
+    with cached(judge_requests(requests)) as judged:
+        _post(store, judged, {})
+
+
+def start_posting(store: Store, feed: Feed) -> StreamingQuery:
+    """Post requests as they land: in ``request_id`` order within a batch, and batch after batch."""
+    judged = judge_requests(follow_rows(store.spark, REQUESTS, feed.source))
+    return start_committing(judged, feed, store, partial(_post, store))
+
+
+def _post(store: Store, judged: DataFrame, marks: Marks) -> None:
     journal = store.read(JOURNAL)
     last_id = store.marks.get("last_id") or journal.agg(F.max("id")).first()[0] or 0
+    requests = posting.with_transaction_ids(valid_requests(judged))
+    posted = narrowed(journal, requests.select("tx_id"), row_count(judged))
     with (
-        cached(judge_requests(requests)) as judged,
-        cached(posting.unposted(posting.with_transaction_ids(valid_requests(judged)), journal)) as postings,
+        cached(posting.unposted(requests, posted)) as postings,
         cached(posting.number_and_balance(postings, store.read(RUNNING))) as numbered,
     ):
         lines, last_id = posting.with_line_ids(numbered, last_id)
@@ -35,9 +48,4 @@ def post_batch(store: Store, requests: DataFrame, marks: Marks | None = None) ->
             RUNNING: posting.closing_state(numbered),
             REFUSED_REQUESTS: refused_requests(judged),
         }
-        store.commit(changes, marks={**(marks or {}), "last_id": last_id})
-
-
-def start_posting(store: Store, feed: Feed) -> StreamingQuery:
-    """Post requests as they land: in ``request_id`` order within a batch, and batch after batch."""
-    return start_committing(follow_rows(store.spark, REQUESTS, feed.source), feed, store, partial(post_batch, store))
+        store.commit(changes, marks={**marks, "last_id": last_id})

@@ -18,7 +18,7 @@ from tallybook.operators.skew import narrowed
 from tallybook.operators.topic import even_stops
 from tallybook.schemas import PROCESSED, PROJECTION, table
 from tallybook.sources.store import Changes, Marks, Store
-from tallybook.sources.workspace import cached
+from tallybook.sources.workspace import cached, row_count
 from tallybook.streaming.consumer import commit_consumed, follow_unread
 from tallybook.streaming.runner import Feed, start_committing
 
@@ -60,9 +60,9 @@ def apply_batch(
     """Fold cached, triaged messages into the projection and the processed set, in one commit with the offsets."""
     stamp = now()
     events = accepted(triaged)
-    processed = narrowed(store.read(PROCESSED).select("tx_id"), events.select("tx_id"))
+    processed = narrowed(store.read(PROCESSED), events.select("tx_id"), row_count(triaged))
     with cached(projection.unprocessed(events, processed)) as fresh:
-        stored = narrowed(store.read(PROJECTION), fresh.select("account_id"))
+        stored = narrowed(store.read(PROJECTION), fresh.select("account_id"), row_count(fresh))
         actions = projection.merge_actions(projection.newest_balances(fresh), stored)
         changes = {
             PROJECTION: projection.changed_rows(actions, stamp),
@@ -104,16 +104,15 @@ def catch_up(store: Store, messages: DataFrame, parts: int, group: str = DEFAULT
 
 
 def _report(number: int, triaged: DataFrame, versions: DataFrame) -> Changes:
-    messages, events = triaged.agg(F.count("*"), F.count_if("accepted")).first()
     applied = projection.is_applied()
     moved = F.when(applied, widened("balance_after") - F.zeroifnull("previous_cents"))
     report = versions.agg(
         F.lit(number).alias("round_no"),
-        F.lit(messages).alias("messages"),
+        F.lit(row_count(triaged)).alias("messages"),
         F.count_if(applied).alias("applied"),
         F.count_if(~applied).alias("stale"),
-        (events - F.count("*")).alias("duplicates"),
         F.count_if(F.col("previous_seq").isNull()).alias("accounts_opened"),
         F.zeroifnull(F.sum(moved)).alias("cents_moved"),
     )
-    return {CATCH_UP_REPORT: report}
+    events = triaged.agg(F.count_if("accepted")).scalar()
+    return {CATCH_UP_REPORT: report.withColumn("duplicates", events - F.col("applied") - F.col("stale"))}

@@ -19,7 +19,7 @@ from tallybook.operators.skew import attach, narrowed
 from tallybook.schemas import ARRIVAL, JOURNAL, LINE_FIELDS, NUMBER_FIELDS, REJECTED_MESSAGES, table
 from tallybook.sources.store import DELETED, Marks, Store
 from tallybook.sources.topic import follow_topic
-from tallybook.sources.workspace import cached
+from tallybook.sources.workspace import cached, row_count
 from tallybook.streaming.runner import Feed, start_committing
 
 _NUMBER = ["account_id", "event_seq"]
@@ -65,7 +65,7 @@ def progress(store: Store) -> DataFrame:
 
 def _cursors_of(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     accounts = arrived.select("account_id").distinct()
-    known = accounts.join(narrowed(stored, accounts), "account_id", "left")
+    known = accounts.join(narrowed(stored, arrived.select("account_id"), row_count(arrived)), "account_id", "left")
     return known.select("account_id", F.zeroifnull("released_seq").alias("released_seq"))
 
 

@@ -9,15 +9,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallybook.settings import session_defaults
 from tallybook.sources.files import Files
 from tallybook.sources.store import Marks, Store
 from tallybook.sources.workspace import cached
 
-# State that grows with the ledger belongs on disk, with only each batch's changes uploaded.
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State that grows with the ledger belongs on disk, with only each batch's changes uploaded and
+# without the extra read per write that counting its rows takes.
 _STATE_ON_DISK = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -38,15 +42,8 @@ class Feed:
 def start(spark: SparkSession, writer: DataStreamWriter, feed: Feed) -> StreamingQuery:
     """Start a query at the feed's pace, with its state in RocksDB unless the session says otherwise."""
     pace = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    defaults = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    # A query copies the session's settings as it starts, so they can be put back right away.
-    for key, value in defaults.items():
-        spark.conf.set(key, value)
-    try:
+    with session_defaults(spark, _STATE_ON_DISK):
         return writer.option("checkpointLocation", feed.checkpoint_dir).trigger(**pace).start()
-    finally:
-        for key in defaults:
-            spark.conf.unset(key)
 
 
 def start_committing(

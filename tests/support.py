@@ -7,6 +7,8 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 from typing import Any
 
@@ -16,6 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook import schemas
+from tallybook.catalog import JOBS
 from tallybook.schemas import Table
 
 TABLES = (
@@ -54,7 +57,10 @@ def land(folder: Path | str, table: Table, rows: Iterable[tuple]) -> str:
     """Add one more file of rows to a table of a data folder, and return that data folder."""
     location = Path(folder) / f"{table.name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), location / f"part-{len(list(location.iterdir())):05d}.parquet")
+    # A running stream must not see the file before it is complete.
+    draft = location / "_draft"
+    pq.write_table(arrow_table(table, rows), draft)
+    draft.rename(location / f"part-{len(list(location.iterdir())):05d}.parquet")
     return str(folder)
 
 
@@ -89,9 +95,9 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of every table in a data folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
-        location = Path(data_dir) / f"{table.name}.parquet"
-        connection.read_parquet(str(location / "*.parquet" if location.is_dir() else location)).create_view(table.name)
+    for location in Path(data_dir).glob("*.parquet"):
+        files = location / "*.parquet" if location.is_dir() else location
+        connection.read_parquet(str(files)).create_view(location.stem)
     return connection
 
 
@@ -100,6 +106,12 @@ def query(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def statement_of(job: str) -> str | None:
+    """The SQL that stands beside a job, if any does."""
+    module = f"{JOBS[job].__module__}_sql"
+    return getattr(import_module(module), job.upper(), None) if find_spec(module) else None
+
+
 def assert_same(result: DataFrame, expected: pa.Table) -> None:
     """Compare column names, types and rows in any order. Doubles must agree to twelve digits."""
 

@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-import importlib
-import importlib.util
 import inspect
 
 import pytest
 
 from tallybook.catalog import JOBS
 from tallybook.streaming.runner import Feed
-from tests.support import assert_same, ledger, query
-
-
-def statement_of(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
-
+from tests.support import assert_same, ledger, query, statement_of
 
 STATED = [name for name in JOBS if statement_of(name)]
 
