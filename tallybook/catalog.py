@@ -7,7 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallybook.plans import audits, capture, estimates, facts, ingest, journal, learning, live, posting, projection, topic
+from tallybook.plans import (
+    audits,
+    capture,
+    estimates,
+    facts,
+    ingest,
+    journal,
+    learning,
+    live,
+    posting,
+    projection,
+    topic,
+)
 
 Job = Callable[..., DataFrame]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, fields
 from typing import Any, get_args, get_origin, get_type_hints
@@ -12,12 +13,24 @@ from tallybook.catalog import JOBS, Job
 from tallybook.settings import session_builder
 from tallybook.streaming.runner import Feed
 
+_HELP = {
+    "data_dir": "the folder with the tables, or the output folder of a job that keeps them as its state",
+    "output_dir": "where to write; a job with state goes on from what is there",
+    "source": "Parquet files or kafka://host:port/topic to follow instead of the data folder's table",
+    "checkpoint_dir": "where to save the read position instead of in the output folder",
+    "interval": "keep running, with this time between batches, such as '30 seconds'",
+    "batches": "replay stored files in this many ordered batches",
+    "files_per_batch": "take at most this many files at a time, oldest first",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     name, save_to, show = options.pop("job"), options.pop("save_result"), options.pop("show")
     if "feed" in inspect.signature(JOBS[name]).parameters:
         options["feed"] = Feed(**{field.name: options.pop(field.name) for field in fields(Feed)})
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallybook").setLevel(logging.INFO)
     result = JOBS[name](session_builder(f"tallybook {name}").getOrCreate(), **options)
     if save_to:
         result.write.parquet(save_to)
@@ -33,7 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_parameters(command, job)
         command.add_argument("--save-result", metavar="PATH", help="write the result as Parquet instead of showing it")
-        command.add_argument("--show", metavar="ROWS", type=int, default=20, help="default: %(default)s")
+        command.add_argument("--show", metavar="ROWS", type=int, default=20, help="(default: %(default)s)")
     return parser
 
 
@@ -41,7 +54,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     hints = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         if parameter.default is parameter.empty:
-            command.add_argument(name)
+            command.add_argument(name, help=_HELP.get(name))
         elif hints[name] is Feed:
             for field, default in asdict(parameter.default).items():
                 _add_option(command, field, get_type_hints(Feed)[field], default)
@@ -55,5 +68,5 @@ def _add_option(command: argparse.ArgumentParser, name: str, hint: Any, default:
         parsing = {"action": argparse.BooleanOptionalAction}
     else:
         parsing = {"type": (get_args(hint) or [hint])[0], "nargs": "+" if get_origin(hint) is Sequence else None}
-    shown = None if default is None else "default: %(default)s"
+    shown = _HELP.get(name, "") + ("" if default is None else " (default: %(default)s)")
     command.add_argument("--" + name.replace("_", "-"), default=default, help=shown, **parsing)

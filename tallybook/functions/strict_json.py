@@ -2,8 +2,7 @@
 
 ``from_json`` is the fastest way to pick members from a text, but by itself it is not safe for
 money. It accepts text after the closing brace, reports a member of the wrong type like broken
-JSON, and passes fractions through a double. The rare texts concerned are read a second time as
-variants, which keep the JSON type and every digit.
+JSON, and passes fractions through a double. The rare texts concerned are read a second time.
 """
 
 from __future__ import annotations
@@ -25,12 +24,11 @@ def with_json_object(rows: DataFrame, column: str, members: str, name: str) -> D
     text = f"string(`{column}`)"
     framed = F.expr(f"""IF(is_valid_utf8({text}), '{{"frame":[' || {text} || ',{{"end_marker":true}}]}}', NULL)""")
     schema = f"struct<frame: array<struct<{members}, end_marker: boolean>>, doubtful: string>"
-    second_reading = F.try_parse_json(framed).try_cast(schema)
-    parsed = (
-        rows.withColumn(name, F.from_json(framed, schema, _STRICT))
-        .withColumn(name, F.when(F.expr(f"{name}.doubtful IS NULL"), F.col(name)).otherwise(second_reading))
-        .withColumn(name, F.expr(f"IF(get({name}.frame, 1).end_marker, get({name}.frame, 0), NULL)"))
-    )
+    # A doubtful text may only have a member of another type. A reading that skips all members tells.
+    skimmed = F.from_json(framed, "struct<end_marker: boolean, doubtful: string>", _STRICT)
+    well_formed = F.expr(f"{name}.doubtful IS NULL") | skimmed["doubtful"].isNull()
+    content = F.when(F.expr(f"get({name}.frame, 1).end_marker") & well_formed, F.expr(f"get({name}.frame, 0)"))
+    parsed = rows.withColumn(name, F.from_json(framed, schema, _STRICT)).withColumn(name, content)
     return computed_once(parsed, name)
 
 
@@ -44,9 +42,11 @@ def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr(*(f"`{column}`" for column in others), f"inline(array(struct({', '.join(columns)})))")
 
 
-def exact_text(column: str, path: Column) -> Column:
-    """One member of a JSON column with all its digits, at the price of parsing the column again."""
-    return F.try_variant_get(F.expr(f"try_parse_json(string(`{column}`))"), path, "string")
+def exact_text(column: str, path: str) -> Column:
+    """The member at the JSON path that the SQL ``path`` gives, with all its digits, at the price of another parse."""
+    text = f"string(`{column}`)"
+    # Variants keep every digit, but refuse a text that repeats a member name.
+    return F.expr(f"nvl(try_variant_get(try_parse_json({text}), {path}, 'string'), get_json_object({text}, {path}))")
 
 
 def json_type(value: Column) -> Column:

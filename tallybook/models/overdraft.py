@@ -29,7 +29,7 @@ _TRAINING_STEP = 7 * DAY
 
 
 def situations(journal: DataFrame, dates: Sequence[int]) -> DataFrame:
-    """One row per date, in epoch microseconds, and account then in credit: its features, and if it got ``overdrawn``."""
+    """Per date, in epoch microseconds, and account then in credit: its features, and if it got ``overdrawn``."""
     lines = journal.withColumn("date", F.explode(F.lit(list(dates))))
     age = F.col("date") - F.unix_micros("created_at")
     past, negative = age > 0, F.col("balance_after") < 0

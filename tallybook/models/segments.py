@@ -12,6 +12,9 @@ from tallybook.functions.money import magnitude
 
 FEATURES = ["activity", "credit_share", "amount_level"]
 
+# Extra seeding passes keep a few extreme accounts from using up all the starting centres.
+_SEARCH = {"initSteps": 4, "maxIter": 50, "tol": 0.005}
+
 
 def behaviour(journal: DataFrame) -> DataFrame:
     """Per account: the log of its number of lines, its share of credits and the mean log of its amounts."""
@@ -29,7 +32,7 @@ def fit(accounts: DataFrame, segments: int, seed: int = 1) -> PipelineModel:
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="scaled", withMean=True),
-        KMeans(featuresCol="scaled", predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.005),
+        KMeans(featuresCol="scaled", predictionCol="segment", k=segments, seed=seed, **_SEARCH),
     ]
     return Pipeline(stages=stages).fit(accounts)
 

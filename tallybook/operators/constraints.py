@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from tallybook.schemas import JOURNAL, MAX_ACCOUNT_ID, MAX_TX_ID, PROCESSED, PROJECTION, RUNNING, Table
 
-UNIQUE_COLUMNS = {JOURNAL: ("id", "tx_id"), RUNNING: ("account_id",), PROCESSED: ("tx_id",), PROJECTION: ("account_id",)}
+UNIQUE_COLUMNS = {
+    JOURNAL: ("id", "tx_id"),
+    RUNNING: ("account_id",),
+    PROCESSED: ("tx_id",),
+    PROJECTION: ("account_id",),
+}
 
 _ID_LENGTHS = {"account_id": MAX_ACCOUNT_ID, "tx_id": MAX_TX_ID, "last_tx_id": MAX_TX_ID}
 _NULLABLE = ("last_tx_id",)

@@ -44,6 +44,12 @@ VIEW_PATH, BUFFERED_PATH, DATABASE_PATH = "clickhouse_kafka", "flink", "spark"
 INGEST_PATHS = {VIEW_PATH: UNGUARDED, BUFFERED_PATH: GUARDED, DATABASE_PATH: NULLABLE}
 
 
+def dialect_of(path: str) -> Dialect:
+    if path not in INGEST_PATHS:
+        raise ValueError(f"unknown ingest path {path!r}; choose from {', '.join(INGEST_PATHS)}")
+    return INGEST_PATHS[path]
+
+
 def open_envelopes(messages: DataFrame, fields: Sequence[str] = (), images: Sequence[str] = ("after",)) -> DataFrame:
     """Add each message's ``form``, its ``op`` and one struct per image that holds ``fields`` as text.
 
@@ -96,7 +102,7 @@ def decode_field(field: str, dialect: Dialect = GUARDED) -> Column:
     if field in ID_FIELDS:
         value, default = text, ""
     elif dialect.truncates_fractions:
-        reread = truncated_number(exact_text("msg_value", F.expr(f"after_path || '.{field}'")))
+        reread = truncated_number(exact_text("msg_value", f"after_path || '.{field}'"))
         value, default = F.when(text.isNotNull(), F.coalesce(text.try_cast("bigint"), reread)), 0
     else:
         value, default = whole_number(text), 0
@@ -109,13 +115,13 @@ def is_insert() -> Column:
 
 def malformation() -> Column:
     """Why no consumer can read an opened message, or null."""
-    other_type = is_insert() & F.col("after").isNull() & exact_text("msg_value", F.col("after_path")).isNotNull()
+    other_type = is_insert() & F.col("after").isNull() & exact_text("msg_value", "after_path").isNotNull()
     return F.when(F.col("form") == "invalid", "not_json_object").when(other_type, "after_not_object")
 
 
 def triage_facts(messages: DataFrame, path: str) -> DataFrame:
     """Sort messages as an ingest path does; see :func:`accepted` and :func:`rejected`. Repeats are kept."""
-    dialect = INGEST_PATHS[path]
+    dialect = dialect_of(path)
     has_image = F.lit(True) if dialect.keeps_missing_image else F.col("after").isNotNull()
     values = {"source": F.lit(path), **{field: decode_field(field, dialect) for field in LINE_FIELDS}}
     return _triaged(open_envelopes(messages, LINE_FIELDS), malformation(), is_insert() & has_image, values)

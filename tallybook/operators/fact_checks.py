@@ -65,7 +65,8 @@ def path_overlap(facts: DataFrame) -> DataFrame:
     a, b = F.col("source_a"), F.col("source_b")
     in_a, in_b = F.array_contains(F.flatten("pattern"), a), F.array_contains(F.flatten("pattern"), b)
     unshared = F.exists("pattern", lambda holders: F.array_contains(holders, a) != F.array_contains(holders, b))
-    cases = {"in_both": in_a & in_b, "only_a": in_a & ~in_b, "only_b": ~in_a & in_b, "differing": in_a & in_b & unshared}
+    both = in_a & in_b
+    cases = {"in_both": both, "only_a": in_a & ~in_b, "only_b": ~in_a & in_b, "differing": both & unshared}
     return pairs.groupBy("source_a", "source_b").agg(
         *(F.sum(F.when(case, F.col("count")).otherwise(0)).alias(name) for name, case in cases.items())
     )
@@ -77,24 +78,28 @@ def journal_mismatches(facts: DataFrame, journal: DataFrame) -> DataFrame:
     A line counts as lost only once the path has a later number of its account; until then it is pending.
     """
     content = F.struct(*CONTENT)
-    held = facts.groupBy("tx_id", "source").agg(
-        F.count("*").alias("copies"), F.min(content).alias("lowest"), F.max(content).alias("highest")
-    )
-    lines = journal.select("tx_id", F.col("id").alias("line_id"), content.alias("line"))
+    holding = F.struct(F.count("*").alias("copies"), F.min(content).alias("lowest"), F.max(content).alias("highest"))
+    reached = materialized(_by_source(facts, "account_id", F.max("event_seq"), "reached"))
+    lines = attach(journal, reached, ["account_id"], ["id"]).select("tx_id", "id", content.alias("line"), "reached")
+    matched = _by_source(facts, "tx_id", holding, "held").join(lines, "tx_id", "full")
+
+    due = F.map_filter("reached", lambda source, highest: highest > F.col("line.event_seq"))
+    concerned = F.array_union(*(F.coalesce(F.map_keys(paths), F.array()) for paths in (F.col("held"), due)))
+    held = F.try_element_at("held", F.col("source"))
     problem = (
-        F.when(F.col("line_id").isNull(), "unknown")
-        .when((F.col("lowest") != F.col("line")) | (F.col("highest") != F.col("line")), "altered")
-        .when(F.col("copies") > 1, "repeated")
+        F.when(F.col("id").isNull(), "unknown")
+        .when(held.isNull(), "lost")
+        .when((held["lowest"] != F.col("line")) | (held["highest"] != F.col("line")), "altered")
+        .when(held["copies"] > 1, "repeated")
     )
-    faulty = held.join(lines, "tx_id", "left").select("source", "tx_id", problem.alias("problem"), "copies", "line_id")
-
-    reached = materialized(facts.groupBy("account_id", "source").agg(F.max("event_seq").alias("reached")))
-    numbered = journal.select("id", "tx_id", "account_id", "event_seq")
-    due = attach(numbered, reached, ["account_id"], ["id"], "inner").where("event_seq < reached")
-    lost = due.join(held, ["tx_id", "source"], "left_anti").selectExpr(
-        "source", "tx_id", "'lost' AS problem", "0L AS copies", "id AS line_id"
+    judged = matched.withColumn("source", F.explode(concerned)).select(
+        "source",
+        "tx_id",
+        problem.alias("problem"),
+        F.zeroifnull(held["copies"]).alias("copies"),
+        F.col("id").alias("line_id"),
     )
-    return faulty.where(F.col("problem").isNotNull()).unionByName(lost)
+    return judged.where(F.col("problem").isNotNull())
 
 
 def absent_lines(journal: DataFrame, facts: DataFrame) -> DataFrame:
@@ -123,6 +128,12 @@ def edits_with_outdated_facts(log: DataFrame, facts: DataFrame) -> DataFrame:
     return counted.select(*edits.columns, (F.zeroifnull("copies") - F.zeroifnull("current")).alias("outdated_facts"))
 
 
+def _by_source(facts: DataFrame, key: str, total: Column, name: str) -> DataFrame:
+    """One row per key, with a map ``name`` from each of the few paths to an aggregate of its facts."""
+    totals = facts.groupBy(key, "source").agg(total.alias("total"))
+    return totals.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("source", "total"))).alias(name))
+
+
 def _versions(facts: DataFrame) -> DataFrame:
     """One row per transaction and distinct content, with its ``copies`` and the ``sources`` that hold it."""
     return (

@@ -62,8 +62,8 @@ def rewound(journal: DataFrame, log: DataFrame, moment: Column) -> DataFrame:
 
 def double_posts(journal: DataFrame, within_seconds: float) -> DataFrame:
     """Lines that repeat the account and amount of a line created shortly before."""
-    lines = journal.where("amount_cents != 0")
-    paired = scan(lines, ["account_id", "amount_cents"], ["created_at", "id"], previous=previous_row("id", "created_at"))
+    lines, order = journal.where("amount_cents != 0"), ["created_at", "id"]
+    paired = scan(lines, ["account_id", "amount_cents"], order, previous=previous_row(*order))
     gap = F.unix_micros("created_at") - F.unix_micros("previous.created_at")
     return paired.where(gap <= round(within_seconds * SECOND)).select(
         "id",
@@ -76,8 +76,8 @@ def double_posts(journal: DataFrame, within_seconds: float) -> DataFrame:
 
 def alike_spellings(journal: DataFrame) -> DataFrame:
     """Account ids that differ from another only in case, accents or trailing spaces, with their main spelling."""
-    folded = F.collate(F.rtrim("account_id"), "UNICODE_CI_AI")
-    spellings = materialized(journal.groupBy("account_id").agg(F.count("*").alias("lines"))).withColumn("folded", folded)
+    accounts = materialized(journal.groupBy("account_id").agg(F.count("*").alias("lines")))
+    spellings = accounts.withColumn("folded", F.collate(F.rtrim("account_id"), "UNICODE_CI_AI"))
     groups = first_per_key(spellings, ["folded"], [reverse("lines"), "account_id"], spellings=F.count("*"))
     shared = groups.where("spellings > 1").selectExpr("folded", "account_id AS main_account_id", "spellings")
     alike = attach(spellings, shared, ["folded"], ["account_id"], "inner")
@@ -88,11 +88,12 @@ def unpaired_changes(log: DataFrame) -> DataFrame:
     """Journal inserts and running-state updates that their commit holds no counterpart for."""
     line = is_from(JOURNAL_SOURCE) & (F.col("op") == "c")
     state = is_from(RUNNING_SOURCE) & (F.col("op") == "u")
+    row = F.col("after_row")
     posting = F.struct(
         "commit_id",
         "after_row.account_id",
-        F.when(line, F.col("after_row.event_seq")).otherwise(F.col("after_row.next_seq")).alias("event_seq"),
-        F.when(line, F.col("after_row.balance_after")).otherwise(F.col("after_row.balance_cents")).alias("balance_cents"),
+        F.when(line, row["event_seq"]).otherwise(row["next_seq"]).alias("event_seq"),
+        F.when(line, row["balance_after"]).otherwise(row["balance_cents"]).alias("balance_cents"),
     )
     problem = F.when(line, "line_without_state").otherwise("state_without_line")
     halves = log.where(line | state).select("log_pos", posting.alias("posting"), problem.alias("problem"))
@@ -142,8 +143,10 @@ def projection_status(projection: DataFrame, running: DataFrame) -> DataFrame:
     )
 
 
-def ids_worth_keeping(processed: DataFrame, journal: DataFrame, projection: DataFrame, recent_hours: float) -> DataFrame:
-    """Processed ids that are ``recent``, or whose redelivery the sequence guard might not refuse, with the ``reason``."""
+def ids_worth_keeping(
+    processed: DataFrame, journal: DataFrame, projection: DataFrame, recent_hours: float
+) -> DataFrame:
+    """Processed ids that are recent, or whose redelivery the sequence guard might not refuse, with the ``reason``."""
     lines = journal.select("id", "tx_id", "account_id", "event_seq")
     guarded = attach(lines, projection.select("account_id", "last_event_seq"), ["account_id"], ["id"])
     refused_anyway = F.coalesce(F.col("last_event_seq") >= F.col("event_seq"), F.lit(False))

@@ -96,12 +96,14 @@ def scan(
         whole_key = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: measure.within(whole_key) for name, measure in measures.items()})
 
-    sample = sample_keys(rows, count, keys, order)
+    # Both broadcasts below have at most two rows per sampled row.
+    limit = sample_limit(rows.sparkSession)
+    sample = sample_keys(rows, count, limit, keys, order)
     cuts = F.broadcast(sample.groupBy("_key").agg(F.sort_array(F.collect_list("_identity")).alias("_cuts")))
     keyed = rows.withColumn("_key", F.struct(*keys))
 
     summaries = (
-        _with_chunk(keyed.join(cuts, "_key"), order)
+        _with_chunk(keyed.join(cuts, "_key"), order, limit)
         .groupBy("_key", "_chunk")
         .agg(*(measure.summary(F.struct(*order)).alias(name) for name, measure in measures.items()))
     )
@@ -110,7 +112,7 @@ def scan(
     inherited = F.broadcast(summaries.select("_key", "_chunk", inheritance.alias("_inherited")))
 
     one_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    chunked = _with_chunk(keyed.join(cuts, "_key", "left"), order).join(inherited, ["_key", "_chunk"], "left")
+    chunked = _with_chunk(keyed.join(cuts, "_key", "left"), order, limit).join(inherited, ["_key", "_chunk"], "left")
     values = {
         name: measure.combined(measure.within(one_chunk), F.col("_inherited")[name])
         for name, measure in measures.items()
@@ -118,7 +120,7 @@ def scan(
     return chunked.withColumns(values).drop("_key", "_chunk", "_inherited")
 
 
-def _with_chunk(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _with_chunk(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Replace each row's ``_cuts`` by how many of them it has passed.
 
     The binary search is unrolled because a higher-order function would end code generation here,
@@ -126,7 +128,7 @@ def _with_chunk(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     place = "struct(" + ", ".join(f"`{column}`" for column in order) + ")"
     rows = rows.withColumn("_chunk", F.lit(0))
-    for bit in reversed(range(sample_limit(rows.sparkSession).bit_length())):
+    for bit in reversed(range(most_cuts.bit_length())):
         step = 1 << bit
         rows = rows.withColumn("_chunk", F.expr(f"_chunk + IF(get(_cuts, _chunk + {step - 1}) <= {place}, {step}, 0)"))
     return rows.drop("_cuts")

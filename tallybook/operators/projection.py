@@ -128,16 +128,16 @@ def version_periods(versions: DataFrame) -> DataFrame:
     An event opens its own version and closes the one it found. Grouping these two halves by
     version needs no second ordered pass.
     """
-    opens = "struct(event_seq, balance_after AS balance_cents, msg_ts AS valid_from, NULL AS valid_to, tx_id)"
-    closes = (
-        "struct(previous_seq AS event_seq, NULL AS balance_cents, NULL AS valid_from, msg_ts AS valid_to, NULL AS tx_id)"
-    )
-    halves = versions.where(is_applied()).selectExpr("account_id", f"inline(array({opens}, {closes}))")
-    return (
-        halves.where(F.col("event_seq").isNotNull())
-        .groupBy("account_id", "event_seq")
-        .agg(*(F.max(column).alias(column) for column in ("tx_id", "balance_cents", "valid_from", "valid_to")))
+    opens = F.col("opens")
+    halves = versions.where(is_applied()).withColumn("opens", F.explode(F.lit([True, False])))
+    version = F.when(opens, F.col("event_seq")).otherwise(F.col("previous_seq"))
+    periods = halves.groupBy("account_id", version.alias("event_seq")).agg(
+        F.max(F.when(opens, F.col("tx_id"))).alias("tx_id"),
+        F.max(F.when(opens, F.col("balance_after"))).alias("balance_cents"),
+        F.max(F.when(opens, F.col("msg_ts"))).alias("valid_from"),
+        F.max(F.when(~opens, F.col("msg_ts"))).alias("valid_to"),
     )
+    return periods.where(F.col("event_seq").isNotNull())
 
 
 def zero_crossings(versions: DataFrame) -> DataFrame:

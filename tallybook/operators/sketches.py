@@ -17,6 +17,7 @@ from tallybook.sources.workspace import materialized
 _REGISTER_BITS = 14
 # Counts are then off by at most about 0.02 percent of all rows.
 _TRACKED_ACCOUNTS = 10_000
+_MERGING_TASKS = 512
 # Ranks are off by at most one part in this many.
 _RANK_ACCURACY = 2_000
 _PERCENTS = (50, 90, 99)
@@ -67,8 +68,15 @@ def frequent_accounts(facts: DataFrame, places: int) -> DataFrame:
     The sketch names only accounts that stand out from its error. If too few do, they are counted exactly.
     """
     named = facts.where("account_id != ''")
-    sketch = F.expr(f"approx_top_k(account_id, {places:d}, {max(_TRACKED_ACCOUNTS, places):d})")
-    counts = materialized(named.agg(sketch.alias("top")).select(F.inline("top")).toDF("account_id", "approx_facts"))
+    tracked = max(_TRACKED_ACCOUNTS, places)
+    # Merging in two steps keeps the sketches of very many tasks from meeting in one.
+    partial = named.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
+        F.expr(f"approx_top_k_accumulate(account_id, {tracked:d}) AS sketch")
+    )
+    # Spark cannot combine no sketches at all, which a constant key never asks of it.
+    merged = partial.groupBy(F.lit(True)).agg(F.expr(f"approx_top_k_combine(sketch, {tracked:d}) AS sketch"))
+    top = merged.selectExpr(f"approx_top_k_estimate(sketch, {places:d}) AS top")
+    counts = materialized(top.select(F.inline("top")).toDF("account_id", "approx_facts"))
     if counts.count() < places:
         counts = named.groupBy("account_id").agg(F.count("*").alias("approx_facts"))
     ranking = [F.desc("approx_facts"), "account_id"]

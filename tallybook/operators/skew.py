@@ -19,17 +19,16 @@ _BYTES_PER_VALUE = 16
 
 
 def sample_limit(spark: SparkSession) -> int:
-    """The most rows that :func:`sample_keys` returns, whatever the size of its input."""
+    """A ``limit`` for :func:`sample_keys` that gives a few rows for every task, whatever the size of the data."""
     return 2 * min(_PIECES_PER_TASK * task_slots(spark), _MAX_PIECES)
 
 
-def sample_keys(rows: DataFrame, count: int, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    """A few of the ``count`` rows for every task, as structs ``_key`` and ``_identity``.
+def sample_keys(rows: DataFrame, count: int, limit: int, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """About half of ``limit`` of the ``count`` rows, and never more than it, as structs ``_key`` and ``_identity``.
 
     A key appears in proportion to its rows. Rows are chosen by hash, so every evaluation, on any
     executor, chooses the same ones.
     """
-    limit = sample_limit(rows.sparkSession)
     stride = 2 * count // limit + 1
     draw = F.xxhash64("_key", "_identity")
     keyed = rows.select(F.struct(*keys).alias("_key"), F.struct(*identity).alias("_identity"))
@@ -69,7 +68,7 @@ def attach(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    sample = sample_keys(rows, row_count(rows), keys, identity)
+    sample = sample_keys(rows, row_count(rows), sample_limit(rows.sparkSession), keys, identity)
     frequent = F.broadcast(sample.groupBy("_key").agg(F.count("*").alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
 

@@ -38,7 +38,7 @@ def matched_legs(journal: DataFrame, within_seconds: float) -> DataFrame:
         "try_subtract(0, amount_cents) AS amount_cents",
         "explode(array(slot, slot + 1)) AS slot",
     )
-    credits = lines.where("amount_cents > 0").selectExpr("id AS credit_id", "account_id AS to_account", "moment", *_SLOT)
+    credits = lines.where("amount_cents > 0").withColumnsRenamed({"id": "credit_id", "account_id": "to_account"})
     candidates = debits.join(credits, _SLOT).where(
         (F.col("from_account") != F.col("to_account")) & (F.col("moment") - F.col("sent")).between(0, limit)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.operators import chains, constraints, fact_checks, journal
 from tallybook.schemas import FACTS, JOURNAL, PROJECTION, ROW_LOG, RUNNING
-from tallybook.sources.tables import read_table
+from tallybook.sources.folders import read_table
 
 
 def audit_journal_chain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.operators import decoding, sketches
 from tallybook.plans.locations import open_store, output_folder
 from tallybook.schemas import FACTS, JOURNAL, MESSAGES, PROCESSED
-from tallybook.sources.tables import read_table, write_rows
+from tallybook.sources.folders import read_table
+from tallybook.sources.tables import write_rows
 
 
 def approx_distinct_daily(spark: SparkSession, data_dir: str) -> DataFrame:

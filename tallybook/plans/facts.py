@@ -10,7 +10,8 @@ from tallybook.operators import fact_checks, facts
 from tallybook.operators.skew import attach
 from tallybook.plans.locations import open_store, output_folder
 from tallybook.schemas import FACTS, JOURNAL
-from tallybook.sources.tables import read_table, table_path, write_rows
+from tallybook.sources.folders import read_table, table_path
+from tallybook.sources.tables import write_rows
 
 BACKFILLED_FACTS = FACTS.extended(reason="string")
 

@@ -11,7 +11,8 @@ from tallybook.operators.picks import top_per_key
 from tallybook.operators.posting import closing_state
 from tallybook.plans.locations import output_folder
 from tallybook.schemas import JOURNAL, LINE_ORDER, NUMBER_FIELDS, ROW_LOG, RUNNING
-from tallybook.sources.tables import read_table, table_path, write_rows
+from tallybook.sources.folders import read_table, table_path
+from tallybook.sources.tables import write_rows
 
 
 def restate_journal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ from tallybook.functions.times import epoch_micros
 from tallybook.models import anomalies, overdraft, segments, volume
 from tallybook.plans.locations import output_folder
 from tallybook.schemas import JOURNAL
-from tallybook.sources.tables import read_table, write_rows
+from tallybook.sources.folders import read_table
+from tallybook.sources.tables import write_rows
 from tallybook.sources.workspace import materialized
 
 

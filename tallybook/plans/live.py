@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.plans.locations import open_store, runs
 from tallybook.schemas import JOURNAL, OFFSETS
-from tallybook.sources.tables import table_path
+from tallybook.sources.folders import table_path
 from tallybook.streaming import activity, deadlines, deduplication, monitoring, projection, resequencing
 from tallybook.streaming.runner import Feed
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import replace
 
@@ -9,21 +10,25 @@ from pyspark.sql import SparkSession
 
 from tallybook.schemas import MESSAGES, Table
 from tallybook.settings import or_default
+from tallybook.sources.folders import table_path
 from tallybook.sources.replay import replay_in_order
 from tallybook.sources.store import Store
-from tallybook.sources.tables import read_rows, table_path
 from tallybook.sources.topic import is_broker
 from tallybook.sources.workspace import new_folder
 from tallybook.streaming.runner import Feed
 
+_log = logging.getLogger(__name__)
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir``, or a new folder in the shared workspace if it is blank."""
-    return or_default(output_dir, None) or new_folder(spark, "output")
+    folder = or_default(output_dir, None) or new_folder(spark, "output")
+    _log.info("writing to %s", folder)
+    return folder
 
 
 def open_store(spark: SparkSession, data_dir: str, output_dir: str | None, *initial: Table) -> Store:
-    """The state in a job's output folder. If there is none yet, ``initial`` tables start as those of the data folder."""
+    """The state in a job's output folder. In a new one, the ``initial`` tables start as those of the data folder."""
     store = Store(spark, output_folder(spark, output_dir))
     return store.start_from({table: table_path(data_dir, table) for table in initial})
 
@@ -34,11 +39,8 @@ def runs(
     """The feed with its blanks filled in, once for each time that a job writing to ``folder`` is to be started."""
     source = or_default(feed.source, table_path(data_dir, table))
     feed = replace(feed, source=source, checkpoint_dir=or_default(feed.checkpoint_dir, f"{folder}/checkpoint"))
-    if feed.batches <= 1:
+    if feed.batches <= 1 or feed.interval or is_broker(source):
         yield feed
         return
-    if feed.interval or is_broker(source):
-        raise ValueError("only a stored table can be replayed in batches, and without an interval")
-    rows = read_rows(spark, table, source)
-    for landed in replay_in_order(rows, order_by, feed.batches, f"{folder}/replay/{table.name}"):
-        yield replace(feed, source=landed)
+    for landed in replay_in_order(spark, table, source, order_by, feed.batches, f"{folder}/replay/{table.name}"):
+        yield replace(feed, source=landed, files_per_batch=None)

@@ -13,8 +13,9 @@ from tallybook.operators.requests import VALID, judge_requests, refused_requests
 from tallybook.plans.locations import open_store, output_folder, runs
 from tallybook.schemas import FACTS, JOURNAL, LINE_FIELDS, PROJECTION, REQUESTS, RUNNING
 from tallybook.settings import or_default
+from tallybook.sources.folders import read_table, table_path
 from tallybook.sources.store import Store
-from tallybook.sources.tables import read_rows, read_table, table_path, write_rows
+from tallybook.sources.tables import read_rows, write_rows
 from tallybook.sources.workspace import cached
 from tallybook.streaming.capture import Publisher
 from tallybook.streaming.ingest import start_ingest

@@ -14,7 +14,8 @@ from tallybook.operators.requests import named_accounts
 from tallybook.plans.locations import open_store, output_folder, runs
 from tallybook.schemas import JOURNAL, MESSAGES, OFFSETS, PROCESSED, PROJECTION, REQUESTS, table
 from tallybook.settings import or_default
-from tallybook.sources.tables import read_table, table_path, write_rows
+from tallybook.sources.folders import read_table, table_path
+from tallybook.sources.tables import write_rows
 from tallybook.sources.topic import read_topic
 from tallybook.sources.workspace import cached, materialized
 from tallybook.streaming import projection as consumer
@@ -36,7 +37,12 @@ def current_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_balances_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, group: str = DEFAULT_GROUP, feed: Feed = Feed()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    group: str = DEFAULT_GROUP,
+    feed: Feed = Feed(),
 ) -> DataFrame:
     """Resume the balance consumer on its stored projection, processed set and offsets, and return the projection."""
     store = open_store(spark, data_dir, output_dir, PROJECTION, PROCESSED, OFFSETS)
@@ -64,7 +70,7 @@ def replay_rebuild_projection(
         raise ValueError(f"{store.root} holds the live state of {sorted(others)}; rebuild somewhere else")
     messages = read_topic(spark, or_default(source, table_path(data_dir, MESSAGES)))
     with cached(consumer.triage(messages)) as triaged:
-        consumer.apply_batch(store, triaged, group)
+        consumer.apply_batch(store, triaged, group, marks={})
     return store.read(PROJECTION).drop("updated_at")
 
 
@@ -111,7 +117,7 @@ def repair_projection(spark: SparkSession, data_dir: str, output_dir: str | None
 def record_processed_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, group: str = DEFAULT_GROUP
 ) -> DataFrame:
-    """Add the new transaction ids of a group's backlog to the processed set, and return each with its first delivery."""
+    """Add the new ids of a group's backlog to the processed set, and return each with its first delivery."""
     store = open_store(spark, data_dir, output_dir, PROCESSED)
     version = store.version
     events = decoding.events(_backlog(spark, data_dir, group))
@@ -123,7 +129,7 @@ def record_processed_ids(
 def prune_processed_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, recent_hours: float = 168
 ) -> DataFrame:
-    """Shrink the processed set by the old ids whose redelivery would be refused as stale anyway, and return the rest."""
+    """Drop the old processed ids whose redelivery would be refused as stale anyway, and return the rest."""
     store = open_store(spark, data_dir, output_dir, PROCESSED)
     lines, balances = read_table(spark, data_dir, JOURNAL), read_table(spark, data_dir, PROJECTION)
     store.commit(replace={KEPT_IDS: journal.ids_worth_keeping(store.read(PROCESSED), lines, balances, recent_hours)})

@@ -34,7 +34,8 @@ PROJECT_BALANCES_STREAM = f"""
 WITH merged AS ({MERGE_PROJECTION_BATCH})
 SELECT account_id, balance_cents, last_event_seq, last_tx_id FROM merged
 UNION ALL
-SELECT account_id, balance_cents, last_event_seq, last_tx_id FROM account_projection ANTI JOIN merged USING (account_id)"""
+SELECT account_id, balance_cents, last_event_seq, last_tx_id
+FROM account_projection ANTI JOIN merged USING (account_id)"""
 
 DRAIN_BACKLOG_ROUNDS = f"""
 WITH {DELIVERIES},

@@ -108,7 +108,9 @@ FROM deliveries GROUP BY account_id HAVING wrong_keys > 0 OR partitions_used > 1
 
 AUDIT_CAPTURE_GAPS = f"""
 WITH {OPENED}, {CAPTURED},
-sent AS (SELECT replace(op, 'r', 'c') AS kind, CASE WHEN op = 'd' THEN before_image ELSE after_image END AS image FROM opened),
+sent AS (
+    SELECT replace(op, 'r', 'c') AS kind, CASE WHEN op = 'd' THEN before_image ELSE after_image END AS image
+    FROM opened),
 logged AS (SELECT *, CASE WHEN op = 'd' THEN before_row ELSE after_row END AS line FROM captured)
 SELECT log_pos, committed_at, op, row_id AS id, line.account_id,
        CASE WHEN committed_at <= (SELECT max(msg_ts) FROM change_messages) THEN 'lost' ELSE 'pending' END AS status

@@ -55,12 +55,17 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 
 
 def session_builder(app_name: str = "tallybook") -> SparkSession.Builder:
-    """A session builder with UTC time and Parquet timestamps that carry statistics.
+    """A session builder with the settings that suit these jobs; none is needed for right results.
 
     The master, memory and shuffle width are left to ``spark-submit``.
     """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        # Spark's default Parquet timestamps have no statistics to skip files by.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        # A consumer plans the same steps for every batch. Keep their generated code, and do not
+        # send each expression's Python call site to the JVM.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

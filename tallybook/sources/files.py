@@ -14,7 +14,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._path(str(location)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -26,10 +26,11 @@ class Files:
         """The path with its scheme, and absolute."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def last_match(self, pattern: str) -> str | None:
-        """The alphabetically last path that matches a glob."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def matches(self, pattern: str, last: int | None = None) -> list[str]:
+        """The paths that match a glob in alphabetical order, or only the ``last`` few of them."""
+        found = self._system.globStatus(self._path(pattern)) or []
+        start = 0 if last is None else max(len(found) - last, 0)
+        return [found[place].getPath().toString() for place in range(start, len(found))]
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

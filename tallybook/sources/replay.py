@@ -7,31 +7,43 @@ table therefore has to be consumed in one batch, or be cut into consecutive segm
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.schemas import Table
 from tallybook.sources.files import Files
+from tallybook.sources.tables import read_rows
 
 
-def replay_in_order(rows: DataFrame, order_by: str, batches: int, folder: str) -> Iterator[str]:
-    """Land ``rows`` in about equal segments of rising ``order_by``, yielding the location to follow after each.
+def replay_in_order(
+    spark: SparkSession, table: Table, source: str, order_by: str, batches: int, folder: str
+) -> Iterator[str]:
+    """Land a table in about equal segments of rising ``order_by``, yielding the location to follow after each.
 
     The caller consumes what has landed before it asks for more. Rows that tie stay in one segment.
-    Replaying into the same folder again goes on with the segment that had landed last.
+    Replaying into the same folder again goes on with the segment that had landed last, and then
+    with the files that the table has gained since.
     """
-    files = Files(rows.sparkSession, folder)
-    waiting, landed = f"{folder}/waiting", f"{folder}/landed"
-    if not files.exists(waiting):
-        draft = f"{folder}/draft-{uuid4().hex}"
+    files = Files(spark, folder)
+    listings = files.matches(f"{folder}/waiting/*/_sources.json")
+    known = {path for listing in listings for path in files.read_json(listing)}
+    new = sorted(set(read_rows(spark, table, source).inputFiles()) - known)
+    if new:
+        draft = f"{folder}/drafts/{uuid4().hex}"
+        rows = read_rows(spark, table, *map(unquote, new))
         _segmented(rows, order_by, batches).write.partitionBy("segment").parquet(draft)
-        files.rename(draft, waiting)
-    segments = [segment for segment in range(batches) if files.exists(f"{waiting}/segment={segment}")]
+        files.write_json(f"{draft}/_sources.json", new)
+        files.rename(draft, f"{folder}/waiting/{len(listings):06d}")
+
+    landed = f"{folder}/landed"
+    segments = files.matches(f"{folder}/waiting/*/segment=*")
     if files.exists(landed) or not segments:
         yield f"{landed}/*"
     for segment in segments:
-        files.rename(f"{waiting}/segment={segment}", f"{landed}/{segment}")
+        files.rename(segment, f"{landed}/{uuid4().hex}")
         yield f"{landed}/*"
 
 
@@ -39,4 +51,5 @@ def _segmented(rows: DataFrame, order_by: str, batches: int) -> DataFrame:
     place = F.col(order_by).cast("double")
     shares = [segment / batches for segment in range(1, batches)]
     edges = rows.select(place.alias("place")).approxQuantile("place", shares, 0.001)
-    return rows.withColumn("segment", sum(((place > edge).cast("int") for edge in edges), F.lit(0)))
+    number = sum(((place > edge).cast("int") for edge in edges), F.lit(0))
+    return rows.withColumn("segment", F.lpad(number.cast("string"), 6, "0"))

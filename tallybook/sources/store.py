@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from copy import deepcopy
+from types import MappingProxyType
 from typing import Any
 from uuid import uuid4
 
@@ -28,6 +30,7 @@ Marks = Mapping[str, Any]
 DELETED = "_deleted"
 _VERSION = "_version"
 _SUMMARY = "_commit.json"
+_NOTHING = MappingProxyType({})
 
 
 class Store:
@@ -42,9 +45,9 @@ class Store:
         self.root = root
         self._compact_after = compact_after
         self._files = Files(spark, root)
-        latest = self._files.last_match(f"{root}/commits/*")
+        latest = self._files.matches(f"{root}/commits/*", last=1)
         empty = {"version": 0, "bases": {}, "changed_in": {}, "marks": {}}
-        self._summary = self._files.read_json(f"{latest}/{_SUMMARY}") if latest else empty
+        self._summary = self._files.read_json(f"{latest[0]}/{_SUMMARY}") if latest else empty
 
     @property
     def version(self) -> int:
@@ -57,72 +60,81 @@ class Store:
     def start_from(self, paths: Mapping[Table, str]) -> Store:
         """Let the tables of a new store begin as existing data sets, which are neither copied nor changed."""
         if self.version == 0:
-            self._summary["bases"].update({table.name: self._qualified(path) for table, path in paths.items()})
+            for table, path in paths.items():
+                self._summary["bases"][table.name] = {"path": Files(self.spark, path).qualified(path)}
         return self
 
+    def has(self, table: Table) -> bool:
+        return table.name in self._summary["bases"] or table.name in self._summary["changed_in"]
+
     def read(self, table: Table) -> DataFrame:
         """The table as of the latest commit."""
-        base = self._summary["bases"].get(table.name)
-        base_paths = [] if base is None else [base if isinstance(base, str) else self._folder(base, table)]
-        versions = self._summary["changed_in"].get(table.name, [])
-        change_paths = [self._folder(version, table) for version in versions]
-        if not table.key or not change_paths:
-            return read_rows(self.spark, table, *base_paths, *change_paths)
+        base, change_paths = read_rows(self.spark, table, *self._base_paths(table)), self._change_paths(table)
+        if not change_paths:
+            return base
+        if not table.key:
+            return base.unionByName(self.appended(table))
         changes = read_rows(self.spark, table.extended(**{_VERSION: "bigint", DELETED: "boolean"}), *change_paths)
-        untouched = read_rows(self.spark, table, *base_paths).join(changes, list(table.key), "left_anti")
+        untouched = base.join(changes, list(table.key), "left_anti")
         if len(change_paths) > 1:
             changes = last_per_key(changes, table.key, [_VERSION])
         return changes.where(~F.col(DELETED)).select(*table.columns).unionByName(untouched)
 
     def appended(self, table: Table, after_version: int = 0) -> DataFrame:
         """The rows that later commits added to a table since it was last replaced."""
-        versions = [version for version in self._summary["changed_in"].get(table.name, []) if version > after_version]
-        return read_rows(self.spark, table, *(self._folder(version, table) for version in versions))
+        return read_rows(self.spark, table, *self._change_paths(table, after_version))
 
     def location(self, table: Table) -> str:
-        """A glob over all committed rows of an append-only table, for any Parquet reader or file stream."""
-        return f"{self.root}/commits/*/{table.name}"
+        """A glob over all rows ever appended to a table, for any Parquet reader or file stream."""
+        return f"{self.root}/commits/*/changes/{table.name}"
 
-    def commit(self, changes: Changes | None = None, replace: Changes | None = None, marks: Marks | None = None) -> None:
+    def commit(self, changes: Changes = _NOTHING, replace: Changes = _NOTHING, marks: Marks = _NOTHING) -> None:
         """Apply ``changes``, swap in the tables of ``replace`` and set ``marks``, all at once.
 
         Changes to a table without a key are appended. Those to a keyed table hold one row per key,
         which takes the place of the stored row, or removes it if its ``DELETED`` column is true.
         """
-        changes, replace = changes or {}, replace or {}
-        version = self.version + 1
-        bases, changed_in = dict(self._summary["bases"]), dict(self._summary["changed_in"])
-        writes = {}
+        summary = deepcopy(self._summary)
+        version = summary["version"] = self.version + 1
+        summary["marks"].update(marks)
+        draft, writes = f"{self.root}/drafts/{uuid4().hex}", {}
         for table, rows in changes.items():
-            writes[table.name] = _as_changes(rows, table, version)
-            changed_in[table.name] = [*changed_in.get(table.name, []), version]
+            writes[f"{draft}/changes/{table.name}"] = _as_changes(rows, table, version)
+            summary["changed_in"].setdefault(table.name, []).append(version)
         for table, rows in replace.items():
-            writes[table.name] = rows.selectExpr(*_typed_columns(table))
-            bases[table.name], changed_in[table.name] = version, []
-        summary = {"version": version, "bases": bases, "changed_in": changed_in, "marks": {**self.marks, **(marks or {})}}
+            writes[f"{draft}/whole/{table.name}"] = rows.selectExpr(*_typed_columns(table))
+            summary["bases"][table.name] = {"version": version}
+            summary["changed_in"][table.name] = []
 
-        draft = f"{self.root}/drafts/{uuid4().hex}"
-        self._write_side_by_side({f"{draft}/{name}": rows for name, rows in writes.items()})
+        self._write_side_by_side(writes)
         self._files.write_json(f"{draft}/{_SUMMARY}", summary)
-        self._publish(draft, version)
+        self.publish(draft, version)
         self._summary = summary
 
-        fragmented = [table for table in changes if table.key and len(changed_in[table.name]) >= self._compact_after]
+        fragmented = [table for table in changes if table.key and len(self._change_paths(table)) >= self._compact_after]
         if fragmented:
             self.compact(*fragmented)
 
+    def publish(self, draft: str, version: int) -> None:
+        """The last step of a commit, and the only one that readers can notice."""
+        self._files.rename(draft, self._commit_folder(version))
+
     def compact(self, *tables: Table) -> None:
         """Rewrite tables as one folder each. Older commits stay on disk for readers that still use them."""
         self.commit(replace={table: self.read(table) for table in tables})
 
-    def _publish(self, draft: str, version: int) -> None:
-        self._files.rename(draft, f"{self.root}/commits/{version:012d}")
+    def _commit_folder(self, version: int) -> str:
+        return f"{self.root}/commits/{version:012d}"
 
-    def _folder(self, version: int, table: Table) -> str:
-        return f"{self.root}/commits/{version:012d}/{table.name}"
+    def _base_paths(self, table: Table) -> list[str]:
+        base = self._summary["bases"].get(table.name)
+        if base is None:
+            return []
+        return [base.get("path") or f"{self._commit_folder(base['version'])}/whole/{table.name}"]
 
-    def _qualified(self, path: str) -> str:
-        return Files(self.spark, path).qualified(path)
+    def _change_paths(self, table: Table, after_version: int = 0) -> list[str]:
+        versions = (version for version in self._summary["changed_in"].get(table.name, []) if version > after_version)
+        return [f"{self._commit_folder(version)}/changes/{table.name}" for version in versions]
 
     def _write_side_by_side(self, writes: Mapping[str, DataFrame]) -> None:
         with ThreadPoolExecutor(max(len(writes), 1)) as pool:

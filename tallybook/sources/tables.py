@@ -5,36 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybook.schemas import Table
 from tallybook.sources.files import Files
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    """Where a data folder keeps a table, as one file or a folder of files."""
-    return f"{data_dir}/{table.name}.parquet"
-
-
 def read_rows(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     """The rows at some locations; no location gives no rows."""
     if not paths:
-        nulls = [F.lit(None).cast(kind).alias(column) for column, kind in table.types.items()]
-        return spark.range(0).select(*nulls).limit(0)
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in table.types.items())
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
     return spark.read.schema(table.ddl).parquet(*paths).select(*table.columns)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return read_rows(spark, table, table_path(data_dir, table))
-
-
-def follow_rows(spark: SparkSession, table: Table, path: str) -> DataFrame:
+def follow_rows(spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows in a file, folder or glob, and of all files that land there later."""
     if Files(spark, path).is_file(path):
         # The file source takes a single file only in the form of a glob.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(table.ddl).parquet(path).select(*table.columns)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(table.ddl).options(**limit).parquet(path).select(*table.columns)
 
 
 def write_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

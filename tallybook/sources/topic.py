@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallybook.schemas import JOURNAL_SOURCE, MESSAGES, TOPIC_PREFIX
 from tallybook.settings import or_default, task_slots
-from tallybook.sources.tables import follow_rows, read_rows
+from tallybook.sources.tables import read_rows
 
 JOURNAL_TOPIC = f"{TOPIC_PREFIX}.{JOURNAL_SOURCE}"
 DEFAULT_BROKERS = "localhost:9092"
@@ -68,11 +68,9 @@ def read_topic(spark: SparkSession, address: str) -> DataFrame:
     return read_rows(spark, MESSAGES, address)
 
 
-def follow_topic(spark: SparkSession, address: str) -> DataFrame:
-    """The topic as a stream, from its earliest message."""
-    if is_broker(address):
-        return from_broker_records(spark.readStream.format("kafka").options(**_reading(spark, address)).load())
-    return follow_rows(spark, MESSAGES, address)
+def follow_broker(spark: SparkSession, address: str) -> DataFrame:
+    """The topic at a broker address as a stream, from its earliest message."""
+    return from_broker_records(spark.readStream.format("kafka").options(**_reading(spark, address)).load())
 
 
 def _reading(spark: SparkSession, address: str) -> dict[str, str]:

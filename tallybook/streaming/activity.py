@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybook.functions.money import debit
 from tallybook.schemas import JOURNAL, table
 from tallybook.sources.store import Marks, Store
-from tallybook.sources.tables import follow_rows
 from tallybook.streaming.runner import Feed, start_committing
 
 ACTIVITY = table(
@@ -43,7 +42,7 @@ def start_sliding_activity(
     def upsert(windows: DataFrame, marks: Marks) -> None:
         store.commit({ACTIVITY: windows}, marks=marks)
 
-    lines = follow_rows(store.spark, JOURNAL, feed.source)
+    lines = feed.follow(store.spark, JOURNAL)
     if lateness:
         lines = lines.withWatermark("created_at", lateness)
     return start_committing(sliding_activity(lines, length, slide), feed, store, upsert, mode="update")

@@ -13,7 +13,7 @@ from tallybook.functions.times import now
 from tallybook.operators import encoding
 from tallybook.schemas import JOURNAL_SOURCE, MESSAGES, ROW_LOG, TOPIC_PREFIX, Table
 from tallybook.sources.store import Marks, Store
-from tallybook.sources.tables import follow_rows, read_rows
+from tallybook.sources.tables import read_rows
 from tallybook.sources.topic import send_to_broker
 from tallybook.sources.workspace import cached
 from tallybook.streaming.runner import Feed, start_committing
@@ -78,5 +78,5 @@ def start_capture(publisher: Publisher, journal: DataFrame, log_path: str, feed:
         inserts = encoding.row_changes(read_rows(store.spark, ROW_LOG, log_path)).where("op = 'c'")
         unlogged = journal.join(inserts.select(F.col("row_id").alias("id")).distinct(), "id", "left_anti")
         publisher.publish_lines(unlogged, "r", {"snapshot_taken": True})
-    changes = encoding.row_changes(follow_rows(store.spark, ROW_LOG, feed.source), publisher.tables)
+    changes = encoding.row_changes(feed.follow(store.spark, ROW_LOG), publisher.tables)
     return start_committing(changes, feed, store, publisher.publish)

@@ -7,6 +7,7 @@ small sides that must be remembered are kept as tables: lines still waiting, and
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.functions.times import SECOND, floor_divide
 from tallybook.operators import decoding
-from tallybook.schemas import JOURNAL, table
+from tallybook.schemas import JOURNAL, MESSAGES, table
 from tallybook.sources.store import Marks, Store
-from tallybook.sources.tables import follow_rows
-from tallybook.sources.topic import follow_topic
 from tallybook.sources.workspace import cached
 from tallybook.streaming.runner import Feed, start_committing
 
@@ -32,8 +31,8 @@ def start_deadline_watch(store: Store, feed: Feed, journal_source: str, limit_se
 
     Each source must arrive in the order of its own clock; how the two interleave does not matter.
     """
-    lines = follow_rows(store.spark, JOURNAL, journal_source).select(*OVERDUE.columns)
-    events = decoding.events(follow_topic(store.spark, feed.source), carry=["msg_ts"])
+    lines = replace(feed, source=journal_source).follow(store.spark, JOURNAL).select(*OVERDUE.columns)
+    events = decoding.events(feed.follow(store.spark, MESSAGES), carry=["msg_ts"])
     both = lines.unionByName(events.select("tx_id", F.unix_micros("msg_ts").alias("seen")), allowMissingColumns=True)
     return start_committing(both, feed, store, partial(_watch_batch, store, round(limit_seconds * SECOND)))
 

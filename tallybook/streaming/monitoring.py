@@ -14,10 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybook.functions.times import HOUR, SECOND, at_micros
 from tallybook.operators.decoding import decode_field, open_envelopes
 from tallybook.operators.offsets import Positions, is_read, is_unread, positions_by_group
-from tallybook.schemas import OFFSETS, table
+from tallybook.schemas import MESSAGES, OFFSETS, table
 from tallybook.sources.store import Marks, Store
 from tallybook.sources.tables import read_rows
-from tallybook.sources.topic import follow_topic
 from tallybook.streaming.projection import DEFAULT_GROUP
 from tallybook.streaming.runner import Feed, start_committing
 
@@ -56,7 +55,7 @@ def start_freshness_monitor(store: Store, feed: Feed, offsets_path: str, limits:
     out of date from end to end. ``unclaimed_messages`` is the part of the backlog in partitions
     where it never committed. Only the positions of messages that some group still lacks are kept.
     """
-    opened = open_envelopes(follow_topic(store.spark, feed.source), ["created_at"])
+    opened = open_envelopes(feed.follow(store.spark, MESSAGES), ["created_at"])
     # A snapshot or an edit is news when it is sent, however old its line is.
     posted_at = F.coalesce(F.when(F.col("op") == "c", decode_field("created_at")), "msg_ts")
     positions = opened.select("partition_id", "msg_offset", posted_at.alias("posted_at"), "msg_ts")
@@ -95,8 +94,9 @@ def _observe(store: Store, offsets_path: str, limits: FreshnessLimits, batch: Da
     saved = {"clock": clock, "positions": {group: list(positions.items()) for group, positions in groups.items()}}
     version = store.version
     store.commit({FRESHNESS: report}, {UNREAD: unread}, {**marks, **saved})
-    for row in store.appended(FRESHNESS, version).where(F.col("warning").isNotNull()).collect():
-        _log.warning("%s: %s by %.0f s and %d messages", row.group_id, row.warning, row.delay_seconds, row.backlog_messages)
+    warnings = store.appended(FRESHNESS, version).where(F.col("warning").isNotNull())
+    for warning in warnings.select("group_id", "warning", "delay_seconds", "backlog_messages").take(len(groups)):
+        _log.warning("%s: %s by %.0f s and %d messages", *warning)
 
 
 def _standing(group: str, positions: Positions, earlier: Positions) -> Column:

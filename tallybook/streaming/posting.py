@@ -14,7 +14,6 @@ from tallybook.operators.requests import judge_requests, refused_requests, valid
 from tallybook.operators.skew import narrowed
 from tallybook.schemas import JOURNAL, REFUSED_REQUESTS, REQUESTS, RUNNING
 from tallybook.sources.store import Marks, Store
-from tallybook.sources.tables import follow_rows
 from tallybook.sources.workspace import cached, row_count
 from tallybook.streaming.runner import Feed, start_committing
 
@@ -29,7 +28,7 @@ def post_batch(store: Store, requests: DataFrame) -> None:
 
 def start_posting(store: Store, feed: Feed) -> StreamingQuery:
     """Post requests as they land: in ``request_id`` order within a batch, and batch after batch."""
-    judged = judge_requests(follow_rows(store.spark, REQUESTS, feed.source))
+    judged = judge_requests(feed.follow(store.spark, REQUESTS))
     return start_committing(judged, feed, store, partial(_post, store))
 
 

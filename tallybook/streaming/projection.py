@@ -54,9 +54,7 @@ def triage(messages: DataFrame) -> DataFrame:
     return triage_events(messages, "event_seq", "balance_after")
 
 
-def apply_batch(
-    store: Store, triaged: DataFrame, group: str, marks: Marks | None = None, observer: Observer | None = None
-) -> None:
+def apply_batch(store: Store, triaged: DataFrame, group: str, marks: Marks, observer: Observer | None = None) -> None:
     """Fold cached, triaged messages into the projection and the processed set, in one commit with the offsets."""
     stamp = now()
     events = accepted(triaged)
@@ -97,9 +95,9 @@ def catch_up(store: Store, messages: DataFrame, parts: int, group: str = DEFAULT
     if "stops" not in store.marks:
         store.commit(marks={"stops": [list(stop.items()) for stop in even_stops(messages, parts)], "parts_done": 0})
     stops = [{}, *map(dict, store.marks["stops"])]
+    backlog = triage(messages)
     for number in range(store.marks["parts_done"] + 1, len(stops)):
-        share = messages.where(is_unread(stops[number - 1]) & is_read(stops[number]))
-        with cached(triage(share)) as triaged:
+        with cached(backlog.where(is_unread(stops[number - 1]) & is_read(stops[number]))) as triaged:
             apply_batch(store, triaged, group, {"parts_done": number}, partial(_report, number, triaged))
 
 

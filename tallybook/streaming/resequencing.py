@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.operators import decoding
+from tallybook.operators.ordered import position, scan
 from tallybook.operators.picks import first_per_key
-from tallybook.operators.sequences import first_run_end
 from tallybook.operators.skew import attach, narrowed
-from tallybook.schemas import ARRIVAL, JOURNAL, LINE_FIELDS, NUMBER_FIELDS, REJECTED_MESSAGES, table
+from tallybook.schemas import ARRIVAL, JOURNAL, LINE_FIELDS, MESSAGES, NUMBER_FIELDS, REJECTED_MESSAGES, table
 from tallybook.sources.store import DELETED, Marks, Store
-from tallybook.sources.topic import follow_topic
 from tallybook.sources.workspace import cached, row_count
 from tallybook.streaming.runner import Feed, start_committing
 
@@ -26,35 +25,13 @@ _NUMBER = ["account_id", "event_seq"]
 
 RELEASED = table("released_events", **{field: JOURNAL.types[field] for field in LINE_FIELDS})
 HELD = table("held_events", key=tuple(_NUMBER), **RELEASED.types)
-CURSORS = table("release_cursors", key=("account_id",), account_id="string", released_seq="bigint", balance_cents="bigint")
+CURSORS = table("cursors", key=("account_id",), account_id="string", released_seq="bigint", balance_cents="bigint")
 
 
 def start_resequencing(store: Store, feed: Feed) -> StreamingQuery:
     """Append events to ``RELEASED`` once all lower numbers of their account are there. Waiting never times out."""
-    triaged = decoding.triage_events(follow_topic(store.spark, feed.source), *NUMBER_FIELDS)
-    return start_committing(triaged, feed, store, partial(release_batch, store))
-
-
-def release_batch(store: Store, triaged: DataFrame, marks: Marks) -> None:
-    """Release what a batch completes and hold the rest. Only the first event of an account and number counts."""
-    numbered = decoding.accepted(triaged).where("event_seq >= 1")
-    with (
-        cached(first_per_key(numbered, _NUMBER, ARRIVAL).select(*RELEASED.columns)) as arrived,
-        cached(_cursors_of(arrived, store.read(CURSORS))) as cursors,
-        cached(_pending(arrived, cursors, store.read(HELD))) as pending,
-        cached(_reach(pending, cursors)) as reach,
-    ):
-        judged = attach(pending, reach, ["account_id"], ["event_seq"])
-        is_due = F.col("event_seq") <= F.col("released_seq")
-        unopened = reach.where("released_seq = 0").withColumn("balance_cents", F.lit(None))
-        advanced = judged.where("event_seq = released_seq").select("account_id", "released_seq", "balance_after")
-        changes = {
-            RELEASED: judged.where(is_due).orderBy(*_NUMBER),
-            HELD: judged.where(is_due == F.col("was_held")).withColumn(DELETED, is_due),
-            CURSORS: unopened.union(advanced),
-            REJECTED_MESSAGES: decoding.rejected(triaged),
-        }
-        store.commit(changes, marks=marks)
+    triaged = decoding.triage_events(feed.follow(store.spark, MESSAGES), *NUMBER_FIELDS)
+    return start_committing(triaged, feed, store, partial(_release_batch, store))
 
 
 def progress(store: Store) -> DataFrame:
@@ -63,21 +40,39 @@ def progress(store: Store) -> DataFrame:
     return store.read(CURSORS).join(waiting, "account_id", "left").fillna(0, ["waiting"])
 
 
-def _cursors_of(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    accounts = arrived.select("account_id").distinct()
-    known = accounts.join(narrowed(stored, arrived.select("account_id"), row_count(arrived)), "account_id", "left")
-    return known.select("account_id", F.zeroifnull("released_seq").alias("released_seq"))
+def _release_batch(store: Store, triaged: DataFrame, marks: Marks) -> None:
+    held = store.read(HELD)
+    with (
+        cached(_new_events(triaged, store.read(CURSORS), held)) as new,
+        cached(_with_unblocked(new, held)) as pending,
+        cached(scan(pending, ["account_id"], ["event_seq"], place=position())) as placed,
+    ):
+        due = F.col("event_seq") == F.col("released_seq") + F.col("place")
+        last_due = F.max(F.when(due, F.struct("event_seq", "balance_after")))
+        moved_or_new = placed.where(due | (F.col("released_seq") == 0)).groupBy("account_id")
+        changes = {
+            RELEASED: placed.where(due).orderBy(*_NUMBER),
+            HELD: placed.where(due == F.col("was_held")).withColumn(DELETED, due),
+            CURSORS: moved_or_new.agg(
+                F.zeroifnull(last_due["event_seq"]).alias("released_seq"),
+                last_due["balance_after"].alias("balance_cents"),
+            ),
+            REJECTED_MESSAGES: decoding.rejected(triaged),
+        }
+        store.commit(changes, marks=marks)
 
 
-def _pending(arrived: DataFrame, cursors: DataFrame, held: DataFrame) -> DataFrame:
-    """The unreleased events of the batch's accounts, old and new."""
-    old = attach(held, cursors, ["account_id"], ["event_seq"], "left_semi")
-    unreleased = attach(arrived, cursors, ["account_id"], ["event_seq"]).where("event_seq > released_seq")
-    new = unreleased.drop("released_seq").join(old, _NUMBER, "left_anti")
-    return new.withColumn("was_held", F.lit(False)).unionByName(old.withColumn("was_held", F.lit(True)))
+def _new_events(triaged: DataFrame, cursors: DataFrame, held: DataFrame) -> DataFrame:
+    """The first event of each number that is neither released nor held, with its account's ``released_seq``."""
+    events, count = decoding.accepted(triaged), row_count(triaged)
+    touched = narrowed(cursors.drop("balance_cents"), events.select("account_id"), count)
+    located = attach(events, touched, ["account_id"], ARRIVAL).fillna(0, ["released_seq"])
+    firsts = first_per_key(located.where("event_seq > released_seq"), _NUMBER, ARRIVAL).drop(*ARRIVAL)
+    return firsts.join(narrowed(held, events.select(*_NUMBER), count), _NUMBER, "left_anti")
 
 
-def _reach(pending: DataFrame, cursors: DataFrame) -> DataFrame:
-    """How far each account's numbers now run on from its cursor."""
-    ends = first_run_end(pending.select(*_NUMBER).union(cursors), ["account_id"])
-    return ends.withColumnRenamed("event_seq", "released_seq")
+def _with_unblocked(new: DataFrame, held: DataFrame) -> DataFrame:
+    """Add the held events of accounts whose next number has come. Those of accounts still stuck are left alone."""
+    unblocked = new.where("event_seq = released_seq + 1").select("account_id", "released_seq")
+    freed = attach(held, unblocked, ["account_id"], ["event_seq"], "inner")
+    return new.withColumn("was_held", F.lit(False)).unionByName(freed.withColumn("was_held", F.lit(True)))

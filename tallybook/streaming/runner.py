@@ -9,9 +9,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallybook.settings import session_defaults
+from tallybook.schemas import Table
+from tallybook.settings import runs_in_one_process, session_defaults
 from tallybook.sources.files import Files
 from tallybook.sources.store import Marks, Store
+from tallybook.sources.tables import follow_rows
+from tallybook.sources.topic import follow_broker, is_broker
 from tallybook.sources.workspace import cached
 
 # State that grows with the ledger belongs on disk, with only each batch's changes uploaded and
@@ -36,13 +39,25 @@ class Feed:
     interval: str | None = None
     """The time between batches, such as ``10 seconds``. Without it the job stops when it has caught up."""
     batches: int = 1
-    """Above 1, a stored table is replayed in this many ordered batches, with a restart after each."""
+    """Without an interval, stored files are replayed in this many ordered batches, with a restart after each."""
+    files_per_batch: int | None = None
+    """Limits a batch to the oldest few files. Jobs that depend on order need files that were written in order."""
+
+    def follow(self, spark: SparkSession, table: Table) -> DataFrame:
+        """The source as a stream of the table's rows."""
+        if is_broker(self.source):
+            return follow_broker(spark, self.source).select(*table.columns)
+        return follow_rows(spark, table, self.source, self.files_per_batch)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, feed: Feed) -> StreamingQuery:
     """Start a query at the feed's pace, with its state in RocksDB unless the session says otherwise."""
     pace = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    with session_defaults(spark, _STATE_ON_DISK):
+    defaults = dict(_STATE_ON_DISK)
+    if runs_in_one_process(spark):
+        # Every shuffle partition gets a state store of its own, and one process gains nothing from 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with session_defaults(spark, defaults):
         return writer.option("checkpointLocation", feed.checkpoint_dir).trigger(**pace).start()
 
 

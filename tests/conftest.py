@@ -12,14 +12,18 @@ from tallybook import settings
 from tests.hostile_ledger import write_hostile_ledger
 from tests.support import session_settings
 
+_JVM_FOR_MANY_TINY_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session whose time zone is far from UTC, so that no job can depend on it unnoticed."""
     session = (
-        SparkSession.builder.master("local[*]")
+        settings.session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _JVM_FOR_MANY_TINY_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -67,6 +71,6 @@ def out(tmp_path) -> str:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Send even tiny inputs down the paths for large ones: split keys, salted joins and no broadcasts of data."""
-    values = {settings.SINGLE_TASK_ROWS: "0", settings.BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, values):
+    limits = {settings.SINGLE_TASK_ROWS: "0", settings.BROADCAST_BYTES: "0"}
+    with session_settings(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

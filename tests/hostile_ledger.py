@@ -15,7 +15,8 @@ from tests.support import at, land
 
 ACCOUNTS = ["house-clearing"] * 6 + ["a", "A", "a ", " a", "á", "7", "null", 'q"\\', "口座", "😀", "￮", "z" * 64]
 AMOUNTS = [0, 5, -5, 5, -5, 7, -7, 100, -100, 2**53 + 1, -(2**53) - 1]
-BROKEN_TEXTS = ["", " ", "{", '{"op":"c","after":{"tx_id":"t', "{'op':'c'}", "[{}]", "null", "7", "{} {}", "{}]", "words"]
+BROKEN_TEXTS = ["", " ", "{", '{"op":"c","after":{"t', "{'op':'c'}", "[{}]", "null", "7", "{} {}", "{}]", "words"]
+LOGGED_TABLES = ["ledger_transaction"] * 4 + ["ledger_account_running"] * 3 + ["ledger_transaction_bak", None]
 ODD_NUMBERS = [None, "12", "-3", "+4", "007", 12.7, -12.7, "12.7", 5.0, "abc", "", 2**63, -(2**63) - 1, True, [1]]
 
 
@@ -28,7 +29,8 @@ class _Dice(random.Random):
 
     def moment(self) -> datetime:
         day = self.choice([-40, -14, -14, 0, 0, 1, 1, 8, 17, 26, 26, 31])
-        return at(days=day, seconds=self.choice([0, 0, 0, 1, 2, 3, 60, 61, 300, 21600]), milliseconds=self.choice([0, 0, 1]))
+        second = self.choice([0, 0, 0, 1, 2, 3, 60, 61, 300, 21600])
+        return at(days=day, seconds=second, milliseconds=self.choice([0, 0, 1]))
 
     def sometimes(self, odd: list, usual, chance: float = 0.12):
         return self.choice(odd) if self.random() < chance else usual
@@ -47,7 +49,7 @@ class _Dice(random.Random):
         }
 
     def image(self):
-        line = self.line()
+        line = {"id": self.randrange(0, 990, 9), **self.line()}
         line["created_at"] = self.sometimes([None, "soon"], line["created_at"].isoformat().replace("+00:00", "Z"))
         line.update({field: self.sometimes([None, "", 7], line[field], 0.05) for field in schemas.ID_FIELDS})
         line.update({field: self.sometimes(ODD_NUMBERS, line[field]) for field in schemas.NUMBER_FIELDS})
@@ -57,12 +59,14 @@ class _Dice(random.Random):
     def value(self) -> bytes | None:
         op = self.choice(["c"] * 8 + ["r", "r", "u", "d", "C", None, 3])
         envelope = self.without_some({"before": self.image(), "after": self.image(), "op": op})
-        form = self.choice([envelope, {"payload": envelope}, {"payload": envelope, "op": "d"}, {**envelope, "payload": 1}])
+        wrapped = {"payload": envelope}
+        form = self.choice([envelope, wrapped, {**wrapped, "op": "d"}, {**envelope, "payload": 1}])
         text = self.sometimes(BROKEN_TEXTS, json.dumps(form, ensure_ascii=self.random() < 0.5), 0.06)
         return self.sometimes([None, b'{"op":"c","after":{"tx_id":"\xff","account_id":"a"}}'], text.encode(), 0.03)
 
     def key(self) -> bytes | None:
-        return self.sometimes([None, b"a", b"{}", b'{"account_id":7}'], json.dumps({"account_id": self.account()}).encode())
+        sound = json.dumps({"account_id": self.account()}).encode()
+        return self.sometimes([None, b"a", b"{}", b'{"account_id":7}'], sound)
 
     def request(self, number: int) -> tuple:
         members = {
@@ -70,7 +74,8 @@ class _Dice(random.Random):
             "amountCents": self.sometimes([*ODD_NUMBERS, " 1", "1\n", "١"], self.choice(AMOUNTS), 0.25),
         }
         body = self.sometimes([None, *BROKEN_TEXTS], json.dumps(self.without_some(members)))
-        return number, self.sometimes([None, None, None, "", "x" * 128, "x" * 129], self.tx_id(), 0.4), body, self.moment()
+        tx_id = self.sometimes([None, None, None, "", "x" * 128, "x" * 129], self.tx_id(), 0.4)
+        return number, tx_id, body, self.moment()
 
     def change(self, position: int) -> tuple:
         def row() -> dict | None:
@@ -78,7 +83,7 @@ class _Dice(random.Random):
             return self.sometimes([None], {**line, "balance_cents": self.choice([0, 5]), "next_seq": 1})
 
         database = self.sometimes([None, "LEDGER_DB", "ledger_db_old"], "ledger_db")
-        table = self.choice(["ledger_transaction"] * 4 + ["ledger_account_running"] * 3 + ["ledger_transaction_bak", None])
+        table = self.choice(LOGGED_TABLES)
         op = self.choice(["c", "c", "u", "u", "d", "ddl", "U"])
         row_id = self.sometimes([None], self.randrange(0, 990, 9))
         return position, self.randrange(6), self.moment(), database, table, op, row_id, row(), row(), None
@@ -99,7 +104,9 @@ def write_hostile_ledger(folder: Path, seed: int) -> str:
     contents = {
         schemas.REQUESTS: requests + dice.sample(requests, 30),
         schemas.JOURNAL: [(number * 3, *{**dice.line(), "tx_id": f"t{number}"}.values()) for number in range(1, 300)],
-        schemas.RUNNING: [(name, dice.choice([0, 5]), dice.choice([0, 12, 13])) for name in dice.sample(some_accounts, 12)],
+        schemas.RUNNING: [
+            (name, dice.choice([0, 5]), dice.choice([0, 12, 13])) for name in dice.sample(some_accounts, 12)
+        ],
         schemas.ROW_LOG: [dice.change(position * 7) for position in range(300)],
         schemas.MESSAGES: [
             (offset, partition, "topic", dice.key(), dice.value(), dice.moment())

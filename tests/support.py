@@ -35,7 +35,12 @@ TABLES = (
 
 MAX_CENTS = 2**63 - 1
 
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 _ARROW_TYPES[schemas.ROW_IMAGE_TYPE] = pa.struct({name: _ARROW_TYPES[kind] for name, kind in schemas.ROW_IMAGE.items()})
 
 
@@ -71,7 +76,9 @@ def ledger(folder: Path, contents: Mapping[Table, Iterable[tuple]]) -> str:
     return str(folder)
 
 
-def message(offset: int, value: Any, partition: int = 0, key: bytes | None = None, sent: datetime | None = None) -> tuple:
+def message(
+    offset: int, value: Any, partition: int = 0, key: bytes | None = None, sent: datetime | None = None
+) -> tuple:
     """A row of the topic. A value that is neither bytes nor text is encoded as JSON."""
     if value is not None and not isinstance(value, bytes):
         value = (value if isinstance(value, str) else json.dumps(value)).encode()
@@ -80,7 +87,7 @@ def message(offset: int, value: Any, partition: int = 0, key: bytes | None = Non
 
 def insert(tx_id: str, account_id: str, seq: int, balance: int, amount: int = 0, op: str = "c") -> dict:
     """A bare envelope."""
-    line = {"tx_id": tx_id, "account_id": account_id, "amount_cents": amount, "event_seq": seq, "balance_after": balance}
+    line = dict(zip(schemas.LINE_FIELDS, (tx_id, account_id, amount, seq, balance), strict=True))
     return {"op": op, "before" if op == "d" else "after": line}
 
 

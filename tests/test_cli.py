@@ -20,8 +20,7 @@ def test_options_follow_the_parameters_of_the_job():
 
 def test_a_streaming_job_runs_and_saves_its_result(spark, tmp_path, out):
     data, result = land(tmp_path, MESSAGES, [message(1, insert("t", "a", 1, -5))]), str(tmp_path / "result")
-    untouched = {key: spark.conf.get(key) for key in ("spark.sql.session.timeZone", "spark.sql.parquet.outputTimestampType")}
-    with session_settings(spark, untouched):
+    with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
         cli.main(["stream_overdraft_alerts", data, "--output-dir", out, "--save-result", result])
     assert rows(spark.read.parquet(result)) == [("a", 1, "t", 0, -5, "overdrawn")]
 

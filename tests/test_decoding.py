@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallybook.functions.times import parse_iso, utc_day, utc_hour
 from tallybook.operators import decoding
 from tallybook.plans.topic import quarantine_messages
-from tallybook.schemas import MESSAGES
+from tallybook.schemas import LINE_FIELDS, MESSAGES
 from tests.support import MAX_CENTS, at, frame, insert, land, message, rows
 
 DROPPED = None
@@ -27,6 +30,7 @@ READINGS = [
     (with_amount(str(MAX_CENTS + 1)), ("t", 0), ("t", 0), ("t", None)),
     (with_amount("-12.7"), ("t", -12), ("t", 0), ("t", -12)),
     (with_amount("12.0"), ("t", 12), ("t", 0), ("t", 12)),
+    (with_amount("12.0").replace("{", '{"payload":1,', 1), ("t", 12), ("t", 0), ("t", 12)),
     (with_amount("12345678.5"), ("t", 12345678), ("t", 0), ("t", 12345678)),
     (with_amount("9007199254740993.75"), ("t", 9007199254740993), ("t", 0), ("t", 9007199254740993)),
     (with_amount("0.99999999999999999999"), ("t", 0), ("t", 0), ("t", 0)),
@@ -86,6 +90,28 @@ def test_rejects_have_the_first_reason_and_their_raw_bytes(spark):
     assert rows(rejects) == expected
 
 
+def test_randomly_damaged_texts_are_objects_exactly_if_a_strict_parser_says_so(spark):
+    dice = random.Random(1)
+    sound = json.dumps({"payload": {**insert("t", 'a"', 1, 5), "before": [1.5, {"x": None}]}, "after": 7})
+    texts = []
+    for _ in range(20_000):
+        text = sound
+        for _ in range(dice.randint(1, 3)):
+            place = dice.randrange(len(text) + 1)
+            text = text[:place] + dice.choice([*'{}[]",:\\ 0-.e', ""]) + text[place + dice.choice([0, 1, 1, 9]) :]
+        texts.append(text)
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    messages = frame(spark, MESSAGES, [message(number, text) for number, text in enumerate(texts)])
+    forms = rows(decoding.open_envelopes(messages, LINE_FIELDS).select("msg_offset", "form"))
+    assert [text for text, (_, form) in zip(texts, forms, strict=True) if is_object(text) != (form != "invalid")] == []
+
+
 def test_strict_quarantine_fails_only_once_there_is_a_bad_message(spark, tmp_path):
     data = land(tmp_path, MESSAGES, [message(1, insert("t", "a", 1, 5)), message(2, None)])
     assert quarantine_messages(spark, data, strict=True).count() == 0
@@ -95,7 +121,8 @@ def test_strict_quarantine_fails_only_once_there_is_a_bad_message(spark, tmp_pat
 
 
 def test_times_are_utc_whatever_the_session_zone(spark):
-    texts = ["2025-03-01T01:00:00.250Z", "2025-03-01T03:00:00+02:00", "2025-03-01T01:00:00", "2025-03-01", "12:30", "now"]
+    texts = ["2025-03-01T01:00:00.250Z", "2025-03-01T03:00:00+02:00", "2025-03-01T01:00:00", "2025-03-01"]
+    texts += ["12:30", "now"]
     parsed = spark.createDataFrame(list(enumerate(texts)), "number int, text string").withColumn(
         "moment", parse_iso(F.col("text"))
     )

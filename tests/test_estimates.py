@@ -47,7 +47,8 @@ def test_distinct_counts(spark, data):
 
 
 def test_weekly_active_accounts(spark, data):
-    daily = f"SELECT {utc_day('ingested_at')}, list(DISTINCT account_id) FROM tx_facts WHERE account_id <> '' GROUP BY 1"
+    daily = f"""
+        SELECT {utc_day("ingested_at")}, list(DISTINCT account_id) FROM tx_facts WHERE account_id <> '' GROUP BY 1"""
     active = dict(rows(query(data, daily)))
     weeks = {day: [active[other] for other in active if day - timedelta(7) < other <= day] for day in active}
     expected = [(day, len(week), close_to(len(set().union(*week)))) for day, week in weeks.items()]

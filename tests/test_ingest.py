@@ -41,7 +41,7 @@ def test_the_default_path_resumes_at_its_offsets_and_keeps_the_old_facts(spark,
 
 def test_the_crash_drill_really_loses_a_written_batch(spark, small_ledger, out):
     assert_same(ingest.resume_after_crash(spark, small_ledger, out), query(small_ledger, ingest_sql.RESUME_AFTER_CRASH))
-    assert len(list(Path(out).glob("drafts/*/tx_facts"))) == 1
+    assert len(list(Path(out).glob("drafts/*/changes/tx_facts"))) == 1
     assert Store(spark, out).version == 3
 
 
@@ -49,9 +49,10 @@ def test_one_path_can_fall_behind_and_catch_up_without_the_others(spark, tmp_pat
     data = land(tmp_path, MESSAGES, [message(1, insert("t1", "a", 1, 5, 5))])
     ingest.fan_out_ingest_paths(spark, data, out, paths=["flink", "spark"])
     land(tmp_path, MESSAGES, [message(2, insert("t2", "a", 2, 7, 2))])
-    assert rows(ingest.fan_out_ingest_paths(spark, data, out, paths=["spark"])) == [("flink", "a", 1, 5), ("spark", "a", 2, 7)]
+    uneven = ingest.fan_out_ingest_paths(spark, data, out, paths=["spark"])
+    assert rows(uneven) == [("flink", "a", 1, 5), ("spark", "a", 2, 7)]
     assert rows(ingest.fan_out_ingest_paths(spark, data, out), "facts") == [(2,), (2,), (2,)]
-    assert read_rows(spark, FACTS, f"{out}/paths/*/commits/*/tx_facts").count() == 6
+    assert read_rows(spark, FACTS, f"{out}/paths/*/commits/*/changes/tx_facts").count() == 6
 
 
 @pytest.fixture
@@ -134,6 +135,6 @@ def test_broker_records_keep_their_order_and_map_back_to_messages(spark):
     messages = frame(spark, MESSAGES, [message(offset, str(offset), 3, b"key") for offset in (2, 0, 1)])
     records = topic.to_broker_records(messages)
     assert [bytes(record.value) for record in records.collect()] == [b"0", b"1", b"2"]
-    offset = "bigint(string(value))"
-    received = records.selectExpr("*", f"{offset} AS offset", f"timestamp_seconds({at().timestamp()} + {offset}) AS timestamp")
+    stamp = f"timestamp_seconds({at().timestamp()} + offset) AS timestamp"
+    received = records.selectExpr("*", "bigint(string(value)) AS offset", stamp)
     assert_same(topic.from_broker_records(received), messages.toArrow())

@@ -10,7 +10,10 @@ from tallybook.catalog import JOBS
 from tallybook.streaming.runner import Feed
 from tests.support import assert_same, ledger, query, statement_of
 
+PARAMETERS = {name: inspect.signature(job).parameters for name, job in JOBS.items()}
 STATED = [name for name in JOBS if statement_of(name)]
+# Jobs that report on every hour of a week, or on every rule, whatever the tables hold.
+FIXED_ROWS = {"forecast_hourly_postings": 168, "audit_table_constraints": 27}
 
 
 @pytest.fixture(scope="module")
@@ -27,14 +30,14 @@ def test_sample_ledger(spark, sample_ledger, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_hostile_ledger_with_split_keys_and_restarts(spark, as_if_large, hostile_ledger, name):
-    options = {"feed": Feed(batches=3)} if "feed" in inspect.signature(JOBS[name]).parameters else {}
+    options = {"feed": Feed(batches=3)} if "feed" in PARAMETERS[name] else {}
     assert_same(JOBS[name](spark, hostile_ledger, **options), query(hostile_ledger, statement_of(name)))
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if "data_dir" in inspect.signature(job).parameters])
+@pytest.mark.parametrize("name", [name for name in JOBS if "data_dir" in PARAMETERS[name]])
 def test_empty_ledger(spark, empty_ledger, name):
     result = JOBS[name](spark, empty_ledger)
     if name in STATED:
         assert_same(result, query(empty_ledger, statement_of(name)))
     else:
-        assert result.count() == (168 if name == "forecast_hourly_postings" else 0)
+        assert result.count() == FIXED_ROWS.get(name, 0)

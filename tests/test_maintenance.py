@@ -9,8 +9,9 @@ import pytest
 
 from tallybook.plans import audits, facts, journal
 from tallybook.schemas import FACTS, JOURNAL, PROJECTION
+from tallybook.sources.folders import read_table
 from tallybook.sources.store import Store
-from tallybook.sources.tables import read_rows, read_table
+from tallybook.sources.tables import read_rows
 from tests.support import MAX_CENTS, at, land, ledger, rows
 
 
@@ -32,7 +33,8 @@ def test_compacting_twice_keeps_the_same_facts(spark, hostile_ledger, out):
     once = facts.deduplicate_facts(spark, hostile_ledger, out)
     assert rows(facts.deduplicate_facts(spark, out), *FACTS.columns) == rows(once, *FACTS.columns)
     quarantined = read_rows(spark, FACTS, f"{out}/facts_without_ids").count()
-    assert quarantined + sum(copies for (copies,) in rows(once, "copies")) == read_table(spark, hostile_ledger, FACTS).count()
+    merged = sum(copies for (copies,) in rows(once, "copies"))
+    assert quarantined + merged == read_table(spark, hostile_ledger, FACTS).count()
 
 
 def test_backfilling_twice_appends_nothing_more(spark, small_ledger, out):
@@ -55,7 +57,8 @@ def test_restating_fails_on_overflow(spark, tmp_path):
 
 def test_statements_cover_quiet_months_with_one_folder_each(spark, tmp_path, out):
     data = land(tmp_path, JOURNAL, [(1, "a", "t1", 5, 1, 5, at(days=-59)), (2, "b", "t2", -2, 1, -2, at())])
-    statements = rows(journal.monthly_statements(spark, data, out), "account_id", "opening_cents", "lines", "closing_cents")
+    written = journal.monthly_statements(spark, data, out)
+    statements = rows(written, "account_id", "opening_cents", "lines", "closing_cents")
     assert statements == [("a", 0, 1, 5), ("a", 5, 0, 5), ("a", 5, 0, 5), ("b", 0, 1, -2)]
     assert len(list(Path(out).glob("statements/month_start=2025-0[123]-01"))) == 3
 

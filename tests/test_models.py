@@ -76,22 +76,24 @@ def test_a_history_without_overdrafts_still_gives_a_risk(spark, tmp_path):
 
 @pytest.mark.parametrize("cutoff", ["2025-03-25", "2025-02-06"])
 def test_the_forecast_beats_repeating_the_previous_week(spark, large_ledger, cutoff):
-    counted = f"SELECT floor(epoch(created_at - TIMESTAMPTZ '{cutoff}') / 3600)::INT, count(*) FROM journal_lines GROUP BY 1"
-    counts = dict(rows(query(large_ledger, counted)))
+    hour_no = f"floor(epoch(created_at - TIMESTAMPTZ '{cutoff}') / 3600)::INT"
+    counts = dict(rows(query(large_ledger, f"SELECT {hour_no}, count(*) FROM journal_lines GROUP BY 1")))
     previous, actual = (np.array([counts.get(start + hour, 0) for hour in range(168)]) for start in (-168, 0))
     _, reported, forecast = zip(*rows(learning.forecast_hourly_postings(spark, large_ledger, cutoff=cutoff)))
     assert list(reported) == list(actual)
-    assert np.abs(forecast - actual).mean() < min(np.abs(previous - actual).mean(), np.abs(previous.mean() - actual).mean())
+    error, *baselines = (np.abs(guess - actual).mean() for guess in (forecast, previous, previous.mean()))
+    assert error < min(baselines)
 
 
 def test_the_forecast_does_not_depend_on_later_lines(spark, sample_ledger, tmp_path):
     histories = (sample_ledger, without_future(sample_ledger, tmp_path, "2025-03-25"))
-    full, cut = (rows(learning.forecast_hourly_postings(spark, data), "hour_start", "forecast_lines") for data in histories)
+    full, cut = (rows(learning.forecast_hourly_postings(spark, data).drop("actual_lines")) for data in histories)
     assert full == cut
 
 
 def test_the_forecast_shrugs_off_a_burst_and_a_line_from_long_ago(spark, tmp_path):
-    moments = [at(hours=-hour) for hour in range(1, 4 * 168) for _ in range(10)] + 3_000 * [at(hours=-5)] + [at(days=-9_000)]
+    moments = [at(hours=-hour) for hour in range(1, 4 * 168) for _ in range(10)]
+    moments += 3_000 * [at(hours=-5)] + [at(days=-9_000)]
     data = land(tmp_path, JOURNAL, [(n, "a", f"t{n}", 1, n, n, moment) for n, moment in enumerate(moments)])
     forecast = rows(learning.forecast_hourly_postings(spark, data, cutoff="2025-03-01"), "forecast_lines")
     assert len(forecast) == 168

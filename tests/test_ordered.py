@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 
 from tallybook.operators.ordered import highest_before, key_total, position, previous_row, scan, total_so_far
 from tallybook.operators.picks import first_per_key, last_per_key, reverse
-from tallybook.operators.skew import attach, fits_broadcast, narrowed, sample_keys, sample_limit
+from tallybook.operators.skew import attach, fits_broadcast, narrowed, sample_keys
 from tallybook.settings import BROADCAST_BYTES
 from tests.support import MAX_CENTS, assert_same, rows, session_settings
 
 # How the order values of 6,000 rows are spread.
-SPREADS = {"dense": "id", "sparse": "xxhash64(id)", "bunched": "IF(id % 10 = 0, id, 7)", "with_nulls": "nullif(id % 5, 0)"}
+SPREADS = {
+    "dense": "id",
+    "sparse": "xxhash64(id)",
+    "bunched": "IF(id % 10 = 0, id, 7)",
+    "with_nulls": "nullif(id % 5, 0)",
+}
 
 
 def skewed(spark, spread: str = "id") -> DataFrame:
@@ -70,15 +75,15 @@ def test_scan_plans_quickly_for_a_wide_cluster(spark, as_if_large):
 
 def test_sample_is_bounded_and_repeatable_even_if_the_count_is_far_off(spark):
     def sample(source: DataFrame) -> list[tuple]:
-        return rows(sample_keys(source, 10, ["key"], ["id"]).select("_identity.id"))
+        return rows(sample_keys(source, 10, 128, ["key"], ["id"]).select("_identity.id"))
 
-    assert len(sample(skewed(spark))) == sample_limit(spark)
+    assert len(sample(skewed(spark))) == 128
     assert sample(skewed(spark)) == sample(skewed(spark).repartition(3))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, as_if_large, how):
-    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("3", 3), (None, 4), ("unused", 5)], "key string, extra int")
+    lookup = spark.createDataFrame(list(enumerate(["hot", "hot", "3", None, "unused"])), "extra int, key string")
     joined = attach(skewed(spark), lookup, ["key"], ["id"], how)
     assert_same(joined, skewed(spark).join(lookup, "key", how).toArrow())
 

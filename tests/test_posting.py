@@ -8,8 +8,7 @@ from uuid import UUID
 
 import pytest
 
-from tallybook.operators.journal import chain_breaks, running_state_faults
-from tallybook.plans import posting
+from tallybook.plans import audits, posting
 from tallybook.schemas import JOURNAL, PROJECTION, REFUSED_REQUESTS, REQUESTS, RUNNING
 from tallybook.sources.store import Store
 from tallybook.streaming.runner import Feed
@@ -41,15 +40,16 @@ def test_verdicts(spark, tmp_path):
 
 
 def test_a_second_batch_goes_on_from_the_first_and_repeats_nothing(spark, tmp_path, out):
-    first = [request(1, "acc-001", 500), request(2, "acc-002", -250), request(3, "acc-001", -200), request(4, "acc-001", 0)]
+    first = [request(1, "a", 500), request(2, "b", -250), request(3, "a", -200), request(4, "a", 0)]
     data = ledger(tmp_path, {REQUESTS: [*first, request(5, "", 1)]})
     numbers = ("request_id", "event_seq", "balance_after")
-    assert rows(posting.post_requests(spark, data, out), *numbers) == [(1, 1, 500), (2, 1, -250), (3, 2, 300), (4, 3, 300)]
-    land(tmp_path, REQUESTS, [request(6, "acc-002", 1000)])
+    posted = rows(posting.post_requests(spark, data, out), *numbers)
+    assert posted == [(1, 1, 500), (2, 1, -250), (3, 2, 300), (4, 3, 300)]
+    land(tmp_path, REQUESTS, [request(6, "b", 1000)])
     assert rows(posting.post_requests(spark, data, out), *numbers) == [(6, 2, 750)]
 
     store = Store(spark, out)
-    assert rows(store.read(RUNNING)) == [("acc-001", 300, 3), ("acc-002", 750, 2)]
+    assert rows(store.read(RUNNING)) == [("a", 300, 3), ("b", 750, 2)]
     assert rows(store.read(REFUSED_REQUESTS), "request_id", "verdict") == [(5, "bad_account")]
     lines = rows(store.read(JOURNAL), "id", "tx_id", "created_at")
     assert [line_id for line_id, _, _ in lines] == [1, 2, 3, 4, 5]
@@ -82,7 +82,7 @@ def test_streamed_batches_leave_a_sound_journal(spark, tmp_path, out):
     journal = store.read(JOURNAL)
     assert store.version == 2
     assert journal.select("id").distinct().count() == journal.count() == 25
-    assert chain_breaks(journal).count() == running_state_faults(store.read(RUNNING), journal).count() == 0
+    assert audits.audit_journal_chain(spark, out).count() == audits.reconcile_running_state(spark, out).count() == 0
     assert rows(posting.post_requests_stream(spark, data, out, feed=Feed(batches=2))) == result
 
 

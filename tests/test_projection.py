@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from tallybook.plans import projection, topic
@@ -40,6 +42,29 @@ STORED = {
 }
 
 
+def refreshed_accounts(store: Store) -> list[str]:
+    return [account for account, stamp in rows(store.read(PROJECTION), "account_id", "updated_at") if stamp != at()]
+
+
+def test_the_rules_over_sets_equal_handling_one_delivery_at_a_time(spark, as_if_large, tmp_path):
+    dice = random.Random(1)
+    events = [(f"t{dice.randrange(1500)}", dice.choice("aaabcd"), n // 40 - dice.randrange(5), n) for n in range(2000)]
+    seen, balances, outcomes = set(), {}, []
+    for tx_id, account, seq, balance in events:
+        if tx_id in seen:
+            outcomes.append("duplicate")
+        elif account in balances and seq <= balances[account][2]:
+            outcomes.append("stale")
+        else:
+            outcomes.append("applied")
+            balances[account] = (account, balance, seq, tx_id)
+        seen.add(tx_id)
+    data = land(tmp_path, MESSAGES, [message(n // 3, insert(*event), n % 3) for n, event in enumerate(events)])
+    explained = rows(projection.delivery_outcomes(spark, data), "msg_offset", "partition_id", "outcome")
+    assert [outcome for *_, outcome in explained] == outcomes
+    assert rows(projection.current_balances(spark, data)) == sorted(balances.values())
+
+
 def test_every_delivery_has_one_outcome(spark, tmp_path):
     data = land(tmp_path, MESSAGES, DELIVERIES)
     outcomes = rows(projection.delivery_outcomes(spark, data), "msg_offset", "outcome")
@@ -62,8 +87,7 @@ def test_one_commit_holds_balances_ids_rejects_and_offsets(spark, tmp_path, out)
     projection.project_balances_stream(spark, ledger(tmp_path, STORED), out)
     store = Store(spark, out)
     assert store.version == 1
-    refreshed = [account for account, stamp in rows(store.read(PROJECTION), "account_id", "updated_at") if stamp != at()]
-    assert refreshed == ["behind"]
+    assert refreshed_accounts(store) == ["behind"]
     assert [(tx_id, stamp == at()) for tx_id, stamp in rows(store.read(PROCESSED))] == [
         ("newer", False),
         ("seen", True),
@@ -103,8 +127,8 @@ def test_repairing_twice_changes_nothing(spark, tmp_path, out):
     actions = rows(projection.repair_projection(spark, data, out), "account_id", "merge_action")
     assert actions == [("ahead", "updated"), ("behind", "deleted"), ("new", "inserted")]
     assert projection.repair_projection(spark, data, out).count() == 0
-    stamps = rows(Store(spark, out).read(PROJECTION), "account_id", "updated_at")
-    assert [(account, stamp == at()) for account, stamp in stamps] == [("ahead", False), ("new", False), ("quiet", True)]
+    assert rows(Store(spark, out).read(PROJECTION), "account_id") == [("ahead",), ("new",), ("quiet",)]
+    assert refreshed_accounts(Store(spark, out)) == ["ahead", "new"]
 
 
 def test_pruning_twice_removes_nothing_more(spark, small_ledger, out):

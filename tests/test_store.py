@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tallybook.schemas import PROCESSED, RUNNING
 from tallybook.sources import workspace
+from tallybook.sources.folders import table_path
 from tallybook.sources.replay import replay_in_order
 from tallybook.sources.store import DELETED, Store
-from tallybook.sources.tables import read_rows, table_path, write_rows
+from tallybook.sources.tables import read_rows, write_rows
 from tests.support import at, frame, land, rows
 
 
@@ -21,7 +23,8 @@ def test_keyed_changes_supersede_and_delete_rows_across_compaction(spark, tmp_pa
     original = {file: file.read_bytes() for file in Path(path).iterdir()}
     store = Store(spark, out, compact_after=3).start_from({RUNNING: path})
     store.commit({RUNNING: frame(spark, RUNNING, [("a", 9, 2), ("d", 4, 1)])})
-    store.commit({RUNNING: frame(spark, RUNNING, [("a", 5, 3), ("b", 2, 1)]).withColumn(DELETED, F.expr("account_id = 'b'"))})
+    second = frame(spark, RUNNING, [("a", 5, 3), ("b", 2, 1)])
+    store.commit({RUNNING: second.withColumn(DELETED, F.expr("account_id = 'b'"))})
     assert rows(Store(spark, out).read(RUNNING)) == [("a", 5, 3), ("c", 3, 1), ("d", 4, 1)]
 
     store.commit({RUNNING: frame(spark, RUNNING, [("e", 0, 0)])})
@@ -34,7 +37,8 @@ def test_keyed_changes_supersede_and_delete_rows_across_compaction(spark, tmp_pa
 def test_a_failed_write_of_one_table_commits_none(spark, out):
     store = Store(spark, out)
     store.commit({PROCESSED: frame(spark, PROCESSED, [("t1", at())])}, marks={"step": 1})
-    failing = frame(spark, RUNNING, [("a", 1, 1)]).repartition(1).withColumn("next_seq", F.raise_error(F.col("account_id")))
+    state = frame(spark, RUNNING, [("a", 1, 1)]).repartition(1)
+    failing = state.withColumn("next_seq", F.raise_error(F.col("account_id")))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         store.commit({PROCESSED: frame(spark, PROCESSED, [("t2", at())]), RUNNING: failing}, marks={"step": 2})
     for reader in (store, Store(spark, out)):
@@ -61,9 +65,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_replay_lands_rising_segments_and_resumes(spark, out):
-    source = spark.range(90).selectExpr("id DIV 2 AS place").repartition(4)
-    first = rows(spark.read.parquet(next(replay_in_order(source, "place", 3, out))))
-    resumed = [rows(spark.read.parquet(landed)) for landed in replay_in_order(source, "place", 3, out)]
-    assert resumed == [first, rows(source)[:60], rows(source)]
-    assert first == rows(source)[:30]
+def test_replay_lands_rising_segments_and_resumes_with_new_files(spark, tmp_path, out):
+    data = tmp_path / "with space"
+
+    def add(numbers: range) -> None:
+        land(data, RUNNING, [("a", 0, number // 2) for number in reversed(numbers)])
+
+    def replay() -> Iterator[list[int]]:
+        for landed in replay_in_order(spark, RUNNING, table_path(str(data), RUNNING), "next_seq", 3, out):
+            yield [number for (number,) in rows(spark.read.parquet(landed), "next_seq")]
+
+    add(range(90))
+    first = next(replay())
+    add(range(90, 96))
+    expected = [[number // 2 for number in range(end)] for end in (30, 30, 60, 90, 92, 94, 96)]
+    assert [first, *replay()] == expected

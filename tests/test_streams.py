@@ -8,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 from tallybook.catalog import JOBS
 from tallybook.plans import ingest, live
 from tallybook.schemas import JOURNAL, MESSAGES, OFFSETS, PROJECTION, REJECTED_MESSAGES
+from tallybook.sources.folders import table_path
 from tallybook.sources.store import Store
-from tallybook.sources.tables import table_path
 from tallybook.streaming import deadlines, monitoring, resequencing
 from tallybook.streaming.projection import start_projection
 from tallybook.streaming.runner import Feed
@@ -41,6 +41,7 @@ def test_a_running_consumer_picks_up_files_as_they_land(spark, tmp_path, out):
     try:
         for number in (1, 2):
             land(tmp_path, MESSAGES, [message(number, insert(f"t{number}", "a", number, 10 * number))])
+            # The first wait may be ended by a trigger that had listed the folder just before.
             consumer.processAllAvailable()
             consumer.processAllAvailable()
             assert rows(Store(spark, out).read(PROJECTION), "balance_cents") == [(10 * number,)]
@@ -67,7 +68,7 @@ def test_held_events_survive_restarts_and_are_released_once_in_order(spark, tmp_
         events = [insert(f"t{number}-{seq}", "a", seq, seq + 100 * number) for seq in numbers]
         data = land(tmp_path, MESSAGES, [message(10 * number + place, event) for place, event in enumerate(events)])
         assert rows(live.stream_resequence_events(spark, data, out)) == [expected]
-    released = Store(spark, out).read(resequencing.RELEASED)
+    released = Store(spark, out).appended(resequencing.RELEASED)
     as_stored = rows(released.select("_metadata.file_path", "_metadata.row_index", "tx_id"))
     assert [tx_id for *_, tx_id in as_stored] == ["t1-1", "t0-2", "t0-3", "t2-4", "t0-5"]
 
@@ -77,8 +78,8 @@ def test_a_line_is_overdue_only_once_the_topic_has_passed_its_deadline(spark, tm
     data = ledger(tmp_path, {JOURNAL: lines, MESSAGES: [message(0, insert("old", "a", 1, 1), sent=at(hours=-1))]})
     assert live.stream_delivery_deadline(spark, data, out).count() == 2
     assert Store(spark, out).read(deadlines.OVERDUE).count() == Store(spark, out).read(deadlines.SIGHTINGS).count() == 0
-    arrivals = [("just in time", at(minutes=5)), ("late", at(minutes=5, milliseconds=1))]
-    land(tmp_path, MESSAGES, [message(n + 1, insert(tx_id, "a", 1, 1), sent=sent) for n, (tx_id, sent) in enumerate(arrivals)])
+    for delay, tx_id in enumerate(["just in time", "late"]):
+        land(tmp_path, MESSAGES, [message(1 + delay, insert(tx_id, "a", 1, 1), sent=at(minutes=5, milliseconds=delay))])
     assert rows(live.stream_delivery_deadline(spark, data, out), "tx_id") == [("late",)]
     assert rows(Store(spark, out).read(deadlines.OVERDUE), "tx_id") == [("late",)]
 
@@ -92,7 +93,8 @@ def test_the_monitor_follows_moving_offsets_and_warns_who_is_behind(spark, tmp_p
     steps = [([posted(0, 0), posted(1, 30), posted(2, 60)], 3, 1), ([posted(3, 90), posted(4, 120)], 3, 4)]
     for step, (messages, balances_at, facts_at) in enumerate(steps):
         feed = Feed(table_path(land(tmp_path, MESSAGES, messages), MESSAGES), f"{out}/checkpoint")
-        offsets = land(tmp_path / str(step), OFFSETS, [("projection", 0, balances_at, at()), ("flink", 0, facts_at, at())])
+        commits = [("projection", 0, balances_at, at()), ("flink", 0, facts_at, at())]
+        offsets = land(tmp_path / str(step), OFFSETS, commits)
         monitoring.start_freshness_monitor(store, feed, table_path(offsets, OFFSETS), limits).awaitTermination()
     assert rows(store.read(monitoring.FRESHNESS)) == [
         (1, at(minutes=60), "flink", 3, 1, 1.0, 2, 0, 1860.0, "facts_behind"),
