@@ -1,7 +1,7 @@
 """Reading change messages.
 
 A message's value is a JSON envelope with ``op``, ``before`` and ``after``, either bare or wrapped
-under ``payload``. Everything here is a narrow transformation that parses each value once, so it
+under ``payload``. Everything here is a narrow transformation that parses a sound value once, so it
 serves batches and streams alike.
 """
 

@@ -28,11 +28,14 @@ def sequence_gaps(facts: DataFrame) -> DataFrame:
 
 
 def conflicting_ids(facts: DataFrame) -> DataFrame:
-    """Transactions stored with more than one content."""
+    """Transactions stored with more than one content. One shuffle finds them, and only those few are examined."""
+    content = F.struct(*CONTENT)
+    ids = facts.groupBy("tx_id").agg((F.min(content) != F.max(content)).alias("conflicting"))
+    conflicting = materialized(ids.where("conflicting").select("tx_id"))
     holdings = F.sum(F.size("sources"))
     holders = F.size(F.array_distinct(F.flatten(F.collect_set("sources"))))
-    ids = (
-        _versions(facts)
+    examined = (
+        _versions(narrowed(facts, conflicting, conflicting.count()))
         .groupBy("tx_id")
         .agg(
             F.sum("copies").alias("copies"),
@@ -43,7 +46,7 @@ def conflicting_ids(facts: DataFrame) -> DataFrame:
             (holdings > holders).alias("within_one_path"),
         )
     )
-    return ids.where("versions > 1")
+    return examined.where("versions > 1")
 
 
 def path_overlap(facts: DataFrame) -> DataFrame:

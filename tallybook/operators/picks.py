@@ -11,7 +11,7 @@ Order = Sequence[str | Column]
 
 
 def reverse(number: str | Column) -> Column:
-    """An integer that sorts the other way round. Unlike negation, this cannot overflow."""
+    """An integer that sorts in the opposite order. Unlike negation, this cannot overflow."""
     return F.bitwise_not(number)
 
 

@@ -7,6 +7,8 @@ it is *applied*, and its balance is copied. Nothing is summed, so gaps and reord
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def unprocessed(events: DataFrame, processed: DataFrame, **totals: Column) -> Da
     return first_deliveries(events, **totals).join(processed, "tx_id", "left_anti")
 
 
-def with_repeat_flag(events: DataFrame, keys: list[str]) -> DataFrame:
+def with_repeat_flag(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``repeat``: whether an event with the same ``keys`` arrived earlier.
 
     The first deliveries are joined back by position, which is unique, so a transaction that was
@@ -154,7 +156,7 @@ def zero_crossings(versions: DataFrame) -> DataFrame:
     )
 
 
-def deciding_changes(changes: DataFrame) -> DataFrame:
+def deciding_changes(changes: DataFrame, keys: Sequence[str] = ("tx_id",)) -> DataFrame:
     """Per transaction the last update or delete, or else the first insert.
 
     The choice does not depend on how the changes are batched, and a late or repeated insert never
@@ -162,4 +164,4 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     """
     edit = F.col("op").isin(*EDIT_OPS)
     arrival = (F.when(edit, reverse(column)).otherwise(F.col(column)) for column in ARRIVAL)
-    return first_per_key(changes, ["tx_id"], [~edit, *arrival])
+    return first_per_key(changes, keys, [~edit, *arrival])

@@ -15,6 +15,7 @@ from tallybook.plans.locations import open_store, output_folder, runs
 from tallybook.schemas import JOURNAL, MESSAGES, OFFSETS, PROCESSED, PROJECTION, REQUESTS, table
 from tallybook.settings import or_default
 from tallybook.sources.folders import read_table, table_path
+from tallybook.sources.store import Store
 from tallybook.sources.tables import write_rows
 from tallybook.sources.topic import read_topic
 from tallybook.sources.workspace import cached, materialized
@@ -45,7 +46,7 @@ def project_balances_stream(
     feed: Feed = Feed(),
 ) -> DataFrame:
     """Resume the balance consumer on its stored projection, processed set and offsets, and return the projection."""
-    store = open_store(spark, data_dir, output_dir, PROJECTION, PROCESSED, OFFSETS)
+    store = _consumer_state(spark, data_dir, output_dir)
     for run in runs(spark, feed, data_dir, store.root):
         consumer.start_projection(store, run, group).awaitTermination()
     return store.read(PROJECTION).drop("updated_at")
@@ -95,10 +96,10 @@ def merge_projection_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, group: str = DEFAULT_GROUP
 ) -> DataFrame:
     """Merge a group's unread backlog into the projection in one batch, and report what happened to each account."""
-    store = open_store(spark, data_dir, output_dir, PROJECTION)
+    store = _consumer_state(spark, data_dir, output_dir)
     stored = store.read(PROJECTION)
-    events = decoding.events(_backlog(spark, data_dir, group), "event_seq", "balance_after")
-    fresh = projection.unprocessed(events, read_table(spark, data_dir, PROCESSED))
+    events = decoding.events(_backlog(store, data_dir, group), "event_seq", "balance_after")
+    fresh = projection.unprocessed(events, store.read(PROCESSED))
     with cached(projection.merge_actions(projection.newest_balances(fresh), stored)) as actions:
         store.commit(replace={PROJECTION: projection.after_actions(stored, actions, now()), MERGE_REPORT: actions})
     return store.read(MERGE_REPORT)
@@ -106,7 +107,7 @@ def merge_projection_batch(
 
 def repair_projection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reset the projection to the journal's last lines when the topic cannot be replayed, and report the changes."""
-    store = open_store(spark, data_dir, output_dir, PROJECTION)
+    store = _consumer_state(spark, data_dir, output_dir)
     stored = store.read(PROJECTION)
     balances = journal.last_balances(read_table(spark, data_dir, JOURNAL))
     with cached(projection.repair_actions(balances, stored)) as actions:
@@ -118,9 +119,9 @@ def record_processed_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, group: str = DEFAULT_GROUP
 ) -> DataFrame:
     """Add the new ids of a group's backlog to the processed set, and return each with its first delivery."""
-    store = open_store(spark, data_dir, output_dir, PROCESSED)
+    store = _consumer_state(spark, data_dir, output_dir)
     version = store.version
-    events = decoding.events(_backlog(spark, data_dir, group))
+    events = decoding.events(_backlog(store, data_dir, group))
     fresh = projection.unprocessed(events, store.read(PROCESSED), deliveries=F.count("*"))
     store.commit({TRACED_IDS: fresh.withColumn("applied_at", now())})
     return store.appended(TRACED_IDS, version).drop("applied_at")
@@ -130,8 +131,8 @@ def prune_processed_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, recent_hours: float = 168
 ) -> DataFrame:
     """Drop the old processed ids whose redelivery would be refused as stale anyway, and return the rest."""
-    store = open_store(spark, data_dir, output_dir, PROCESSED)
-    lines, balances = read_table(spark, data_dir, JOURNAL), read_table(spark, data_dir, PROJECTION)
+    store = _consumer_state(spark, data_dir, output_dir)
+    lines, balances = read_table(spark, data_dir, JOURNAL), store.read(PROJECTION)
     store.commit(replace={KEPT_IDS: journal.ids_worth_keeping(store.read(PROCESSED), lines, balances, recent_hours)})
     return store.read(KEPT_IDS)
 
@@ -164,6 +165,11 @@ def bulk_account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr("account_id", "requests", "updated_at IS NOT NULL AS found", *BALANCE_COLUMNS, "updated_at")
 
 
-def _backlog(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
-    positions = positions_of(read_table(spark, data_dir, OFFSETS), group)
-    return read_table(spark, data_dir, MESSAGES).where(is_unread(positions))
+def _consumer_state(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
+    """The balance consumer's three tables, so that the consumer and its maintenance jobs can share one folder."""
+    return open_store(spark, data_dir, output_dir, PROJECTION, PROCESSED, OFFSETS)
+
+
+def _backlog(store: Store, data_dir: str, group: str) -> DataFrame:
+    positions = positions_of(store.read(OFFSETS), group)
+    return read_table(store.spark, data_dir, MESSAGES).where(is_unread(positions))

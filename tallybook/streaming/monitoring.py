@@ -49,11 +49,11 @@ class FreshnessLimits:
 def start_freshness_monitor(store: Store, feed: Feed, offsets_path: str, limits: FreshnessLimits) -> StreamingQuery:
     """With each batch of the topic, read the groups' offsets afresh and append one ``FRESHNESS`` row per group.
 
-    Time is the topic's clock, its newest ``msg_ts``, so a replay shows what a live monitor would
-    have seen. ``read_messages`` is what the group committed since the previous observation. The
-    delay is the age of the oldest posting that it has not reached, which is how far its output is
-    out of date from end to end. ``unclaimed_messages`` is the part of the backlog in partitions
-    where it never committed. Only the positions of messages that some group still lacks are kept.
+    Time is the topic's clock, its newest ``msg_ts``. ``read_messages`` is what the group committed
+    since the previous observation. The delay is the age of the oldest posting that it has not
+    reached, which is how far its output is out of date from end to end. Partitions where it never
+    committed would hide that delay, so they are reported apart, as ``unclaimed_messages``. Only the
+    positions of messages that some group still lacks are kept.
     """
     opened = open_envelopes(feed.follow(store.spark, MESSAGES), ["created_at"])
     # A snapshot or an edit is news when it is sent, however old its line is.
@@ -77,34 +77,46 @@ def _observe(store: Store, offsets_path: str, limits: FreshnessLimits, batch: Da
     standings = [_standing(group, positions, earlier.get(group, {})) for group, positions in groups.items()]
     observed = messages.agg(F.array(*standings).alias("groups")).select(F.inline("groups"))
 
-    delay = F.greatest(clock - F.unix_micros("oldest_unread"), F.lit(0)) / SECOND
-    behind = (delay > limits.delay_seconds) | (F.col("backlog_messages") > limits.backlog_messages)
-    output = F.when(F.col("group_id") == DEFAULT_GROUP, "balances_behind").otherwise("facts_behind")
+    def age(column: str) -> Column:
+        return F.greatest(clock - F.unix_micros(column), F.lit(0)) / SECOND
+
+    behind = (age("oldest_unread") > limits.delay_seconds) | (F.col("backlog_messages") > limits.backlog_messages)
+    warning = (
+        F.when(behind & (F.col("group_id") == DEFAULT_GROUP), "balances_behind")
+        .when(behind, "facts_behind")
+        .when(age("oldest_unclaimed") > limits.delay_seconds, "unclaimed_partitions")
+    )
     report = observed.withColumns(
         {
             "observation": F.lit(store.version + 1),
             "observed_at": at_micros(clock),
             "arrived_messages": F.lit(arrived),
             "read_per_hour": F.try_divide("read_messages", F.lit((clock - since) / HOUR)),
-            "delay_seconds": delay,
-            "warning": F.when(behind, output),
+            "delay_seconds": age("oldest_unread"),
+            "warning": warning,
         }
     )
     unread = messages.where(reduce(or_, map(is_unread, groups.values())))
     saved = {"clock": clock, "positions": {group: list(positions.items()) for group, positions in groups.items()}}
     version = store.version
     store.commit({FRESHNESS: report}, {UNREAD: unread}, {**marks, **saved})
-    warnings = store.appended(FRESHNESS, version).where(F.col("warning").isNotNull())
-    for warning in warnings.select("group_id", "warning", "delay_seconds", "backlog_messages").take(len(groups)):
-        _log.warning("%s: %s by %.0f s and %d messages", *warning)
+    _log_warnings(store.appended(FRESHNESS, version), len(groups))
+
+
+def _log_warnings(report: DataFrame, groups: int) -> None:
+    warned = report.where(F.col("warning").isNotNull())
+    for row in warned.select("group_id", "warning", "delay_seconds", "backlog_messages").take(groups):
+        _log.warning("%s: %s, with a delay of %.0f s and a backlog of %d", *row)
 
 
 def _standing(group: str, positions: Positions, earlier: Positions) -> Column:
     newly_read = is_read(positions) & (F.col("is_new") | is_unread(earlier))
+    claimed = F.col("partition_id").isin(*positions)
     return F.struct(
         F.lit(group).alias("group_id"),
         F.count_if(newly_read).alias("read_messages"),
         F.count_if(is_unread(positions)).alias("backlog_messages"),
-        F.count_if(~F.col("partition_id").isin(*positions)).alias("unclaimed_messages"),
-        F.min(F.when(is_unread(positions), F.col("posted_at"))).alias("oldest_unread"),
+        F.count_if(~claimed).alias("unclaimed_messages"),
+        F.min(F.when(claimed & is_unread(positions), F.col("posted_at"))).alias("oldest_unread"),
+        F.min(F.when(~claimed, F.col("posted_at"))).alias("oldest_unclaimed"),
     )

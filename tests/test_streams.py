@@ -35,6 +35,23 @@ def test_a_batch_that_comes_again_counts_once(spark, hostile_ledger, out, monkey
     assert_same(result, query(hostile_ledger, statement_of(name)))
 
 
+@pytest.mark.parametrize("name", ["post_requests_stream", "project_balances_stream", "stream_exactly_once_facts"])
+def test_losing_every_cached_block_before_a_commit_changes_nothing(spark, hostile_ledger, monkeypatch, name):
+    commit, lost = Store.commit, []
+
+    def commit_after_loss(store, *arguments, **options):
+        blocks = spark._jsc.sc().env().blockManager().master()
+        for cached_id in spark._jsc.getPersistentRDDs():
+            blocks.removeRdd(cached_id, True)
+            lost.append(cached_id)
+        commit(store, *arguments, **options)
+
+    monkeypatch.setattr(Store, "commit", commit_after_loss)
+    result = JOBS[name](spark, hostile_ledger, feed=Feed(batches=2))
+    assert lost
+    assert_same(result, query(hostile_ledger, statement_of(name)))
+
+
 def test_a_running_consumer_picks_up_files_as_they_land(spark, tmp_path, out):
     source = table_path(land(tmp_path, MESSAGES, []), MESSAGES)
     consumer = start_projection(Store(spark, out), Feed(source, f"{out}/checkpoint", "100 milliseconds"))
@@ -107,6 +124,8 @@ def test_the_monitor_follows_moving_offsets_and_warns_who_is_behind(spark, tmp_p
 
 
 def test_the_monitor_ends_with_the_lag_of_each_group(spark, sample_ledger):
-    last = live.stream_freshness_monitor(spark, sample_ledger).where("observation = 3")
+    report = live.stream_freshness_monitor(spark, sample_ledger)
     lag = JOBS["consumer_lag"](spark, sample_ledger).groupBy("group_id").sum("unread_messages")
-    assert rows(last, "group_id", "backlog_messages") == rows(lag)
+    assert rows(report.where("observation = 3"), "group_id", "backlog_messages") == rows(lag)
+    warnings = rows(report.where("group_id = 'projection'"), "observation", "warning")
+    assert warnings == [(1, "unclaimed_partitions"), (2, "balances_behind"), (3, "balances_behind")]
