@@ -1,6 +1,7 @@
 """Whole jobs over a folder of ledger tables.
 
-Every job takes ``(spark, data_dir)`` and returns its result. A job that writes also takes
-``output_dir``; without one it uses a new folder under ``spark.checkpoint.dir``. The ``*_sql``
-modules state the same results in DuckDB's SQL, for the tests to compare with.
+A job takes ``(spark, data_dir)``, or a database address in place of the folder, and returns its
+result. A job that writes also takes ``output_dir``; without one it uses a new folder under
+``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in DuckDB's SQL, for the
+tests to compare with.
 """

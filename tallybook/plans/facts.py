@@ -53,10 +53,9 @@ def deduplicate_facts(spark: SparkSession, data_dir: str, output_dir: str | None
 def backfill_missing_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append to the fact table every journal line that no path has stored correctly, and return what was appended."""
     store = open_store(spark, data_dir, output_dir, FACTS)
-    version = store.version
     absent = fact_checks.absent_lines(read_table(spark, data_dir, JOURNAL), store.read(FACTS))
     store.commit({BACKFILLED_FACTS: absent.withColumns({"source": F.lit("backfill"), "ingested_at": now()})})
-    return store.appended(BACKFILLED_FACTS, version).drop("ingested_at")
+    return store.last_appended(BACKFILLED_FACTS).drop("ingested_at")
 
 
 def latest_facts(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:

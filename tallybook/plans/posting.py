@@ -55,9 +55,8 @@ def post_requests(
     folder finds the transactions in the journal and posts nothing.
     """
     store = open_store(spark, data_dir, output_dir, JOURNAL, RUNNING)
-    version = store.version
     post_batch(store, read_rows(spark, REQUESTS, or_default(requests_path, table_path(data_dir, REQUESTS))))
-    return store.appended(POSTED_JOURNAL, version).select("request_id", *LINE_FIELDS)
+    return store.last_appended(POSTED_JOURNAL).select("request_id", *LINE_FIELDS)
 
 
 def post_requests_stream(

@@ -120,11 +120,10 @@ def record_processed_ids(
 ) -> DataFrame:
     """Add the new ids of a group's backlog to the processed set, and return each with its first delivery."""
     store = _consumer_state(spark, data_dir, output_dir)
-    version = store.version
     events = decoding.events(_backlog(store, data_dir, group))
     fresh = projection.unprocessed(events, store.read(PROCESSED), deliveries=F.count("*"))
     store.commit({TRACED_IDS: fresh.withColumn("applied_at", now())})
-    return store.appended(TRACED_IDS, version).drop("applied_at")
+    return store.last_appended(TRACED_IDS).drop("applied_at")
 
 
 def prune_processed_ids(

@@ -36,8 +36,8 @@ _NOTHING = MappingProxyType({})
 class Store:
     """The committed tables of one job, and its marks: small values such as the last batch written.
 
-    A commit writes only the rows that change. A keyed table is rewritten once it has been changed
-    ``compact_after`` times, which keeps reading it cheap.
+    A table is a base and the parts that commits added to it. Once a keyed table has
+    ``compact_after`` parts it is rewritten, which keeps reading it cheap.
     """
 
     def __init__(self, spark: SparkSession, root: str, compact_after: int = 16):
@@ -46,7 +46,7 @@ class Store:
         self._compact_after = compact_after
         self._files = Files(spark, root)
         latest = self._files.matches(f"{root}/commits/*", last=1)
-        empty = {"version": 0, "bases": {}, "changed_in": {}, "marks": {}}
+        empty = {"version": 0, "bases": {}, "parts": {}, "marks": {}}
         self._summary = self._files.read_json(f"{latest[0]}/{_SUMMARY}") if latest else empty
 
     @property
@@ -61,28 +61,33 @@ class Store:
         """Let the tables of a new store begin as existing data sets, which are neither copied nor changed."""
         if self.version == 0:
             for table, path in paths.items():
-                self._summary["bases"][table.name] = {"path": Files(self.spark, path).qualified(path)}
+                self._summary["bases"][table.name] = {"outside": Files(self.spark, path).qualified(path)}
         return self
 
     def has(self, table: Table) -> bool:
-        return table.name in self._summary["bases"] or table.name in self._summary["changed_in"]
+        return table.name in self._summary["bases"] or table.name in self._summary["parts"]
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the latest commit."""
-        base, change_paths = read_rows(self.spark, table, *self._base_paths(table)), self._change_paths(table)
-        if not change_paths:
-            return base
+        base, parts = self._summary["bases"].get(table.name), self._parts(table)
+        rows = self._rows(table, [base] if base else [])
+        if not parts:
+            return rows
         if not table.key:
-            return base.unionByName(self.appended(table))
-        changes = read_rows(self.spark, table.extended(**{_VERSION: "bigint", DELETED: "boolean"}), *change_paths)
-        untouched = base.join(changes, list(table.key), "left_anti")
-        if len(change_paths) > 1:
+            return rows.unionByName(self._rows(table, parts))
+        changes = self._rows(table.extended(**{_VERSION: "bigint", DELETED: "boolean"}), parts)
+        untouched = rows.join(changes, list(table.key), "left_anti")
+        if len(parts) > 1:
             changes = last_per_key(changes, table.key, [_VERSION])
         return changes.where(~F.col(DELETED)).select(*table.columns).unionByName(untouched)
 
-    def appended(self, table: Table, after_version: int = 0) -> DataFrame:
-        """The rows that later commits added to a table since it was last replaced."""
-        return read_rows(self.spark, table, *self._change_paths(table, after_version))
+    def appended(self, table: Table) -> DataFrame:
+        """The rows that commits added to a table's base."""
+        return self._rows(table, self._parts(table))
+
+    def last_appended(self, table: Table) -> DataFrame:
+        """The rows of the commit that has just added to a table."""
+        return self._rows(table, self._parts(table)[-1:])
 
     def location(self, table: Table) -> str:
         """A glob over all rows ever appended to a table, for any Parquet reader or file stream."""
@@ -94,56 +99,69 @@ class Store:
         Changes to a table without a key are appended. Those to a keyed table hold one row per key,
         which takes the place of the stored row, or removes it if its ``DELETED`` column is true.
         """
-        summary = deepcopy(self._summary)
-        version = summary["version"] = self.version + 1
+        summary, writes, version = deepcopy(self._summary), {}, self.version + 1
         summary["marks"].update(marks)
-        draft, writes = f"{self.root}/drafts/{uuid4().hex}", {}
         for table, rows in changes.items():
-            writes[f"{draft}/changes/{table.name}"] = _as_changes(rows, table, version)
-            summary["changed_in"].setdefault(table.name, []).append(version)
+            part = {"version": version, "folder": f"changes/{table.name}", "commits": 1}
+            writes[part["folder"]] = _as_changes(rows, table, version)
+            summary["parts"][table.name] = [*self._parts(table), part]
         for table, rows in replace.items():
-            writes[f"{draft}/whole/{table.name}"] = rows.selectExpr(*_typed_columns(table))
-            summary["bases"][table.name] = {"version": version}
-            summary["changed_in"][table.name] = []
-
-        self._write_side_by_side(writes)
-        self._files.write_json(f"{draft}/{_SUMMARY}", summary)
-        self.publish(draft, version)
-        self._summary = summary
+            base = {"version": version, "folder": f"whole/{table.name}"}
+            writes[base["folder"]] = rows.selectExpr(*_typed_columns(table))
+            summary["bases"][table.name], summary["parts"][table.name] = base, []
+        self._write(writes, summary)
 
-        fragmented = [table for table in changes if table.key and len(self._change_paths(table)) >= self._compact_after]
+        fragmented = [table for table in changes if table.key and len(self._parts(table)) >= self._compact_after]
         if fragmented:
             self.compact(*fragmented)
 
+    def compact(self, *tables: Table) -> None:
+        """Rewrite tables as one folder each. Older commits stay on disk for readers that still use them."""
+        self.commit(replace={table: self.read(table) for table in tables})
+
+    def merge_small_parts(self, table: Table) -> None:
+        """Keep an append-only table that is read with every batch in few folders, without rewriting its bulk.
+
+        Only parts that stand for equally many commits are merged, so a row is rewritten just a few times.
+        """
+        while True:
+            older, newest = self._parts(table)[: -self._compact_after], self._parts(table)[-self._compact_after :]
+            sizes = [part["commits"] for part in newest]
+            if len(sizes) < self._compact_after or len(set(sizes)) > 1:
+                return
+            merged = {"version": self.version + 1, "folder": f"merged/{table.name}", "commits": sum(sizes)}
+            summary = deepcopy(self._summary)
+            summary["parts"][table.name] = [*older, merged]
+            self._write({merged["folder"]: self._rows(table, newest)}, summary)
+
     def publish(self, draft: str, version: int) -> None:
         """The last step of a commit, and the only one that readers can notice."""
         self._files.rename(draft, self._commit_folder(version))
 
-    def compact(self, *tables: Table) -> None:
-        """Rewrite tables as one folder each. Older commits stay on disk for readers that still use them."""
-        self.commit(replace={table: self.read(table) for table in tables})
+    def _parts(self, table: Table) -> list[dict]:
+        return self._summary["parts"].get(table.name, [])
 
     def _commit_folder(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}"
 
-    def _base_paths(self, table: Table) -> list[str]:
-        base = self._summary["bases"].get(table.name)
-        if base is None:
-            return []
-        return [base.get("path") or f"{self._commit_folder(base['version'])}/whole/{table.name}"]
-
-    def _change_paths(self, table: Table, after_version: int = 0) -> list[str]:
-        versions = (version for version in self._summary["changed_in"].get(table.name, []) if version > after_version)
-        return [f"{self._commit_folder(version)}/changes/{table.name}" for version in versions]
-
-    def _write_side_by_side(self, writes: Mapping[str, DataFrame]) -> None:
-        with ThreadPoolExecutor(max(len(writes), 1)) as pool:
-            started = [
-                pool.submit(inheritable_thread_target(self.spark)(rows.write.parquet), path)
-                for path, rows in writes.items()
+    def _rows(self, table: Table, parts: list[dict]) -> DataFrame:
+        paths = (part.get("outside") or f"{self._commit_folder(part['version'])}/{part['folder']}" for part in parts)
+        return read_rows(self.spark, table, *paths)
+
+    def _write(self, folders: Mapping[str, DataFrame], summary: dict) -> None:
+        """Write the folders of the next commit side by side, and publish it if all succeed."""
+        draft = f"{self.root}/drafts/{uuid4().hex}"
+        with ThreadPoolExecutor(max(len(folders), 1)) as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(rows.write.parquet), f"{draft}/{folder}")
+                for folder, rows in folders.items()
             ]
-        for write in started:
+        for write in writes:
             write.result()
+        summary["version"] = self.version + 1
+        self._files.write_json(f"{draft}/{_SUMMARY}", summary)
+        self.publish(draft, summary["version"])
+        self._summary = summary
 
 
 def _typed_columns(table: Table) -> list[str]:

@@ -98,9 +98,8 @@ def _observe(store: Store, offsets_path: str, limits: FreshnessLimits, batch: Da
     )
     unread = messages.where(reduce(or_, map(is_unread, groups.values())))
     saved = {"clock": clock, "positions": {group: list(positions.items()) for group, positions in groups.items()}}
-    version = store.version
     store.commit({FRESHNESS: report}, {UNREAD: unread}, {**marks, **saved})
-    _log_warnings(store.appended(FRESHNESS, version), len(groups))
+    _log_warnings(store.last_appended(FRESHNESS), len(groups))
 
 
 def _log_warnings(report: DataFrame, groups: int) -> None:

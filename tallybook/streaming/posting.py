@@ -33,6 +33,7 @@ def start_posting(store: Store, feed: Feed) -> StreamingQuery:
 
 
 def _post(store: Store, judged: DataFrame, marks: Marks) -> None:
+    store.merge_small_parts(POSTED_JOURNAL)
     journal = store.read(JOURNAL)
     last_id = store.marks.get("last_id") or journal.agg(F.max("id")).first()[0] or 0
     requests = posting.with_transaction_ids(valid_requests(judged))

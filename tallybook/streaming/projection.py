@@ -56,6 +56,7 @@ def triage(messages: DataFrame) -> DataFrame:
 
 def apply_batch(store: Store, triaged: DataFrame, group: str, marks: Marks, observer: Observer | None = None) -> None:
     """Fold cached, triaged messages into the projection and the processed set, in one commit with the offsets."""
+    store.merge_small_parts(PROCESSED)
     stamp = now()
     events = accepted(triaged)
     processed = narrowed(store.read(PROCESSED), events.select("tx_id"), row_count(triaged))

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tallybook import settings
 from tests.hostile_ledger import write_hostile_ledger
-from tests.support import session_settings
+from tests.support import AS_IF_LARGE, session_settings
 
 _JVM_FOR_MANY_TINY_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC"
 
@@ -70,7 +70,5 @@ def out(tmp_path) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Send even tiny inputs down the paths for large ones: split keys, salted joins and no broadcasts of data."""
-    limits = {settings.SINGLE_TASK_ROWS: "0", settings.BROADCAST_BYTES: "0"}
-    with session_settings(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield

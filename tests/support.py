@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook import schemas
 from tallybook.catalog import JOBS
 from tallybook.schemas import Table
+from tallybook.settings import BROADCAST_BYTES, SINGLE_TASK_ROWS
 
 TABLES = (
     schemas.REQUESTS,
@@ -35,6 +36,9 @@ TABLES = (
 
 MAX_CENTS = 2**63 - 1
 
+# Sends even tiny inputs down the paths for large ones: split keys, salted joins and no broadcasts of data.
+AS_IF_LARGE = {SINGLE_TASK_ROWS: "0", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),
@@ -119,7 +123,7 @@ def statement_of(job: str) -> str | None:
     return getattr(import_module(module), job.upper(), None) if find_spec(module) else None
 
 
-def assert_same(result: DataFrame, expected: pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Compare column names, types and rows in any order. Doubles must agree to twelve digits."""
 
     def layout(table: pa.Table) -> list[tuple[str, str]]:
@@ -128,7 +132,7 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
     def counted(table: pa.Table) -> Counter:
         return Counter(tuple(f"{v:.12g}" if isinstance(v, float) else v for v in row) for row in rows(table))
 
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert layout(actual) == layout(expected)
     surplus, missing = counted(actual) - counted(expected), counted(expected) - counted(actual)
     assert not surplus and not missing, f"surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from tallybook.catalog import JOBS
 from tallybook.streaming.runner import Feed
-from tests.support import assert_same, ledger, query, statement_of
+from tests.support import AS_IF_LARGE, assert_same, ledger, query, session_settings, statement_of
 
 PARAMETERS = {name: inspect.signature(job).parameters for name, job in JOBS.items()}
 STATED = [name for name in JOBS if statement_of(name)]
@@ -16,28 +18,55 @@ STATED = [name for name in JOBS if statement_of(name)]
 FIXED_ROWS = {"forecast_hourly_postings": 168, "audit_table_constraints": 27}
 
 
+def run_selected_jobs(request: pytest.FixtureRequest, spark, data: str, **options) -> dict[str, Future]:
+    """Run the jobs of the selected tests that use a fixture, a few at a time since none keeps all cores busy."""
+
+    def run(name: str) -> pa.Table:
+        understood = {option: value for option, value in options.items() if option in PARAMETERS[name]}
+        return JOBS[name](spark, data, **understood).toArrow()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
 @pytest.fixture(scope="module")
 def empty_ledger(tmp_path_factory) -> str:
     return ledger(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_ledger) -> dict[str, Future]:
+    return run_selected_jobs(request, spark, sample_ledger)
+
+
+@pytest.fixture(scope="module")
+def hostile_results(request, spark, hostile_ledger) -> dict[str, Future]:
+    with session_settings(spark, AS_IF_LARGE):
+        return run_selected_jobs(request, spark, hostile_ledger, feed=Feed(batches=3))
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_ledger) -> dict[str, Future]:
+    return run_selected_jobs(request, spark, empty_ledger)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_sample_ledger(spark, sample_ledger, name):
+def test_sample_ledger(sample_ledger, sample_results, name):
     expected = query(sample_ledger, statement_of(name))
     assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, sample_ledger), expected)
+    assert_same(sample_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_hostile_ledger_with_split_keys_and_restarts(spark, as_if_large, hostile_ledger, name):
-    options = {"feed": Feed(batches=3)} if "feed" in PARAMETERS[name] else {}
-    assert_same(JOBS[name](spark, hostile_ledger, **options), query(hostile_ledger, statement_of(name)))
+def test_hostile_ledger_with_split_keys_and_restarts(hostile_ledger, hostile_results, name):
+    assert_same(hostile_results[name].result(), query(hostile_ledger, statement_of(name)))
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if "data_dir" in PARAMETERS[name]])
-def test_empty_ledger(spark, empty_ledger, name):
-    result = JOBS[name](spark, empty_ledger)
+def test_empty_ledger(empty_ledger, empty_results, name):
+    result = empty_results[name].result()
     if name in STATED:
         assert_same(result, query(empty_ledger, statement_of(name)))
     else:
-        assert result.count() == FIXED_ROWS.get(name, 0)
+        assert result.num_rows == FIXED_ROWS.get(name, 0)

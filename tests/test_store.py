@@ -34,6 +34,17 @@ def test_keyed_changes_supersede_and_delete_rows_across_compaction(spark, tmp_pa
     assert {file: file.read_bytes() for file in Path(path).iterdir()} == original
 
 
+def test_merging_small_parts_keeps_every_row_once_in_few_folders(spark, out):
+    store, ids = Store(spark, out, compact_after=2), [(f"t{number}", at()) for number in range(5)]
+    for row in ids:
+        store.merge_small_parts(PROCESSED)
+        store.commit({PROCESSED: frame(spark, PROCESSED, [row])})
+    merged = Store(spark, out).read(PROCESSED)
+    assert rows(merged) == rows(read_rows(spark, PROCESSED, store.location(PROCESSED))) == ids
+    assert len({Path(file).parent for file in merged.inputFiles()}) == 2
+    assert rows(store.last_appended(PROCESSED)) == ids[-1:]
+
+
 def test_a_failed_write_of_one_table_commits_none(spark, out):
     store = Store(spark, out)
     store.commit({PROCESSED: frame(spark, PROCESSED, [("t1", at())])}, marks={"step": 1})

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallybook.catalog import JOBS
 from tallybook.plans import ingest, live
-from tallybook.schemas import JOURNAL, MESSAGES, OFFSETS, PROJECTION, REJECTED_MESSAGES
+from tallybook.schemas import JOURNAL, MESSAGES, OFFSETS, PROCESSED, PROJECTION, REJECTED_MESSAGES
 from tallybook.sources.folders import table_path
 from tallybook.sources.store import Store
 from tallybook.streaming import deadlines, monitoring, resequencing
@@ -67,6 +67,17 @@ def test_a_running_consumer_picks_up_files_as_they_land(spark, tmp_path, out):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_consumer_tidies_its_tables_between_batches(spark, tmp_path, out):
+    for number in range(5):
+        land(tmp_path, MESSAGES, [message(number, insert(f"t{number % 4}", "a", number % 4, number % 4))])
+    feed = Feed(table_path(str(tmp_path), MESSAGES), f"{out}/checkpoint", files_per_batch=1)
+    start_projection(Store(spark, out, compact_after=2), feed).awaitTermination()
+    store = Store(spark, out)
+    assert store.version > 5
+    assert rows(store.read(PROJECTION), "balance_cents") == [(3,)]
+    assert rows(store.read(PROCESSED), "tx_id") == [(f"t{number}",) for number in range(4)]
+
+
 def test_a_late_insert_does_not_undo_a_delete_in_the_replica(spark, tmp_path, out):
     batches = [
         ([insert("gone", "a", 1, 1), insert("edited", "a", 2, 2)], [("edited", "c", 2), ("gone", "c", 1)]),
