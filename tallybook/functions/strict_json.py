@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.barrier import computed_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "doubtful"}
 
 
@@ -32,16 +34,6 @@ def with_json_object(rows: DataFrame, column: str, members: str, name: str) -> D
     return computed_once(parsed, name)
 
 
-def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """Move columns to the end, behind a generator that yields them unchanged.
-
-    Spark pushes a filter down by copying the expressions it depends on, here a whole parse for
-    every mention. It cannot push a filter through the generator that yields them.
-    """
-    others = (column for column in rows.columns if column not in columns)
-    return rows.selectExpr(*(f"`{column}`" for column in others), f"inline(array(struct({', '.join(columns)})))")
-
-
 def exact_text(column: str, path: str) -> Column:
     """The member at the JSON path that the SQL ``path`` gives, with all its digits, at the price of another parse."""
     text = f"string(`{column}`)"

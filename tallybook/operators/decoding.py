@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.strict_json import computed_once, exact_text, truncated_number, whole_number, with_json_object
+from tallybook.functions.barrier import computed_once
+from tallybook.functions.strict_json import exact_text, truncated_number, whole_number, with_json_object
 from tallybook.functions.times import parse_iso
 from tallybook.schemas import ID_FIELDS, LINE_FIELDS, REJECTED_MESSAGES
 

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallybook.functions.barrier import computed_once
 from tallybook.operators.skew import sample_keys, sample_limit
 from tallybook.settings import single_task_rows
 from tallybook.sources.workspace import row_count
@@ -131,4 +132,5 @@ def _with_chunk(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFr
     for bit in reversed(range(most_cuts.bit_length())):
         step = 1 << bit
         rows = rows.withColumn("_chunk", F.expr(f"_chunk + IF(get(_cuts, _chunk + {step - 1}) <= {place}, {step}, 0)"))
-    return rows.drop("_cuts")
+    # Each step mentions the one before twice, so the definition written out doubles with every step.
+    return computed_once(rows.drop("_cuts"), "_chunk")

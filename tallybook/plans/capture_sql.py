@@ -1,6 +1,16 @@
-"""The results of the capture jobs in DuckDB's SQL, where they do not depend on a hash or on JSON layout."""
+"""The results of the capture jobs in DuckDB's SQL, as far as they do not depend on a hash or on JSON layout."""
 
-from tallybook.plans.shared_sql import utc_day
+from tallybook.plans.shared_sql import CAPTURED, OPENED, utc_day
+
+PUBLISHED_CHANGES = f"""
+WITH {CAPTURED},
+described AS (SELECT *, CASE WHEN op = 'd' THEN before_row ELSE after_row END AS line FROM captured)
+SELECT 'r' AS op, id, account_id, tx_id, amount_cents, event_seq, balance_after FROM journal_lines
+WHERE NOT EXISTS (SELECT 1 FROM captured WHERE op = 'c' AND row_id = id)
+UNION ALL
+SELECT op, row_id, line.account_id, line.tx_id, line.amount_cents, line.event_seq, line.balance_after FROM described
+UNION ALL
+SELECT NULL, NULL, line.account_id, NULL, NULL, NULL, NULL FROM described WHERE op = 'd'"""
 
 CAPTURE_ABOVE_HIGH_WATER = """
 SELECT 'c' AS op, id, account_id, tx_id, amount_cents, event_seq, balance_after, created_at
@@ -14,6 +24,13 @@ FROM binlog_changes
 WHERE db_name = 'ledger_db' AND table_name IN ('ledger_transaction', 'ledger_account_running')
   AND op IN ('c', 'u', 'd')"""
 
+ACCOUNT_POSITIONS = f"""
+WITH {OPENED}
+SELECT partition_id, msg_offset,
+       coalesce(after_image ->> 'account_id', before_image ->> 'account_id', key_account, '') AS account_id,
+       row_number() OVER (PARTITION BY account_id ORDER BY msg_offset, partition_id) AS account_position
+FROM opened"""
+
 ARCHIVE_TOPIC_STREAM = f"""
 SELECT {utc_day("msg_ts")} AS msg_day, partition_id, count(*) AS messages,
        count(*) FILTER (msg_value IS NULL) AS tombstones,

@@ -46,6 +46,11 @@ STREAM_EXACTLY_ONCE_FACTS = f"""
 WITH {DELIVERIES}
 SELECT tx_id, partition_id, msg_offset, account_id, amount_cents, event_seq, balance_after FROM firsts"""
 
+MOST_EMISSIONS_PER_ID = f"""
+WITH {DELIVERIES}
+SELECT tx_id, count(*) AS deliveries, 1 + (epoch_us(max(msg_ts)) - epoch_us(min(msg_ts))) // 86400000000 AS most
+FROM deliveries GROUP BY tx_id"""
+
 MIRROR_JOURNAL_FROM_TOPIC = f"""
 WITH {OPENED},
 changes AS (

@@ -51,5 +51,5 @@ def _segmented(rows: DataFrame, order_by: str, batches: int) -> DataFrame:
     place = F.col(order_by).cast("double")
     shares = [segment / batches for segment in range(1, batches)]
     edges = rows.select(place.alias("place")).approxQuantile("place", shares, 0.001)
-    number = sum(((place > edge).cast("int") for edge in edges), F.lit(0))
+    number = F.size(F.filter(F.lit(edges).cast("array<double>"), lambda edge: place > edge))
     return rows.withColumn("segment", F.lpad(number.cast("string"), 6, "0"))

@@ -8,8 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tallybook.plans import estimates
-from tallybook.plans.shared_sql import DELIVERIES, utc_day
+from tallybook.plans import estimates, estimates_sql
 from tallybook.schemas import FACTS, JOURNAL
 from tests.support import at, land, query, rows
 
@@ -24,9 +23,7 @@ def close_to(exact: int):
 
 
 def assert_quantiles_hold(spark, data: str) -> None:
-    exact = f"""
-        SELECT {utc_day("created_at")}, if(amount_cents > 0, 'credit', 'debit'), list_sort(list(abs(amount_cents)))
-        FROM journal_lines WHERE amount_cents <> 0 GROUP BY ALL"""
+    exact = estimates_sql.DAILY_SORTED_SIZES
     estimated = rows(estimates.approx_amount_quantiles(spark, data))
     for (*group, lines, p50, p90, p99), (*exact_group, sizes) in zip(estimated, rows(query(data, exact)), strict=True):
         assert (group, lines) == (exact_group, len(sizes))
@@ -38,25 +35,20 @@ def assert_quantiles_hold(spark, data: str) -> None:
 
 
 def test_distinct_counts(spark, data):
-    exact = f"""
-        SELECT source, {utc_day("ingested_at")}, count(*), count(DISTINCT nullif(account_id, '')),
-               count(DISTINCT nullif(tx_id, ''))
-        FROM tx_facts GROUP BY ALL"""
+    exact = estimates_sql.DAILY_DISTINCT_COUNTS
     expected = [(*row[:3], close_to(row[3]), close_to(row[4])) for row in rows(query(data, exact))]
     assert rows(estimates.approx_distinct_daily(spark, data)) == expected
 
 
 def test_weekly_active_accounts(spark, data):
-    daily = f"""
-        SELECT {utc_day("ingested_at")}, list(DISTINCT account_id) FROM tx_facts WHERE account_id <> '' GROUP BY 1"""
-    active = dict(rows(query(data, daily)))
+    active = dict(rows(query(data, estimates_sql.DAILY_ACTIVE_ACCOUNTS)))
     weeks = {day: [active[other] for other in active if day - timedelta(7) < other <= day] for day in active}
     expected = [(day, len(week), close_to(len(set().union(*week)))) for day, week in weeks.items()]
     assert rows(estimates.approx_weekly_active_accounts(spark, data)) == expected
 
 
 def test_top_accounts(spark, data):
-    exact = dict(rows(query(data, "SELECT account_id, count(*) FROM tx_facts WHERE account_id <> '' GROUP BY 1")))
+    exact = dict(rows(query(data, estimates_sql.FACTS_PER_ACCOUNT)))
     error = sum(exact.values()) / 1000
     top = rows(estimates.approx_top_accounts(spark, data))
     assert [place for place, _, _ in top] == list(range(1, 11))
@@ -83,8 +75,7 @@ def test_quantiles_of_amounts_that_doubles_cannot_tell_apart(spark, tmp_path):
 
 
 def test_the_id_filter_misses_nothing_and_is_small(spark, data, out):
-    exact = f"WITH {DELIVERIES} SELECT tx_id, tx_id IN (SELECT tx_id FROM processed_ids) FROM firsts"
-    processed = dict(rows(query(data, exact)))
+    processed = dict(rows(query(data, estimates_sql.PROCESSED_FLAGS)))
     flags = dict(rows(estimates.approx_processed_check(spark, data, out)))
     assert flags.keys() == processed.keys()
     assert all(flags[tx_id] for tx_id in flags if processed[tx_id])

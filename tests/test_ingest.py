@@ -1,4 +1,4 @@
-"""Ingest consumers under crashes, restarts and failing databases."""
+"""Ingest consumers under crashes, restarts and failing databases. The broken messages are made up for the test."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrameWriter
 
 from tallybook import settings
 from tallybook.plans import ingest, ingest_sql
-from tallybook.plans.shared_sql import DELIVERIES
 from tallybook.schemas import FACTS, MESSAGES, OFFSETS, REJECTED_MESSAGES
 from tallybook.sources import database, topic
 from tallybook.sources.store import Store
@@ -104,10 +103,7 @@ def test_blank_database_settings_fall_back_but_a_cluster_needs_an_address(spark,
 @pytest.mark.parametrize("data", ["sample_ledger", "hostile_ledger"])
 def test_bounded_deduplication_loses_no_id_and_repeats_none_within_a_day(spark, request, data):
     data = request.getfixturevalue(data)
-    bounds = f"""
-        WITH {DELIVERIES}
-        SELECT tx_id, count(*), 1 + (epoch_us(max(msg_ts)) - epoch_us(min(msg_ts))) // 86400000000 AS most
-        FROM deliveries GROUP BY tx_id"""
+    bounds = ingest_sql.MOST_EMISSIONS_PER_ID
     result = rows(ingest.stream_dedup_bounded_state(spark, data))
     for (tx_id, deliveries, emitted), expected in zip(result, rows(query(data, bounds)), strict=True):
         assert (tx_id, deliveries) == expected[:2]

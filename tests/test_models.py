@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tallybook.models import segments
-from tallybook.plans import learning
+from tallybook.plans import learning, learning_sql
 from tallybook.schemas import JOURNAL
 from tests.support import at, frame, land, query, rows
 
@@ -28,11 +28,8 @@ def without_future(data: str, folder, cutoff: str) -> str:
 def test_accounts_lie_nearest_to_their_own_segment(spark, request, out, data):
     data = request.getfixturevalue(data)
     accounts = learning.segment_accounts(spark, data, out).toArrow().to_pandas().sort_values("account_id")
-    exact = """
-        SELECT ln(1 + count(*)), avg((amount_cents > 0)::INT), avg(ln(1 + abs(amount_cents)))
-        FROM journal_lines GROUP BY account_id ORDER BY account_id"""
     features = accounts[segments.FEATURES]
-    assert np.allclose(features, query(data, exact).to_pandas(), rtol=1e-12, atol=0)
+    assert np.allclose(features, query(data, learning_sql.ACCOUNT_FEATURES).to_pandas(), rtol=1e-12, atol=0)
 
     scaled = (features - features.mean()) / features.std()
     centres = scaled.groupby(accounts.segment).mean()
@@ -52,10 +49,7 @@ def test_identical_accounts_share_one_segment(spark, tmp_path):
 @pytest.mark.parametrize("cutoff", ["2025-03-18", "2025-02-10"])
 def test_overdraft_risk_beats_ranking_by_balance(spark, large_ledger, cutoff):
     predicted = learning.predict_overdraft(spark, large_ledger, cutoff=cutoff).toArrow()
-    exact = f"""
-        SELECT account_id, arg_max(balance_after, (event_seq, id)) FILTER (created_at < cutoff) AS balance,
-               bool_or(balance_after < 0 AND created_at >= cutoff AND created_at < cutoff + INTERVAL 14 DAYS)
-        FROM (SELECT *, TIMESTAMPTZ '{cutoff}' AS cutoff FROM journal_lines) GROUP BY account_id HAVING balance >= 0"""
+    exact = learning_sql.OVERDRAFT_OUTCOMES.format(cutoff=cutoff)
     assert rows(predicted, "account_id", "balance_cents", "overdrawn") == rows(query(large_ledger, exact))
     accounts = predicted.to_pandas()
     assert accounts.risk.between(0, 1).all()
@@ -76,8 +70,7 @@ def test_a_history_without_overdrafts_still_gives_a_risk(spark, tmp_path):
 
 @pytest.mark.parametrize("cutoff", ["2025-03-25", "2025-02-06"])
 def test_the_forecast_beats_repeating_the_previous_week(spark, large_ledger, cutoff):
-    hour_no = f"floor(epoch(created_at - TIMESTAMPTZ '{cutoff}') / 3600)::INT"
-    counts = dict(rows(query(large_ledger, f"SELECT {hour_no}, count(*) FROM journal_lines GROUP BY 1")))
+    counts = dict(rows(query(large_ledger, learning_sql.HOURLY_LINES.format(cutoff=cutoff))))
     previous, actual = (np.array([counts.get(start + hour, 0) for hour in range(168)]) for start in (-168, 0))
     _, reported, forecast = zip(*rows(learning.forecast_hourly_postings(spark, large_ledger, cutoff=cutoff)))
     assert list(reported) == list(actual)

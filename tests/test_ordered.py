@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,8 +71,11 @@ def test_scan_spreads_a_hot_key_over_the_tasks(spark, as_if_large, spread):
 
 def test_scan_plans_quickly_for_a_wide_cluster(spark, as_if_large):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
-        scanned = scan(skewed(spark), ["key"], ["id"], number=position())
-    assert rows(scanned.where("key = 'hot'").agg(F.sum("number"))) == [(3_000 * 3_001 // 2,)]
+        scanned = scan(skewed(spark), ["key"], ["id"], number=position()).where("key = 'hot'")
+        started = time.monotonic()
+        scanned.explain()
+        assert time.monotonic() - started < 10
+    assert rows(scanned.agg(F.sum("number"))) == [(3_000 * 3_001 // 2,)]
 
 
 def test_sample_is_bounded_and_repeatable_even_if_the_count_is_far_off(spark):

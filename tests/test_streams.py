@@ -1,4 +1,7 @@
-"""Stateful consumers across restarts, and after dying between their own commit and Spark's."""
+"""Stateful consumers across restarts, and after dying between their own commit and Spark's.
+
+The messages, broken ones included, are made up for the test.
+"""
 
 from __future__ import annotations
 
