@@ -67,7 +67,10 @@ def _observe(store: Store, offsets_path: str, limits: FreshnessLimits, batch: Da
     arrived, oldest, newest = batch.agg(F.count("*"), F.min(sent), F.max(sent)).first()
     groups = positions_by_group(read_rows(store.spark, OFFSETS, offsets_path))
     if not arrived or not groups:
+        # There is nothing to report, but the messages are backlog for any group that appears later.
+        store.commit({UNREAD: batch}, marks=marks)
         return
+    observation = store.marks.get("observation", 0) + 1
     since = store.marks.get("clock", oldest)
     clock = max(since, newest)
     earlier = {group: dict(positions) for group, positions in store.marks.get("positions", {}).items()}
@@ -88,7 +91,7 @@ def _observe(store: Store, offsets_path: str, limits: FreshnessLimits, batch: Da
     )
     report = observed.withColumns(
         {
-            "observation": F.lit(store.version + 1),
+            "observation": F.lit(observation),
             "observed_at": at_micros(clock),
             "arrived_messages": F.lit(arrived),
             "read_per_hour": F.try_divide("read_messages", F.lit((clock - since) / HOUR)),
@@ -98,7 +101,7 @@ def _observe(store: Store, offsets_path: str, limits: FreshnessLimits, batch: Da
     )
     unread = messages.where(reduce(or_, map(is_unread, groups.values())))
     saved = {"clock": clock, "positions": {group: list(positions.items()) for group, positions in groups.items()}}
-    store.commit({FRESHNESS: report}, {UNREAD: unread}, {**marks, **saved})
+    store.commit({FRESHNESS: report}, {UNREAD: unread}, {**marks, **saved, "observation": observation})
     _log_warnings(store.last_appended(FRESHNESS), len(groups))
 
 

@@ -137,6 +137,15 @@ def test_the_monitor_follows_moving_offsets_and_warns_who_is_behind(spark, tmp_p
     assert "balances_behind" in caplog.text
 
 
+def test_the_monitor_counts_messages_from_before_the_first_commit(spark, tmp_path, out):
+    data = ledger(tmp_path, {MESSAGES: [message(offset, None) for offset in range(3)]})
+    assert live.stream_freshness_monitor(spark, data, out, feed=Feed()).count() == 0
+    land(tmp_path, OFFSETS, [("flink", 0, 1, at())])
+    land(tmp_path, MESSAGES, [message(3, None)])
+    report = live.stream_freshness_monitor(spark, data, out, feed=Feed())
+    assert rows(report, "observation", "read_messages", "backlog_messages") == [(1, 1, 3)]
+
+
 def test_the_monitor_ends_with_the_lag_of_each_group(spark, sample_ledger):
     report = live.stream_freshness_monitor(spark, sample_ledger)
     lag = JOBS["consumer_lag"](spark, sample_ledger).groupBy("group_id").sum("unread_messages")
