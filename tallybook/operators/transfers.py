@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.times import SECOND, period_number
+from tallybook.operators.components import connected_components
 from tallybook.operators.picks import top_per_key
 from tallybook.operators.skew import attach
-from tallybook.sources.workspace import cached, materialized
+from tallybook.sources.workspace import materialized
 
 _SLOT = ["amount_cents", "slot"]
 # Thinning leaves at most this many lines in a slot, so smaller slots are left alone.
@@ -73,38 +74,8 @@ def account_links(transfers: DataFrame, min_transfers: int) -> DataFrame:
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
-    """Each linked account with the lowest account it is connected to, and the size of their group.
-
-    This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). The links never grow in number, and long chains need only a few passes.
-    """
-    links = materialized(links)
-    while not _are_stars(links):
-        with cached(_large_star(links)) as halfway:
-            links = materialized(_small_star(halfway))
-    groups = links.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
-    members = attach(links, groups, ["low"], ["high"]).unionByName(groups.withColumn("high", F.col("low")))
+    """Each linked account with the lowest account it is connected to, and the size of their group."""
+    stars = connected_components(links)
+    groups = stars.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
+    members = attach(stars, groups, ["low"], ["high"]).unionByName(groups.withColumn("high", F.col("low")))
     return members.selectExpr("high AS account_id", "low AS group_id", "group_size")
-
-
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the low end of every link on to its own lowest neighbour."""
-    onward = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return attach(links, onward, ["low"], ["high"]).selectExpr("high", "coalesce(lowest, low) AS low")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link every account, and all its lower neighbours, to the lowest of them."""
-    joined = attach(links, _lowest_neighbours(links), ["high"], ["low"])
-    return joined.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every account with a lower neighbour has no other link."""
-    ends = links.selectExpr("inline(array(struct(high AS account, 1 AS lower), struct(low AS account, 0 AS lower)))")
-    accounts = ends.groupBy("account").agg(F.max("lower").alias("lower"), F.count("*").alias("links"))
-    return accounts.where("lower = 1 AND links > 1").isEmpty()
