@@ -7,12 +7,17 @@ JSON, and passes fractions through a double. The rare texts concerned are read a
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.barrier import computed_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "doubtful"}
+# The forms in which the parser writes a number that it may have rounded or respelled.
+_REWRITTEN_NUMBER = r'\A(?:-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?|"?-?Infinity"?|0)\z'
+_UP_TO_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9.eE+-]+)'
 
 
 def with_json_object(rows: DataFrame, column: str, members: str, name: str) -> DataFrame:
@@ -22,14 +27,14 @@ def with_json_object(rows: DataFrame, column: str, members: str, name: str) -> D
     JSON value as text. Those declared as structs are null unless they are objects.
     """
     # The parser stops after the first value. Put into an array ahead of a marker, the text is one
-    # value only if the marker comes second.
-    text = f"string(`{column}`)"
-    framed = F.expr(f"""IF(is_valid_utf8({text}), '{{"frame":[' || {text} || ',{{"end_marker":true}}]}}', NULL)""")
-    schema = f"struct<frame: array<struct<{members}, end_marker: boolean>>, doubtful: string>"
+    # value only if the marker comes second. Array and marker have names that no sender can know.
+    frame, marker, text = f"f{token_hex(8)}", f"m{token_hex(8)}", f"string(`{column}`)"
+    framed = F.expr(f"""IF(is_valid_utf8({text}), '{{"{frame}":[' || {text} || ',{{"{marker}":true}}]}}', NULL)""")
+    schema = f"struct<{frame}: array<struct<{members}, {marker}: boolean>>, doubtful: string>"
     # A doubtful text may only have a member of another type. A reading that skips all members tells.
-    skimmed = F.from_json(framed, "struct<end_marker: boolean, doubtful: string>", _STRICT)
+    skimmed = F.from_json(framed, f"struct<{marker}: boolean, doubtful: string>", _STRICT)
     well_formed = F.expr(f"{name}.doubtful IS NULL") | skimmed["doubtful"].isNull()
-    content = F.when(F.expr(f"get({name}.frame, 1).end_marker") & well_formed, F.expr(f"get({name}.frame, 0)"))
+    content = F.when(F.expr(f"get({name}.{frame}, 1).{marker}") & well_formed, F.expr(f"get({name}.{frame}, 0)"))
     parsed = rows.withColumn(name, F.from_json(framed, schema, _STRICT)).withColumn(name, content)
     return computed_once(parsed, name)
 
@@ -41,6 +46,15 @@ def exact_text(column: str, path: str) -> Column:
     return F.expr(f"nvl(try_variant_get(try_parse_json({text}), {path}, 'string'), get_json_object({text}, {path}))")
 
 
+def as_sent(member: Column, column: str, path: str) -> Column:
+    """A parsed ``member`` that serves as an id. If it was a JSON number, it keeps the sender's own digits."""
+    numbers_quoted = F.regexp_replace(F.col(column).cast("string"), _UP_TO_NEXT_NUMBER, '$1"$2"')
+    sent = F.call_function("get_json_object", numbers_quoted, F.expr(path))
+    # Where a member is repeated, the two readings may not be of the same one.
+    is_same = sent.try_cast("double") == F.btrim(member, F.lit('"')).try_cast("double")
+    return F.when(member.rlike(_REWRITTEN_NUMBER) & is_same, sent).otherwise(member)
+
+
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``, for a variant."""
     kind = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))

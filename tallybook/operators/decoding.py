@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.barrier import computed_once
-from tallybook.functions.strict_json import exact_text, truncated_number, whole_number, with_json_object
+from tallybook.functions.strict_json import as_sent, exact_text, truncated_number, whole_number, with_json_object
 from tallybook.functions.times import parse_iso
 from tallybook.schemas import ID_FIELDS, LINE_FIELDS, REJECTED_MESSAGES
 
@@ -97,13 +97,13 @@ def value_bytes() -> Column:
 
 def decode_field(field: str, dialect: Dialect = GUARDED) -> Column:
     """One member of an opened ``after`` image, typed as the journal has it."""
-    text = F.col(f"after.{field}")
+    text, path = F.col(f"after.{field}"), f"after_path || '.{field}'"
     if field == "created_at":
         return parse_iso(text)
     if field in ID_FIELDS:
-        value, default = text, ""
+        value, default = as_sent(text, "msg_value", path), ""
     elif dialect.truncates_fractions:
-        reread = truncated_number(exact_text("msg_value", f"after_path || '.{field}'"))
+        reread = truncated_number(exact_text("msg_value", path))
         value, default = F.when(text.isNotNull(), F.coalesce(text.try_cast("bigint"), reread)), 0
     else:
         value, default = whole_number(text), 0
@@ -138,8 +138,8 @@ def triage_events(messages: DataFrame, *fields: str, carry: Sequence[str] = ())
     insert = is_insert() & F.col("after").isNotNull()
     reason = (
         malformation()
-        .when(insert & (decode_field("tx_id") == ""), "no_tx_id")
-        .when(insert & (decode_field("account_id") == ""), "no_account_id")
+        .when(insert & _lacks("tx_id"), "no_tx_id")
+        .when(insert & _lacks("account_id"), "no_account_id")
     )
     values = {**{field: decode_field(field) for field in fields}, **{column: F.col(column) for column in carry}}
     return _triaged(open_envelopes(messages, fields), reason, insert, values)
@@ -148,7 +148,7 @@ def triage_events(messages: DataFrame, *fields: str, carry: Sequence[str] = ())
 def triage_row_changes(messages: DataFrame) -> DataFrame:
     """Sort messages for a replica, which also takes updates and deletes."""
     values = {"op": F.col("op"), **{field: decode_field(field) for field in LINE_FIELDS}}
-    wanted = F.col("op").isin(*INSERT_OPS, *EDIT_OPS) & (values["tx_id"] != "") & (values["account_id"] != "")
+    wanted = F.col("op").isin(*INSERT_OPS, *EDIT_OPS) & ~_lacks("tx_id") & ~_lacks("account_id")
     opened = open_envelopes(messages, LINE_FIELDS, images=("before", "after"))
     return _triaged(describing_deletes(opened), malformation(), wanted, values)
 
@@ -177,6 +177,10 @@ def events(messages: DataFrame, *fields: str, carry: Sequence[str] = ()) -> Data
     return accepted(triage_events(messages, *fields, carry=carry))
 
 
+def _lacks(field: str) -> Column:
+    return F.expr(f"coalesce(after.{field}, '') = ''")
+
+
 def _path_of(image: str) -> Column:
     return F.expr(f"IF(value.payload IS NULL, '$.{image}', '$.payload.{image}')")
 

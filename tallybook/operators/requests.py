@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.strict_json import whole_number, with_json_object
+from tallybook.functions.strict_json import as_sent, whole_number, with_json_object
 from tallybook.schemas import MAX_ACCOUNT_ID, MAX_TX_ID, REFUSED_REQUESTS
 
 VALID = "valid"
@@ -18,9 +18,7 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     Nothing is trimmed or rounded, because a request that needs guessing must not move money.
     """
     parsed = with_json_object(requests, "body", "accountId: string, amountCents: string", "request")
-    typed = parsed.withColumns(
-        {"account_id": F.col("request.accountId"), "amount_cents": whole_number(F.col("request.amountCents"))}
-    )
+    typed = parsed.withColumns({"account_id": _account(), "amount_cents": whole_number(F.col("request.amountCents"))})
     verdict = (
         F.when(F.col("request").isNull(), "bad_body")
         .when(F.col("account_id").isNull() | ~F.length("account_id").between(1, MAX_ACCOUNT_ID), "bad_account")
@@ -51,5 +49,9 @@ def refused_requests(judged: DataFrame) -> DataFrame:
 def named_accounts(requests: DataFrame) -> DataFrame:
     """Every account that a readable body names, valid or not, with its number of ``requests``."""
     parsed = with_json_object(requests, "body", "accountId: string", "request")
-    named = parsed.select("request_id", F.col("request.accountId").alias("account_id")).where("account_id != ''")
+    named = parsed.select("request_id", _account().alias("account_id")).where("account_id != ''")
     return named.groupBy("account_id").agg(F.count_distinct("request_id").alias("requests"))
+
+
+def _account() -> Column:
+    return as_sent(F.col("request.accountId"), "body", "'$.accountId'")
