@@ -24,7 +24,6 @@ HORIZON = 14 * DAY
 FEATURES = ["balance_level", "cushion", "pace", "recent_pace", "debit_share", "overdrawn_share"]
 
 _RECENT = 28 * DAY
-_TRAINING_DATES = 5
 _TRAINING_STEP = 7 * DAY
 
 
@@ -60,12 +59,12 @@ def situations(journal: DataFrame, dates: Sequence[int]) -> DataFrame:
     )
 
 
-def fit(journal: DataFrame, cutoff: int) -> PipelineModel:
-    """Learn a logistic model from the lines created before ``cutoff``.
+def fit(journal: DataFrame, cutoff: int, training_dates: int) -> PipelineModel:
+    """Learn a logistic model from the lines created before ``cutoff``, as of ``training_dates`` weekly dates.
 
     A history that does not show both outcomes gives every account the smoothed base rate.
     """
-    dates = [cutoff - HORIZON - step * _TRAINING_STEP for step in range(_TRAINING_DATES)]
+    dates = [cutoff - HORIZON - step * _TRAINING_STEP for step in range(training_dates)]
     known = situations(journal.where(F.col("created_at") < at_micros(cutoff)), dates)
     with cached(known.select(*FEATURES, F.col("overdrawn").cast("double").alias("label"))) as examples:
         total, overdrawn = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()

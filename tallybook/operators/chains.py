@@ -8,7 +8,7 @@ Walking those links takes as many steps as the account has lines. Two things avo
   an *anchor*, and what follows can be checked as if it were verified. The chain then holds up to
   the first number at which no state is *supported*, that is, linked back to the anchor before it.
 * Through stretches without an anchor, links are joined end to end, which doubles their reach in
-  every pass.
+  every pass. A state never has more links than there are rival balances where they lead.
 """
 
 from __future__ import annotations
@@ -24,10 +24,6 @@ from tallybook.sources.workspace import materialized
 _STATE = ["account_id", "event_seq", "balance_after"]
 _ORIGIN = ["account_id", "from_seq", "from_cents"]
 
-# Links are not joined through a state with more origins than this, as their number would multiply.
-# They wait until that state is settled, which is slower and just as exact.
-_MAX_ORIGINS = 8
-
 
 def verified_balances(facts: DataFrame) -> DataFrame:
     """Per account its ``highest_seq``, the highest verified number and the lowest verified balance there."""
@@ -63,15 +59,10 @@ def _supported_states(steps: DataFrame) -> DataFrame:
 def _extended(links: DataFrame, supported: DataFrame) -> DataFrame:
     """Settle each open link or move its origin further back. Links from a dead end are dropped."""
     as_origin = ["account_id", "event_seq AS from_seq", "balance_after AS from_cents"]
-    settled = narrowed(supported.selectExpr(*as_origin, "true AS settled"), links.select(*_ORIGIN), links.count())
-    origins = materialized(
-        links.selectExpr(*as_origin, "false AS settled")
-        .unionByName(settled)
-        .groupBy(*_ORIGIN)
-        .agg(F.max("settled").alias("supported"), (F.max("settled") | (F.count("*") > _MAX_ORIGINS)).alias("stays"))
-    )
-    staying = origins.where("stays").selectExpr(*_ORIGIN, "supported", "struct(from_seq, from_cents) AS next")
-    moving = links.selectExpr(*as_origin, "false AS supported", "struct(from_seq, from_cents) AS next")
-    moves = staying.unionByName(moving.join(origins.where("stays"), _ORIGIN, "left_anti"))
-    moved = attach(links, moves, _ORIGIN, ["event_seq", "balance_after"], "inner")
-    return moved.select(*_STATE, "next.*", "supported").distinct()
+    settled = narrowed(supported.selectExpr(*as_origin, "true AS supported"), links.select(*_ORIGIN), links.count())
+    states = links.selectExpr(*as_origin, "false AS supported").unionByName(settled)
+    origins = materialized(states.groupBy(*_ORIGIN).agg(F.max("supported").alias("supported")))
+    alive = materialized(attach(links, origins, _ORIGIN, ["event_seq", "balance_after"], "inner"))
+    moves = alive.selectExpr(*as_origin, "struct(from_seq, from_cents, supported) AS next")
+    moved = attach(alive.where("NOT supported"), moves, _ORIGIN, ["event_seq", "balance_after"], "inner")
+    return alive.where("supported").unionByName(moved.select(*_STATE, "next.*").distinct())

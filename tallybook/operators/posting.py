@@ -11,9 +11,6 @@ from tallybook.operators.picks import first_per_key, last_per_key
 from tallybook.operators.skew import attach, narrowed
 from tallybook.sources.workspace import row_count
 
-# A batch may use up this many journal ids per line before its lines are numbered without gaps.
-_MAX_IDS_PER_LINE = 16
-
 
 def with_transaction_ids(requests: DataFrame) -> DataFrame:
     """Give requests without a ``tx_id`` a version 8 UUID made from their content.
@@ -58,14 +55,12 @@ def number_and_balance(postings: DataFrame, running: DataFrame) -> DataFrame:
 
 
 def with_line_ids(lines: DataFrame, last_id: int) -> tuple[DataFrame, int]:
-    """Give lines ids above ``last_id`` that rise with ``request_id``; also return the highest one.
+    """Number lines on from ``last_id`` in ``request_id`` order, and also return the highest id.
 
-    Journal ids may have gaps, so request ids that lie close together are just shifted, without a sort.
+    There are no gaps, so the ids are the same however the requests are batched.
     """
-    count, low, high = lines.agg(F.count("*"), F.min("request_id"), F.max("request_id")).first()
-    if count and high - low < _MAX_IDS_PER_LINE * count:
-        return lines.withColumn("id", F.col("request_id") - low + (last_id + 1)), last_id + 1 + high - low
-    numbered = scan(lines.withColumn("_ledger", F.lit(0)), ["_ledger"], ["request_id"], id=position())
+    count = row_count(lines)
+    numbered = scan(lines.withColumn("_ledger", F.lit(0)), ["_ledger"], ["request_id"], count, id=position())
     return numbered.drop("_ledger").withColumn("id", F.col("id") + last_id), last_id + count
 
 

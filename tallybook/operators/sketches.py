@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from tallybook.functions.times import utc_day
 from tallybook.operators.ordered import key_total, position, scan
 from tallybook.schemas import table
-from tallybook.sources.workspace import materialized
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8 percent.
 _REGISTER_BITS = 14
-# Counts are then off by at most about 0.02 percent of all rows.
-_TRACKED_ACCOUNTS = 10_000
-_MERGING_TASKS = 512
+# A sketch's counts are then off by less than 0.05 percent of the rows that it saw.
+_TRACKED_ACCOUNTS = 4_000
+_ACCOUNT_SHARES = 32
 # Ranks are off by at most one part in this many.
 _RANK_ACCURACY = 2_000
 _PERCENTS = (50, 90, 99)
@@ -63,22 +62,17 @@ def trailing_active_accounts(sketches: DataFrame, days: int) -> DataFrame:
 
 
 def frequent_accounts(facts: DataFrame, places: int) -> DataFrame:
-    """The accounts with the most facts, from a frequent-items sketch.
+    """The accounts with the most facts, each estimated to within 0.1 percent of all facts.
 
-    The sketch names only accounts that stand out from its error. If too few do, they are counted exactly.
+    Accounts are dealt by hash over a few frequent-items sketches. A sketch names only those that stand
+    out from its error, so each also offers its lowest account with a count of 1. That fills the list
+    where too few stand out, and is within the error for any account that is not named.
     """
-    named = facts.where("account_id != ''")
-    tracked = max(_TRACKED_ACCOUNTS, places)
-    # Merging in two steps keeps the sketches of very many tasks from meeting in one.
-    partial = named.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
-        F.expr(f"approx_top_k_accumulate(account_id, {tracked:d}) AS sketch")
-    )
-    # Spark cannot combine no sketches at all, which a constant key never asks of it.
-    merged = partial.groupBy(F.lit(True)).agg(F.expr(f"approx_top_k_combine(sketch, {tracked:d}) AS sketch"))
-    top = merged.selectExpr(f"approx_top_k_estimate(sketch, {places:d}) AS top")
-    counts = materialized(top.select(F.inline("top")).toDF("account_id", "approx_facts"))
-    if counts.count() < places:
-        counts = named.groupBy("account_id").agg(F.count("*").alias("approx_facts"))
+    share = F.pmod(F.xxhash64("account_id"), F.lit(max(_ACCOUNT_SHARES, places)))
+    top = F.expr(f"approx_top_k(account_id, {places:d}, {max(_TRACKED_ACCOUNTS, places):d})")
+    sketches = facts.where("account_id != ''").groupBy(share).agg(top.alias("top"), F.min("account_id").alias("item"))
+    offers = sketches.selectExpr("inline(array_append(top, struct(item, 1L AS count))) AS (account_id, facts)")
+    counts = offers.groupBy("account_id").agg(F.max("facts").alias("approx_facts"))
     ranking = [F.desc("approx_facts"), "account_id"]
     leaders = counts.orderBy(*ranking).limit(places)
     return leaders.select(F.row_number().over(Window.orderBy(*ranking)).alias("place"), "account_id", "approx_facts")

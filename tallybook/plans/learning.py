@@ -25,11 +25,20 @@ def segment_accounts(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def predict_overdraft(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: str = "2025-03-18T00:00Z"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff: str = "2025-03-18T00:00Z",
+    training_dates: int = 5,
 ) -> DataFrame:
-    """Give each account in credit at the cutoff its risk of going negative in two weeks, beside what happened."""
+    """Give each account in credit at the cutoff its risk of going negative in two weeks, beside what happened.
+
+    The model learns from the last ``training_dates`` weeks whose outcome was known at the cutoff, which
+    bounds the labelled rows at that many per account.
+    """
     journal, moment = read_table(spark, data_dir, JOURNAL), epoch_micros(cutoff)
-    model = overdraft.fit(journal, moment)
+    model = overdraft.fit(journal, moment, training_dates)
     model.save(_model_path(spark, output_dir))
     return overdraft.with_risk(model, overdraft.situations(journal, [moment])).drop(*overdraft.FEATURES)
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
+from tallybook.operators import chains
 from tallybook.operators.transfers import linked_groups
 from tallybook.plans import audits, audits_sql, journal, journal_sql
 from tallybook.schemas import FACTS, JOURNAL
@@ -36,6 +38,13 @@ def test_long_and_wide_conflicts_in_fact_chains(spark, tmp_path):
     assert {("rival", 99, 69, 69), ("dense", 4, 4, 1), ("rootless", 3, 0, None)} <= set(rows(verified))
 
 
+def test_many_rival_balances_are_still_traced_by_doubling(spark, tmp_path, monkeypatch):
+    facts = [step("a", seq, seq - 1 + shift, seq + shift) for seq in range(1, 33) for shift in range(0, 9000, 1000)]
+    monkeypatch.setattr(chains, "_extended", passes := Mock(wraps=chains._extended))
+    assert rows(audits.verify_fact_chains(spark, land(tmp_path, FACTS, facts))) == [("a", 32, 32, 32)]
+    assert passes.call_count <= 5
+
+
 def test_a_gap_may_be_as_wide_as_the_numbers_go(spark, tmp_path):
     data = land(tmp_path, FACTS, [step("a", seq, 0, 0) for seq in (3, 3, 4, MAX_CENTS)])
     gaps = rows(audits.audit_fact_sequence_gaps(spark, data), "first_missing", "last_missing", "missing")
