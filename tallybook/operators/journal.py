@@ -77,13 +77,34 @@ def double_posts(journal: DataFrame, within_seconds: float) -> DataFrame:
 def alike_spellings(journal: DataFrame) -> DataFrame:
     """Account ids that differ from another only in case, accents or trailing spaces, with their main spelling."""
     accounts = materialized(journal.groupBy("account_id").agg(F.count("*").alias("lines")))
-    spellings = accounts.withColumn("folded", F.collate(F.rtrim("account_id"), "UNICODE_CI_AI"))
+    spellings = accounts.withColumn("folded", _folded_id())
     groups = first_per_key(spellings, ["folded"], [reverse("lines"), "account_id"], spellings=F.count("*"))
     shared = groups.where("spellings > 1").selectExpr("folded", "account_id AS main_account_id", "spellings")
     alike = attach(spellings, shared, ["folded"], ["account_id"], "inner")
     return alike.select("account_id", "main_account_id", "lines", "spellings")
 
 
+def respellings(accounts: DataFrame, running: DataFrame) -> DataFrame:
+    """Each ``spelling`` among ``accounts`` that the running state lacks, with the lowest alike ``account_id`` there."""
+    unknown = accounts.distinct().join(running, "account_id", "left_anti")
+    known = running.groupBy(_folded_id().alias("folded")).agg(F.min("account_id").alias("account_id"))
+    spellings = unknown.select(F.col("account_id").alias("spelling"), _folded_id().alias("folded"))
+    return spellings.join(known, "folded").drop("folded")
+
+
+def respelled(rows: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Rows under the accounts of their :func:`respellings`, with ``former_account_id`` where the id changed."""
+    mapped = attach(rows.withColumnRenamed("account_id", "spelling"), mapping, ["spelling"], ["tx_id", "event_seq"])
+    former = F.when(F.col("account_id").isNotNull(), F.col("spelling"))
+    renamed = mapped.withColumns({"account_id": F.coalesce("account_id", "spelling"), "former_account_id": former})
+    return renamed.select(*rows.columns, "former_account_id")
+
+
+def _folded_id() -> Column:
+    """An account id as the database compares it."""
+    return F.collate(F.rtrim("account_id"), "UNICODE_CI_AI")
+
+
 def unpaired_changes(log: DataFrame) -> DataFrame:
     """Journal inserts and running-state updates that their commit holds no counterpart for."""
     line = is_from(JOURNAL_SOURCE) & (F.col("op") == "c")

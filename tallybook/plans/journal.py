@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.functions.money import net_sum
 from tallybook.functions.times import epoch_micros, instant
 from tallybook.operators import balances, journal, transfers
 from tallybook.operators.picks import top_per_key
 from tallybook.operators.posting import closing_state
 from tallybook.plans.locations import output_folder
-from tallybook.schemas import JOURNAL, LINE_ORDER, NUMBER_FIELDS, ROW_LOG, RUNNING
+from tallybook.schemas import FACTS, JOURNAL, LINE_ORDER, NUMBER_FIELDS, ROW_LOG, RUNNING
 from tallybook.sources.folders import read_table, table_path
 from tallybook.sources.tables import write_rows
 
@@ -25,6 +26,30 @@ def restate_journal(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def unify_account_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the journal and the facts under the running state's spelling of each account, and total them by account.
+
+    The database ignores case, accents and trailing spaces in ids, but all jobs here compare them exactly
+    and would see several histories. The replaced spellings are written to ``account_spellings``.
+    """
+    folder = output_folder(spark, output_dir)
+    tables = {table: read_table(spark, data_dir, table) for table in (JOURNAL, FACTS)}
+    accounts = tables[JOURNAL].select("account_id").union(tables[FACTS].select("account_id"))
+    mapping = journal.respellings(accounts, read_table(spark, data_dir, RUNNING))
+    mapping = write_rows(mapping, f"{folder}/account_spellings")
+    lines, facts = (
+        write_rows(journal.respelled(rows, mapping), table_path(folder, table))
+        .groupBy(F.lit(table.name).alias("table_name"), "account_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count("former_account_id").alias("respelled_rows"),
+            net_sum("amount_cents").alias("net_cents"),
+        )
+        for table, rows in tables.items()
+    )
+    return lines.union(facts)
+
+
 def rewind_journal(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, to: str = "2025-03-27T00:00Z"
 ) -> DataFrame:

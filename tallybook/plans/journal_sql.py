@@ -123,3 +123,18 @@ reached AS (
     SELECT b, origin FROM reached JOIN links ON a = account_id WHERE origin < b)
 SELECT account_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reached GROUP BY account_id"""
+
+UNIFY_ACCOUNT_IDS = """
+WITH both_tables AS (
+    SELECT 'journal_lines' AS table_name, account_id AS spelling, amount_cents FROM journal_lines
+    UNION ALL SELECT 'tx_facts', account_id, amount_cents FROM tx_facts),
+rewritten AS (
+    SELECT *, coalesce(
+        (SELECT account_id FROM account_running WHERE account_id = spelling),
+        (SELECT min(account_id) FROM account_running
+         WHERE lower(strip_accents(rtrim(account_id, ' '))) = lower(strip_accents(rtrim(spelling, ' ')))),
+        spelling) AS unified
+    FROM both_tables)
+SELECT table_name, unified AS account_id, count(*) AS row_count,
+       count(*) FILTER (unified <> spelling) AS respelled_rows, sum(amount_cents)::BIGINT AS net_cents
+FROM rewritten GROUP BY ALL"""

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tallybook.plans import audits, facts, journal
-from tallybook.schemas import FACTS, JOURNAL, PROJECTION
+from tallybook.schemas import FACTS, JOURNAL, PROJECTION, RUNNING
 from tallybook.sources.folders import read_table
 from tallybook.sources.store import Store
 from tallybook.sources.tables import read_rows
@@ -73,3 +73,23 @@ def test_constraint_violations_are_counted_per_rule(spark, tmp_path):
         ("journal_lines", "id", "unique", 2),
         ("journal_lines", "tx_id", "unique", 3),
     ]
+
+
+def test_accounts_get_the_spelling_of_the_running_state(spark, tmp_path, out):
+    spellings = ["cafe", "CAFÉ  ", " cafe", "unknown", ""]
+    contents = {
+        RUNNING: [("cafe", 0, 0), ("Cafe", 0, 0), (" ", 0, 0)],
+        JOURNAL: [(number, spelling, f"t{number}", 1, 1, 1, at()) for number, spelling in enumerate(spellings)],
+        FACTS: 2 * [("spark", "t", "café", 5, 1, 1, at())],
+    }
+    assert rows(journal.unify_account_ids(spark, ledger(tmp_path, contents), out)) == [
+        ("journal_lines", " ", 1, 1, 1),
+        ("journal_lines", " cafe", 1, 0, 1),
+        ("journal_lines", "Cafe", 1, 1, 1),
+        ("journal_lines", "cafe", 1, 0, 1),
+        ("journal_lines", "unknown", 1, 0, 1),
+        ("tx_facts", "Cafe", 2, 2, 10),
+    ]
+    assert rows(spark.read.parquet(f"{out}/account_spellings")) == [("", " "), ("CAFÉ  ", "Cafe"), ("café", "Cafe")]
+    again = journal.unify_account_ids(spark, land(out, RUNNING, contents[RUNNING]))
+    assert set(rows(again, "respelled_rows")) == {(0,)}
