@@ -21,6 +21,7 @@ _HELP = {
     "interval": "keep running, with this time between batches, such as '30 seconds'",
     "batches": "replay stored files in this many ordered batches",
     "files_per_batch": "take at most this many files at a time, oldest first",
+    "block_messages": "take at most this many messages at a time from a broker or a stored backlog",
 }
 
 

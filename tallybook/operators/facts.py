@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.money import credit, debit, to_cents, widened
 from tallybook.functions.times import utc_day, utc_hour
 from tallybook.operators.ordered import highest_before, key_total, scan, total_so_far
 from tallybook.operators.picks import first_per_key, reverse, top_per_key
+from tallybook.operators.skew import attach
 from tallybook.schemas import FACTS, LINE_FIELDS
 from tallybook.sources.workspace import materialized
 
@@ -16,6 +17,8 @@ from tallybook.sources.workspace import materialized
 SORT_KEY = ("account_id", "event_seq", "tx_id")
 # Which copy of a transaction is kept: the earliest, with the other columns breaking ties.
 _COPY_ORDER = ("ingested_at", "source", "account_id", "event_seq", "amount_cents", "balance_after")
+_GRAINS = ["hour", "day", "path", "total"]
+_SLOT = "struct<source: string, ingest_day: date, ingest_hour: int>"
 
 
 def has_ids() -> Column:
@@ -27,15 +30,28 @@ def first_copies(facts: DataFrame, **totals: Column) -> DataFrame:
     return first_per_key(facts.where(has_ids()), ["tx_id"], _COPY_ORDER, **totals).select(*FACTS.columns, *totals)
 
 
-def clustered(facts: DataFrame, tie_breaker: Column, files: int | None = None) -> DataFrame:
+def clustered(facts: DataFrame, files: int | None = None, tie_breaker: Column | None = None) -> DataFrame:
     """Facts in ``SORT_KEY`` order, within and across partitions.
 
     The ranges cover the whole sort key and then ``tie_breaker``, so neither a large account nor a
-    flood of equal rows ends up in one file.
+    flood of equal rows ends up in one file. Facts read straight from files need none: their place in
+    the scan serves, and is the same when a task is repeated.
     """
-    ranges = [*SORT_KEY, tie_breaker]
-    ranged = facts.repartitionByRange(files, *ranges) if files else facts.repartitionByRange(*ranges)
-    return ranged.sortWithinPartitions(*SORT_KEY)
+    numbered = facts.withColumn("_tie", F.monotonically_increasing_id() if tie_breaker is None else tie_breaker)
+    ranges = [*SORT_KEY, "_tie"]
+    ranged = numbered.repartitionByRange(files, *ranges) if files else numbered.repartitionByRange(*ranges)
+    return ranged.sortWithinPartitions(*SORT_KEY).drop("_tie")
+
+
+def with_stored_places(stored: DataFrame) -> DataFrame:
+    """Number the rows of one written folder from 0: by ``file_no``, by ``row_no`` in the file, and by ``place``."""
+    rows = stored.selectExpr("*", "_metadata.file_name AS file", "_metadata.row_index AS row_no")
+    # Spark numbers a file by the task that wrote it, and then by its place among that task's files.
+    numbers = [F.regexp_extract("file", pattern, 1).cast("bigint") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
+    earlier = Window.orderBy(*numbers).rowsBetween(Window.unboundedPreceding, -1)
+    before = [F.count("*").over(earlier).alias("file_no"), F.zeroifnull(F.sum("count").over(earlier)).alias("place")]
+    listing = materialized(rows.groupBy("file").count().select("file", *before))
+    return attach(rows, listing, ["file"], ["row_no"]).withColumn("place", F.col("place") + F.col("row_no"))
 
 
 def latest(facts: DataFrame, count: int) -> DataFrame:
@@ -45,20 +61,46 @@ def latest(facts: DataFrame, count: int) -> DataFrame:
 
 
 def volume_rollup(facts: DataFrame) -> DataFrame:
-    """Rows, distinct ids and money by path, day and hour, with a subtotal at every ``grain``."""
-    timed = facts.withColumns({"ingest_day": utc_day("ingested_at"), "ingest_hour": utc_hour("ingested_at")})
-    grain = F.get(F.lit(["hour", "day", "path", "total"]), F.bit_count(F.grouping_id()))
-    totals = timed.rollup("source", "ingest_day", "ingest_hour").agg(
-        grain.alias("grain"),
-        F.count("*").alias("facts"),
-        F.count_distinct(F.nullif("tx_id", F.lit(""))).alias("transactions"),
-        F.count_distinct(F.nullif("account_id", F.lit(""))).alias("accounts"),
-        F.sum(credit()).alias("credit_cents"),
-        F.sum(debit()).alias("debit_cents"),
+    """Rows, distinct ids and money by path, day and hour, with a subtotal at every ``grain``.
+
+    Each id is gathered once with the hours in which it occurs. It then counts, at each grain, only
+    in the first of its hours there, so distinct counts can be rolled up as plain sums.
+    """
+    timed = facts.withColumn("slot", F.struct("source", utc_day("ingested_at"), utc_hour("ingested_at")).cast(_SLOT))
+    sums = {"facts": F.lit(1), "credit_cents": credit(), "debit_cents": debit()}
+    hours = timed.groupBy("slot").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    for column, name in (("tx_id", "transactions"), ("account_id", "accounts")):
+        hours = hours.unionByName(_first_sightings(timed, column, name), allowMissingColumns=True)
+
+    grain = F.bit_count(F.grouping_id())
+
+    def distinct(name: str) -> Column:
+        by_grain = F.array(*(F.sum(F.when(F.col("new_up_to") >= level, F.col(name))) for level in range(len(_GRAINS))))
+        return F.zeroifnull(F.get(by_grain, grain)).alias(name)
+
+    totals = hours.select("slot.*", "*").rollup("source", "ingest_day", "ingest_hour")
+    totals = totals.agg(
+        F.get(F.lit(_GRAINS), grain).alias("grain"),
+        F.sum("facts").alias("facts"),
+        distinct("transactions"),
+        distinct("accounts"),
+        F.sum("credit_cents").alias("credit_cents"),
+        F.sum("debit_cents").alias("debit_cents"),
     )
     return totals.select("grain", *(column for column in totals.columns if column != "grain"))
 
 
+def _first_sightings(timed: DataFrame, column: str, name: str) -> DataFrame:
+    """Count the ids of each slot by ``new_up_to``, the coarsest grain at which they occur there first."""
+    slots = timed.where(F.col(column) != "").groupBy(column).agg(F.sort_array(F.collect_set("slot")).alias("slots"))
+    visits = slots.selectExpr("inline(arrays_zip(slots, array_prepend(slots, NULL))) AS (slot, last)")
+    new_up_to = """CASE WHEN last IS NULL THEN 3
+                        WHEN NOT last.source <=> slot.source THEN 2
+                        WHEN NOT last.ingest_day <=> slot.ingest_day THEN 1
+                        ELSE 0 END AS new_up_to"""
+    return visits.where("slot IS NOT NULL").groupBy("slot", F.expr(new_up_to)).agg(F.count("*").alias(name))
+
+
 def account_summaries(facts: DataFrame) -> DataFrame:
     """Each account's turnover and latest balance, and how much of that balance its facts do not explain."""
     accounts = first_per_key(

@@ -1,7 +1,7 @@
 """Read positions of consumer groups.
 
-There is one position per group and partition, however long the topic grows. They are turned into
-plain comparisons, which Parquet can use to skip files, instead of being joined to the messages.
+There is one position per group and partition, however long the topic grows. A consumer's own are
+turned into plain comparisons, which Parquet can use to skip files.
 """
 
 from __future__ import annotations
@@ -11,30 +11,31 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.operators.ordered import position, scan
+from tallybook.operators.skew import attach
+from tallybook.schemas import ARRIVAL
+
 Positions = Mapping[int, int]
 """The first offset still to read, by partition. A partition that is left out is read from its start."""
 
-_MAX_COMMITS = 100_000
-
-
-def positions_by_group(offsets: DataFrame) -> dict[str, dict[int, int]]:
-    commits = offsets.select("group_id", "partition_id", "next_offset").take(_MAX_COMMITS + 1)
-    if len(commits) > _MAX_COMMITS:
-        raise ValueError(f"more than {_MAX_COMMITS} committed offsets; expected one per group and partition")
-    groups: dict[str, dict[int, int]] = {}
-    for group, partition, next_offset in sorted(commits):
-        groups.setdefault(group, {})[partition] = next_offset
-    return groups
-
 
 def positions_of(offsets: DataFrame, group: str) -> dict[int, int]:
-    return positions_by_group(offsets.where(F.col("group_id") == group)).get(group, {})
+    return dict(sorted(offsets.where(F.col("group_id") == group).select("partition_id", "next_offset").collect()))
 
 
 def is_read(positions: Positions) -> Column:
     """Whether a message lies below its partition's position."""
-    terms = [f"(partition_id = {partition:d} AND msg_offset < {offset:d})" for partition, offset in positions.items()]
-    return F.expr(" OR ".join(terms) or "false")
+    return F.expr(_below(sorted(positions.items())) if positions else "false")
+
+
+def _below(positions: list[tuple[int, int]]) -> str:
+    """A binary search for the partition, so that a message meets a few comparisons even among thousands."""
+    middle = len(positions) // 2
+    partition, offset = positions[middle]
+    if not middle:
+        return f"(partition_id = {partition:d} AND msg_offset < {offset:d})"
+    lower, upper = _below(positions[:middle]), _below(positions[middle:])
+    return f"(partition_id < {partition:d} AND {lower} OR partition_id >= {partition:d} AND {upper})"
 
 
 def is_unread(positions: Positions) -> Column:
@@ -62,29 +63,38 @@ def offsets_at(messages: DataFrame, moment: Column) -> DataFrame:
     return messages.groupBy("partition_id").agg(F.coalesce(first_needed, F.max("msg_offset") + 1).alias("next_offset"))
 
 
-def lag_by_partition(messages: DataFrame, groups: Mapping[str, Positions]) -> DataFrame:
+def for_each_group(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Every message once per group of ``offsets``, with that group's row for its partition and if it is ``unread``."""
+    groups = offsets.agg(F.collect_set("group_id")).scalar()
+    offered = messages.withColumn("group_id", groups).withColumn("group_id", F.explode("group_id"))
+    located = attach(offered, offsets, ["group_id", "partition_id"], ["msg_offset"])
+    return located.withColumn("unread", F.expr("coalesce(msg_offset >= next_offset, true)"))
+
+
+def lag_by_partition(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Every group's unread messages in every partition, from one pass over the topic.
 
     Offsets have gaps, so messages are counted.
     """
-    lags = [
-        F.struct(
-            F.lit(group).alias("group_id"),
-            _position(positions).alias("next_offset"),
-            F.count_if(is_unread(positions)).alias("unread_messages"),
-            F.min(F.when(is_unread(positions), F.col("msg_ts"))).alias("oldest_unread_at"),
+    return (
+        for_each_group(messages, offsets.drop("committed_at"))
+        .groupBy("group_id", "partition_id", "next_offset")
+        .agg(
+            (F.max("msg_offset") + 1).alias("end_offset"),
+            F.count_if("unread").alias("unread_messages"),
+            F.min(F.when(F.col("unread"), F.col("msg_ts"))).alias("oldest_unread_at"),
         )
-        for group, positions in groups.items()
-    ]
-    kind = "array<struct<group_id: string, next_offset: bigint, unread_messages: bigint, oldest_unread_at: timestamp>>"
-    partitions = messages.groupBy("partition_id").agg(
-        (F.max("msg_offset") + 1).alias("end_offset"), F.array(*lags).cast(kind).alias("lags")
-    )
-    return partitions.select("partition_id", "end_offset", F.inline("lags")).select(
-        "group_id", "partition_id", "next_offset", "end_offset", "unread_messages", "oldest_unread_at"
     )
 
 
-def _position(positions: Positions) -> Column:
-    cases = " ".join(f"WHEN {partition:d} THEN {offset:d}" for partition, offset in positions.items())
-    return F.expr(f"CASE partition_id {cases} END" if cases else "NULL").cast("bigint")
+def block_starts(messages: DataFrame, count: int, size: int) -> list[tuple[int, int]]:
+    """The offset and partition with which each block of ``size`` of the ``count`` messages begins, but the first."""
+    if count <= size:
+        return []
+    arrivals = messages.select(F.lit(0).alias("topic"), *ARRIVAL)
+    numbered = scan(arrivals, ["topic"], ARRIVAL, count, place=position())
+    return sorted(map(tuple, numbered.where(f"place > 1 AND (place - 1) % {size:d} = 0").select(*ARRIVAL).collect()))
+
+
+def arrives_before(offset: int, partition: int) -> Column:
+    return F.expr(f"msg_offset < {offset:d} OR msg_offset = {offset:d} AND partition_id < {partition:d}")

@@ -84,27 +84,35 @@ def previous_row(*columns: str) -> Measure:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None, /, **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    count: int | None = None,
+    /,
+    outline: DataFrame | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, taken over each key's rows in ascending ``order``.
 
     ``order`` should tell a key's rows apart, since rows that tie share a chunk. The input is read
     several times, so give it a table scan, cached or materialized rows. Its ``count`` is taken
-    unless it is given, and need only be roughly right.
+    unless it is given, and need only be roughly right. Wide rows are read just once if they come with
+    an ``outline``: the same rows with only the columns that keys, order and measures use.
     """
-    count = row_count(rows) if count is None else count
+    outline = rows if outline is None else outline
+    count = row_count(outline) if count is None else count
     if count <= single_task_rows(rows.sparkSession):
         whole_key = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: measure.within(whole_key) for name, measure in measures.items()})
 
     # Both broadcasts below have at most two rows per sampled row.
     limit = sample_limit(rows.sparkSession)
-    sample = sample_keys(rows, count, limit, keys, order)
+    sample = sample_keys(outline, count, limit, keys, order)
     cuts = F.broadcast(sample.groupBy("_key").agg(F.sort_array(F.collect_list("_identity")).alias("_cuts")))
     keyed = rows.withColumn("_key", F.struct(*keys))
 
     summaries = (
-        _with_chunk(keyed.join(cuts, "_key"), order, limit)
+        _with_chunk(outline.withColumn("_key", F.struct(*keys)).join(cuts, "_key"), order, limit)
         .groupBy("_key", "_chunk")
         .agg(*(measure.summary(F.struct(*order)).alias(name) for name, measure in measures.items()))
     )

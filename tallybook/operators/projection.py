@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tallybook.operators.decoding import EDIT_OPS
 from tallybook.operators.ordered import highest_before, scan
 from tallybook.operators.picks import first_per_key, reverse
+from tallybook.operators.skew import attach
 from tallybook.schemas import ARRIVAL, PROJECTION
-from tallybook.sources.workspace import row_count
+from tallybook.sources.workspace import materialized, row_count
 
 # What the projection holds of an account's last applied event.
 BALANCE_COLUMNS = ("balance_cents", "last_event_seq", "last_tx_id")
@@ -33,14 +34,13 @@ def unprocessed(events: DataFrame, processed: DataFrame, **totals: Column) -> Da
 
 
 def with_repeat_flag(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``repeat``: whether an event with the same ``keys`` arrived earlier.
+    """Add ``repeat`` to materialized events: whether one with the same ``keys`` arrived earlier.
 
-    The first deliveries are joined back by position, which is unique, so a transaction that was
-    sent again and again does not pile up in one task.
+    Only the keys that came more than once are joined back, so the events need not move if those are few.
     """
-    firsts = events.groupBy(*keys).agg(F.min(F.struct(*ARRIVAL)).alias("first"))
-    flagged = events.join(firsts.select("first.*", F.lit(False).alias("repeat")), list(ARRIVAL), "left")
-    return flagged.fillna(True, ["repeat"])
+    per_key = events.groupBy(*keys).agg(F.min(F.struct(*ARRIVAL)).alias("first"), F.count("*").alias("times"))
+    flagged = attach(events, materialized(per_key.where("times > 1").drop("times")), keys, ARRIVAL)
+    return flagged.withColumn("repeat", F.coalesce(F.struct(*ARRIVAL) > F.col("first"), F.lit(False))).drop("first")
 
 
 def as_balances(lines: DataFrame) -> DataFrame:
@@ -116,10 +116,11 @@ def is_applied() -> Column:
     return F.col("previous_seq").isNull() | (F.col("event_seq") > F.col("previous_seq"))
 
 
-def outcomes(flagged: DataFrame) -> DataFrame:
-    """Add ``previous_seq`` and ``outcome`` to all deliveries, given :func:`with_repeat_flag` by transaction."""
+def outcomes(events: DataFrame) -> DataFrame:
+    """Add ``previous_seq`` and ``outcome`` to all deliveries, which should be materialized."""
+    flagged = with_repeat_flag(events, ["tx_id"])
     counted_seq = F.when(~F.col("repeat"), F.col("event_seq"))
-    found = scan(flagged, ["account_id"], ARRIVAL, previous_seq=highest_before(counted_seq))
+    found = scan(flagged, ["account_id"], ARRIVAL, row_count(events), previous_seq=highest_before(counted_seq))
     outcome = F.when(F.col("repeat"), "duplicate").when(is_applied(), "applied").otherwise("stale")
     return found.withColumn("outcome", outcome).drop("repeat")
 
@@ -156,7 +157,7 @@ def zero_crossings(versions: DataFrame) -> DataFrame:
     )
 
 
-def deciding_changes(changes: DataFrame, keys: Sequence[str] = ("tx_id",)) -> DataFrame:
+def deciding_changes(changes: DataFrame) -> DataFrame:
     """Per transaction the last update or delete, or else the first insert.
 
     The choice does not depend on how the changes are batched, and a late or repeated insert never
@@ -164,4 +165,4 @@ def deciding_changes(changes: DataFrame, keys: Sequence[str] = ("tx_id",)) -> Da
     """
     edit = F.col("op").isin(*EDIT_OPS)
     arrival = (F.when(edit, reverse(column)).otherwise(F.col(column)) for column in ARRIVAL)
-    return first_per_key(changes, keys, [~edit, *arrival])
+    return first_per_key(changes, ["tx_id"], [~edit, *arrival])

@@ -1,6 +1,6 @@
 """The results of the capture jobs in DuckDB's SQL, as far as they do not depend on a hash or on JSON layout."""
 
-from tallybook.plans.shared_sql import CAPTURED, OPENED, utc_day
+from tallybook.plans.shared_sql import CAPTURED, DELIVERIES, OPENED, utc_day
 
 PUBLISHED_CHANGES = f"""
 WITH {CAPTURED},
@@ -37,3 +37,16 @@ SELECT {utc_day("msg_ts")} AS msg_day, partition_id, count(*) AS messages,
        min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
        sum(coalesce(octet_length(msg_value), 0))::BIGINT AS value_bytes
 FROM change_messages GROUP BY ALL"""
+
+COMPACT_TOPIC_FOR_REPLAY = f"""
+WITH {DELIVERIES},
+cutoff AS (SELECT TIMESTAMPTZ '2025-03-23 00:00:00+00' AS moment),
+needed AS (
+    SELECT partition_id, msg_offset,
+           row_number() OVER (PARTITION BY account_id ORDER BY event_seq DESC, msg_offset, partition_id) = 1 AS newest,
+           tx_id IN (SELECT tx_id FROM deliveries, cutoff WHERE msg_ts >= moment) AS repeated
+    FROM firsts)
+SELECT partition_id, msg_offset,
+       CASE WHEN msg_ts >= moment THEN 'recent' WHEN newest THEN 'balance' WHEN repeated THEN 'original' END AS reason,
+       value_bytes
+FROM cutoff, opened LEFT JOIN needed USING (partition_id, msg_offset) WHERE reason IS NOT NULL"""

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.times import now
 from tallybook.operators import fact_checks, facts
-from tallybook.operators.skew import attach
 from tallybook.plans.locations import open_store, output_folder
 from tallybook.schemas import FACTS, JOURNAL
-from tallybook.sources.folders import read_table, table_path
+from tallybook.sources.folders import has_table, read_table, table_path
 from tallybook.sources.tables import write_rows
 
 BACKFILLED_FACTS = FACTS.extended(reason="string")
@@ -24,21 +23,29 @@ def cluster_fact_table(
     A read of one account can then skip all other files by their statistics. Spark chooses the
     number of files from the size of the data, unless ``files`` is given.
     """
-    appended = read_table(spark, data_dir, FACTS)
-    row_no = F.col("_metadata.row_index")
-    ordered = facts.clustered(appended.withColumn("copy_no", row_no), F.col("copy_no"), files).drop("copy_no")
-    stored = write_rows(ordered, table_path(output_folder(spark, output_dir), FACTS))
-
-    rows = stored.select("*", F.col("_metadata.file_name").alias("file"), row_no.alias("row_no"))
-    # Spark numbers a file by the task that wrote it, and then by its place among that task's files.
-    numbers = [F.regexp_extract("file", pattern, 1).cast("bigint") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
-    listing = rows.select("file").distinct()
-    file_numbers = listing.withColumn("file_no", F.row_number().over(Window.orderBy(*numbers)).cast("bigint") - 1)
+    stored = _write_sorted(read_table(spark, data_dir, FACTS), output_folder(spark, output_dir), files)
+    return facts.with_stored_places(stored).select(*FACTS.columns, "file_no", "row_no")
+
+
+def account_fact_range(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    *,
+    account_id: str = "house-clearing",
+    first_seq: int = 20,
+    last_seq: int = 400,
+) -> DataFrame:
+    """Read one account's facts for a range of sequence numbers from the sorted table, skipping all other data.
 
-    before, after = appended.count(), stored.count()
-    if before != after:
-        raise RuntimeError(f"the sorted table has {after} rows instead of {before}")
-    return attach(rows, file_numbers, ["file"], ["row_no"]).select(*FACTS.columns, "file_no", "row_no")
+    ``table_dir`` is the output folder of :func:`cluster_fact_table` or ``maintain_sorted_facts``. Only
+    if it has no fact table yet are the facts of the data folder sorted into it first.
+    """
+    folder = output_folder(spark, table_dir)
+    if not has_table(spark, folder, FACTS):
+        _write_sorted(read_table(spark, data_dir, FACTS), folder)
+    wanted = (F.col("account_id") == account_id) & F.col("event_seq").between(first_seq, last_seq)
+    return read_table(spark, folder, FACTS).where(wanted)
 
 
 def deduplicate_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,3 +93,11 @@ def ingest_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_staleness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per path and day how many facts were already out of date when they were ingested."""
     return facts.daily_staleness(read_table(spark, data_dir, FACTS), read_table(spark, data_dir, JOURNAL))
+
+
+def _write_sorted(appended: DataFrame, folder: str, files: int | None = None) -> DataFrame:
+    stored = write_rows(facts.clustered(appended, files), table_path(folder, FACTS))
+    before, after = appended.count(), stored.count()
+    if before != after:
+        raise RuntimeError(f"the sorted table has {after} rows instead of {before}")
+    return stored

@@ -66,3 +66,5 @@ lags AS (
 SELECT source, {utc_day("ingested_at")} AS ingest_day, count(*) AS facts,
        count(*) FILTER (behind > 0) AS outdated_facts, max(behind) AS max_lag
 FROM lags GROUP BY ALL"""
+
+ACCOUNT_FACT_RANGE = "SELECT * FROM tx_facts WHERE account_id = 'house-clearing' AND event_seq BETWEEN 20 AND 400"

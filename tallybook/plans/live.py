@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import UTC, datetime
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,9 +92,13 @@ def stream_freshness_monitor(
     max_backlog: int = 100_000,
     feed: Feed = Feed(batches=3),
 ) -> DataFrame:
-    """Record each consumer group's throughput, backlog and end-to-end delay, and warn when it falls behind."""
+    """Record each consumer group's throughput, backlog and end-to-end delay, and warn when it falls behind.
+
+    A feed of several batches replays history by the topic's own clock. Any other watches the present.
+    """
+    clock = None if feed.batches > 1 and not feed.interval else partial(datetime.now, UTC)
     store = open_store(spark, data_dir, output_dir)
     limits = monitoring.FreshnessLimits(max_delay_seconds, max_backlog)
     for run in runs(spark, feed, data_dir, store.root, order_by="msg_ts"):
-        monitoring.start_freshness_monitor(store, run, table_path(data_dir, OFFSETS), limits).awaitTermination()
+        monitoring.start_freshness_monitor(store, run, table_path(data_dir, OFFSETS), limits, clock).awaitTermination()
     return store.read(monitoring.FRESHNESS)

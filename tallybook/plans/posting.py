@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.money import net_sum
 from tallybook.operators import posting
-from tallybook.operators.decoding import VIEW_PATH
-from tallybook.operators.journal import projection_status
 from tallybook.operators.requests import VALID, judge_requests, refused_requests, valid_requests
+from tallybook.operators.skew import attach
 from tallybook.plans.locations import open_store, output_folder, runs
-from tallybook.schemas import FACTS, JOURNAL, LINE_FIELDS, PROJECTION, REQUESTS, RUNNING
+from tallybook.schemas import FACTS, JOURNAL, LINE_FIELDS, NUMBER_FIELDS, PROJECTION, REQUESTS, RUNNING
 from tallybook.settings import or_default
 from tallybook.sources.folders import read_table, table_path
-from tallybook.sources.store import Store
 from tallybook.sources.tables import read_rows, write_rows
-from tallybook.sources.workspace import cached
-from tallybook.streaming.capture import Publisher
-from tallybook.streaming.ingest import start_ingest
+from tallybook.sources.workspace import cached, materialized
+from tallybook.streaming.ingest import TRACED_FACTS
+from tallybook.streaming.ledger import Ledger
 from tallybook.streaming.posting import POSTED_JOURNAL, post_batch, start_posting
-from tallybook.streaming.projection import start_projection
-from tallybook.streaming.runner import Feed, await_all
+from tallybook.streaming.runner import Feed
 
 # A receipt's members, as callers know them.
 _RECEIPT_MEMBERS = {
@@ -87,33 +86,47 @@ def posting_receipts(spark: SparkSession, data_dir: str, output_dir: str | None
     return spark.read.schema(documents.schema).json(path).toDF(*receipts.columns)
 
 
-def requests_to_balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def requests_to_balances(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Feed()
+) -> DataFrame:
     """Run the whole system: post the requests, publish the new lines, and consume them into facts and balances.
 
     Every stage saves its own progress, so a rerun completes whatever is left. The job fails unless
     the projection ends up equal to the running state of the accounts that were posted to.
     """
-    folder = output_folder(spark, output_dir)
-    ledger = open_store(spark, data_dir, f"{folder}/ledger", JOURNAL, RUNNING)
-    topics, facts, balances = (Store(spark, f"{folder}/{stage}") for stage in ("topics", "facts", "balances"))
-
-    post_batch(ledger, read_table(spark, data_dir, REQUESTS))
-    new_lines = ledger.appended(JOURNAL)
-    publisher = Publisher(topics)
-    publisher.publish_above_mark(new_lines, topics.marks.get("high_water"))
-    topic = topics.location(publisher.topic())
-    await_all(
-        [
-            start_ingest(facts, Feed(topic, f"{facts.root}/checkpoint"), VIEW_PATH),
-            start_projection(balances, Feed(topic, f"{balances.root}/checkpoint")),
-        ]
+    ledger = _run_ledger(spark, data_dir, output_dir, feed)
+    totals = ledger.facts.read(FACTS).groupBy("account_id")
+    totals = totals.agg(F.count("*").alias("facts"), net_sum("amount_cents").alias("net_cents"))
+    balances = ledger.balances.read(PROJECTION).select("account_id", "balance_cents", "last_event_seq")
+    return totals.join(balances, "account_id")
+
+
+def run_ledger_continuously(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Feed(batches=3)
+) -> DataFrame:
+    """Keep posting, publishing and both consumers going as requests arrive, and trace each posting through them.
+
+    With an interval the four stages run side by side until one is stopped. Otherwise each batch of
+    requests reaches facts and balances before the next lands, and every stage restarts in between.
+    """
+    ledger = _run_ledger(spark, data_dir, output_dir, feed)
+    requests = ledger.journal.appended(POSTED_JOURNAL).select("tx_id", "request_id")
+    balances = ledger.balances.read(PROJECTION).selectExpr(
+        "account_id", "last_event_seq AS projected_seq", "balance_cents AS projected_cents"
+    )
+    facts = attach(ledger.facts.read(TRACED_FACTS), materialized(balances), ["account_id"], ["tx_id"])
+    return facts.join(requests, "tx_id").select(
+        "request_id", "account_id", *NUMBER_FIELDS, "partition_id", "msg_offset", "projected_seq", "projected_cents"
     )
 
-    projection = balances.read(PROJECTION)
-    running = ledger.read(RUNNING).join(new_lines.select("account_id").distinct(), "account_id", "left_semi")
-    astray = projection_status(projection, running).where("status != 'in_sync'").first()
-    if astray:
-        raise RuntimeError(f"the projection does not equal the running state, for example: {astray}")
-    totals = facts.read(FACTS).groupBy("account_id")
-    totals = totals.agg(F.count("*").alias("facts"), net_sum("amount_cents").alias("net_cents"))
-    return totals.join(projection.select("account_id", "balance_cents", "last_event_seq"), "account_id")
+
+def _run_ledger(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed) -> Ledger:
+    folder = output_folder(spark, output_dir)
+    ledger = Ledger(open_store(spark, data_dir, f"{folder}/ledger", JOURNAL, RUNNING), folder)
+    for run in runs(spark, feed, data_dir, ledger.journal.root, REQUESTS, "request_id"):
+        ledger.run(run)
+        if run.interval:
+            # Postings that were under way when the stages stopped are taken to the end.
+            ledger.run(replace(run, interval=None))
+    ledger.require_in_step()
+    return ledger

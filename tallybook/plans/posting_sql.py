@@ -65,3 +65,9 @@ WITH {_POSTED}
 SELECT account_id, count(*) AS facts, sum(amount_cents)::BIGINT AS net_cents,
        arg_max(balance_after, event_seq) AS balance_cents, max(event_seq) AS last_event_seq
 FROM posted GROUP BY account_id"""
+
+PROJECTED_POSTINGS = f"""
+WITH {_POSTED}
+SELECT request_id, account_id, amount_cents, event_seq, balance_after,
+       max(event_seq) OVER account AS projected_seq, arg_max(balance_after, event_seq) OVER account AS projected_cents
+FROM posted WINDOW account AS (PARTITION BY account_id)"""

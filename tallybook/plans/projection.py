@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.money import to_cents
 from tallybook.functions.times import now
 from tallybook.operators import decoding, journal, projection
-from tallybook.operators.offsets import is_unread, positions_by_group, positions_of
+from tallybook.operators.offsets import is_unread, positions_of
 from tallybook.operators.projection import BALANCE_COLUMNS
 from tallybook.operators.requests import named_accounts
 from tallybook.plans.locations import open_store, output_folder, runs
@@ -21,7 +21,7 @@ from tallybook.sources.topic import read_topic
 from tallybook.sources.workspace import cached, materialized
 from tallybook.streaming import projection as consumer
 from tallybook.streaming.projection import DEFAULT_GROUP
-from tallybook.streaming.runner import Feed
+from tallybook.streaming.runner import RETIRE_CHECKPOINT, Feed
 
 _BALANCE_TYPES = {column: PROJECTION.types[column] for column in BALANCE_COLUMNS}
 
@@ -63,15 +63,10 @@ def replay_rebuild_projection(
     """Rebuild the projection and processed set from the whole topic, under a new group and in a new place.
 
     The end offsets are saved with them, so :func:`project_balances_stream` can go on from there
-    when it is given the same output folder and group.
+    when it is given the same output folder and group. A folder that any other job has written is refused.
     """
     store = open_store(spark, data_dir, output_dir)
-    others = set(positions_by_group(store.read(OFFSETS))) - {group}
-    if others:
-        raise ValueError(f"{store.root} holds the live state of {sorted(others)}; rebuild somewhere else")
-    messages = read_topic(spark, or_default(source, table_path(data_dir, MESSAGES)))
-    with cached(consumer.triage(messages)) as triaged:
-        consumer.apply_batch(store, triaged, group, marks={})
+    consumer.rebuild(store, read_topic(spark, or_default(source, table_path(data_dir, MESSAGES))), group)
     return store.read(PROJECTION).drop("updated_at")
 
 
@@ -118,11 +113,16 @@ def repair_projection(spark: SparkSession, data_dir: str, output_dir: str | None
 def record_processed_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, group: str = DEFAULT_GROUP
 ) -> DataFrame:
-    """Add the new ids of a group's backlog to the processed set, and return each with its first delivery."""
-    store = _consumer_state(spark, data_dir, output_dir)
-    events = decoding.events(_backlog(store, data_dir, group))
-    fresh = projection.unprocessed(events, store.read(PROCESSED), deliveries=F.count("*"))
-    store.commit({TRACED_IDS: fresh.withColumn("applied_at", now())})
+    """Add the new ids of a group's backlog to the processed set, and return each with its first delivery.
+
+    Their balances are merged in the same commit, since the consumer will never look at these ids again.
+    """
+    store, stamp = _consumer_state(spark, data_dir, output_dir), now()
+    events = decoding.events(_backlog(store, data_dir, group), "event_seq", "balance_after")
+    with cached(projection.unprocessed(events, store.read(PROCESSED), deliveries=F.count("*"))) as fresh:
+        actions = projection.merge_actions(projection.newest_balances(fresh), store.read(PROJECTION))
+        recorded, balances = fresh.withColumn("applied_at", stamp), projection.changed_rows(actions, stamp)
+        store.commit({TRACED_IDS: recorded, PROJECTION: balances}, marks=RETIRE_CHECKPOINT)
     return store.last_appended(TRACED_IDS).drop("applied_at")
 
 
@@ -132,16 +132,15 @@ def prune_processed_ids(
     """Drop the old processed ids whose redelivery would be refused as stale anyway, and return the rest."""
     store = _consumer_state(spark, data_dir, output_dir)
     lines, balances = read_table(spark, data_dir, JOURNAL), store.read(PROJECTION)
-    store.commit(replace={KEPT_IDS: journal.ids_worth_keeping(store.read(PROCESSED), lines, balances, recent_hours)})
+    kept = journal.ids_worth_keeping(store.read(PROCESSED), lines, balances, recent_hours)
+    store.commit(replace={KEPT_IDS: kept}, marks=RETIRE_CHECKPOINT)
     return store.read(KEPT_IDS)
 
 
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain of every delivery whether a consumer that starts empty applies it, or finds it stale or duplicate."""
     events = decoding.events(read_table(spark, data_dir, MESSAGES), "event_seq")
-    with cached(events) as decoded:
-        flagged = materialized(projection.with_repeat_flag(decoded, ["tx_id"]))
-    return projection.outcomes(flagged).select(*events.columns, "previous_seq", "outcome")
+    return projection.outcomes(materialized(events)).select(*events.columns, "previous_seq", "outcome")
 
 
 def balance_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -45,7 +45,7 @@ envelopes AS (
 opened AS MATERIALIZED (
     SELECT partition_id, msg_offset, msg_ts, form, key_account,
            coalesce(octet_length(msg_value), 0) AS value_bytes,
-           envelope ->> 'op' AS op,
+           envelope ->> 'op' AS op, TRY_CAST(envelope ->> '$.source.pos' AS BIGINT) AS source_pos,
            coalesce(json_type(envelope, '$.after'), 'NULL') AS after_type,
            CASE WHEN after_type = 'OBJECT' THEN envelope -> 'after' END AS after_image,
            CASE WHEN json_type(envelope, '$.before') = 'OBJECT' THEN envelope -> 'before' END AS before_image

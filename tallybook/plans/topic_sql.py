@@ -109,16 +109,23 @@ FROM deliveries GROUP BY account_id HAVING wrong_keys > 0 OR partitions_used > 1
 AUDIT_CAPTURE_GAPS = f"""
 WITH {OPENED}, {CAPTURED},
 sent AS (
-    SELECT replace(op, 'r', 'c') AS kind, CASE WHEN op = 'd' THEN before_image ELSE after_image END AS image
+    SELECT source_pos, CASE WHEN op = 'd' THEN before_image ELSE after_image END AS image,
+           (replace(op, 'r', 'c'), {truncated("image ->> 'id'")}, image ->> 'account_id', image ->> 'tx_id',
+            {truncated("image ->> 'amount_cents'")}, {truncated("image ->> 'event_seq'")},
+            {truncated("image ->> 'balance_after'")}, TRY_CAST(image ->> 'created_at' AS TIMESTAMPTZ)) AS change
     FROM opened),
-logged AS (SELECT *, CASE WHEN op = 'd' THEN before_row ELSE after_row END AS line FROM captured)
+logged AS (
+    SELECT *,
+           (op, row_id, line.account_id, line.tx_id, line.amount_cents, line.event_seq, line.balance_after,
+            line.created_at) AS change
+    FROM (SELECT *, CASE WHEN op = 'd' THEN before_row ELSE after_row END AS line FROM captured)),
+unnamed AS (
+    SELECT *, row_number() OVER (PARTITION BY change ORDER BY log_pos) AS occurrence FROM logged l
+    WHERE NOT EXISTS (SELECT 1 FROM sent s WHERE s.change = l.change AND source_pos = log_pos))
 SELECT log_pos, committed_at, op, row_id AS id, line.account_id,
        CASE WHEN committed_at <= (SELECT max(msg_ts) FROM change_messages) THEN 'lost' ELSE 'pending' END AS status
-FROM logged
-WHERE NOT EXISTS (
-    SELECT 1 FROM sent
-    WHERE kind = op AND {truncated("image ->> 'id'")} IS NOT DISTINCT FROM row_id
-      AND {truncated("image ->> 'amount_cents'")} IS NOT DISTINCT FROM line.amount_cents)"""
+FROM unnamed l
+WHERE occurrence > (SELECT count(*) FROM sent s WHERE s.change = l.change AND source_pos IS NULL)"""
 
 AUDIT_SKIPPED_EVENTS = f"""
 WITH {DELIVERIES},

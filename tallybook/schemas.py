@@ -11,11 +11,13 @@ class Table:
     """A table's name and column types.
 
     ``key`` is set on tables whose rows are updated in place; tables without one are only appended to.
+    ``order`` is set where the stored order of the rows has a meaning, which merging them must keep.
     """
 
     name: str
     types: Mapping[str, str] = field(compare=False)
     key: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -33,9 +35,9 @@ class Table:
         return replace(self, name=name)
 
 
-def table(name: str, key: tuple[str, ...] = (), **types: str) -> Table:
+def table(name: str, key: tuple[str, ...] = (), order: tuple[str, ...] = (), **types: str) -> Table:
     """Declare a table with one keyword per column."""
-    return Table(name, types, key)
+    return Table(name, types, key, order)
 
 
 # The database's names for the journal and the running state, and the prefix of their topics.

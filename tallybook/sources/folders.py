@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.schemas import Table
+from tallybook.sources.files import Files
 from tallybook.sources.store import Store
 from tallybook.sources.tables import read_rows
 
@@ -14,6 +15,10 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    return Store(spark, data_dir).has(table) or Files(spark, data_dir).exists(table_path(data_dir, table))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table of a data folder, or the committed one if the folder is where another job keeps its state."""
     store = Store(spark, data_dir)

@@ -8,7 +8,7 @@ atomic renames.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from copy import deepcopy
 from types import MappingProxyType
@@ -37,13 +37,14 @@ class Store:
     """The committed tables of one job, and its marks: small values such as the last batch written.
 
     A table is a base and the parts that commits added to it. Once a keyed table has
-    ``compact_after`` parts it is rewritten, which keeps reading it cheap.
+    ``compact_after`` parts it is rewritten, and so many small parts of any other are merged, which
+    keeps reading them and the list of their parts cheap.
     """
 
     def __init__(self, spark: SparkSession, root: str, compact_after: int = 16):
         self.spark = spark
         self.root = root
-        self._compact_after = compact_after
+        self.compact_after = compact_after
         self._files = Files(spark, root)
         latest = self._files.matches(f"{root}/commits/*", last=1)
         empty = {"version": 0, "bases": {}, "parts": {}, "marks": {}}
@@ -69,8 +70,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the latest commit."""
-        base, parts = self._summary["bases"].get(table.name), self._parts(table)
-        rows = self._rows(table, [base] if base else [])
+        rows, parts = self._rows(table, self._base(table)), self._parts(table)
         if not parts:
             return rows
         if not table.key:
@@ -89,6 +89,17 @@ class Store:
         """The rows of the commit that has just added to a table."""
         return self._rows(table, self._parts(table)[-1:])
 
+    def parts(self, table: Table, skip: int = 0) -> list[DataFrame]:
+        """An append-only table as its base and its parts, oldest first."""
+        return [read_rows(self.spark, table, folder) for folder in self.folders(table)[skip:]]
+
+    def folders(self, table: Table) -> list[str]:
+        return [self._folder(part) for part in self._base(table) + self._parts(table)]
+
+    def part_versions(self, table: Table) -> list[int]:
+        """The commit that wrote each of :meth:`parts`, or 0 for a base from outside."""
+        return [part.get("version", 0) for part in self._base(table) + self._parts(table)]
+
     def location(self, table: Table) -> str:
         """A glob over all rows ever appended to a table, for any Parquet reader or file stream."""
         return f"{self.root}/commits/*/changes/{table.name}"
@@ -111,42 +122,64 @@ class Store:
             summary["bases"][table.name], summary["parts"][table.name] = base, []
         self._write(writes, summary)
 
-        fragmented = [table for table in changes if table.key and len(self._parts(table)) >= self._compact_after]
+        fragmented = [table for table in changes if table.key and len(self._parts(table)) >= self.compact_after]
         if fragmented:
             self.compact(*fragmented)
+        for table in changes:
+            if not table.key:
+                self._merge_small_parts(table)
 
     def compact(self, *tables: Table) -> None:
         """Rewrite tables as one folder each. Older commits stay on disk for readers that still use them."""
         self.commit(replace={table: self.read(table) for table in tables})
 
-    def merge_small_parts(self, table: Table) -> None:
-        """Keep an append-only table that is read with every batch in few folders, without rewriting its bulk.
-
-        Only parts that stand for equally many commits are merged, so a row is rewritten just a few times.
-        """
-        while True:
-            older, newest = self._parts(table)[: -self._compact_after], self._parts(table)[-self._compact_after :]
-            sizes = [part["commits"] for part in newest]
-            if len(sizes) < self._compact_after or len(set(sizes)) > 1:
-                return
-            merged = {"version": self.version + 1, "folder": f"merged/{table.name}", "commits": sum(sizes)}
-            summary = deepcopy(self._summary)
-            summary["parts"][table.name] = [*older, merged]
-            self._write({merged["folder"]: self._rows(table, newest)}, summary)
+    def merge_parts(self, table: Table, skip: int, arrange: Callable[[DataFrame], DataFrame], marks: Marks) -> None:
+        """Rewrite all but the first ``skip`` of :meth:`parts` as one, in the order that ``arrange`` gives the rows."""
+        base, summary = self._base(table), deepcopy(self._summary)
+        parts = base + self._parts(table)
+        merged = self._merged(table, parts[skip:])
+        if not skip:
+            summary["bases"].pop(table.name, None)
+        summary["parts"][table.name] = [*parts[len(base) : skip], merged]
+        summary["marks"].update(marks)
+        self._write({merged["folder"]: arrange(self._rows(table, parts[skip:]))}, summary)
 
     def publish(self, draft: str, version: int) -> None:
         """The last step of a commit, and the only one that readers can notice."""
         self._files.rename(draft, self._commit_folder(version))
 
+    def _base(self, table: Table) -> list[dict]:
+        return [self._summary["bases"][table.name]] if table.name in self._summary["bases"] else []
+
     def _parts(self, table: Table) -> list[dict]:
         return self._summary["parts"].get(table.name, [])
 
     def _commit_folder(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}"
 
+    def _folder(self, part: dict) -> str:
+        return part.get("outside") or f"{self._commit_folder(part['version'])}/{part['folder']}"
+
     def _rows(self, table: Table, parts: list[dict]) -> DataFrame:
-        paths = (part.get("outside") or f"{self._commit_folder(part['version'])}/{part['folder']}" for part in parts)
-        return read_rows(self.spark, table, *paths)
+        return read_rows(self.spark, table, *map(self._folder, parts))
+
+    def _merge_small_parts(self, table: Table) -> None:
+        """Merge parts that stand for equally many commits, so that a row is rewritten just a few times.
+
+        The newest part is left as it is, for :meth:`last_appended`.
+        """
+        while len(parts := self._parts(table)) > self.compact_after:
+            older, small = parts[: -self.compact_after - 1], parts[-self.compact_after - 1 : -1]
+            if len({part["commits"] for part in small}) > 1:
+                return
+            rows, summary = self._rows(table, small), deepcopy(self._summary)
+            merged = self._merged(table, small)
+            summary["parts"][table.name] = [*older, merged, parts[-1]]
+            self._write({merged["folder"]: rows.orderBy(*table.order) if table.order else rows}, summary)
+
+    def _merged(self, table: Table, parts: list[dict]) -> dict:
+        commits = sum(part.get("commits", 1) for part in parts)
+        return {"version": self.version + 1, "folder": f"merged/{table.name}", "commits": commits}
 
     def _write(self, folders: Mapping[str, DataFrame], summary: dict) -> None:
         """Write the folders of the next commit side by side, and publish it if all succeed."""

@@ -6,6 +6,9 @@ Spark's Kafka connector, which must be on the class path. Any other address is a
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+from contextlib import closing
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,8 @@ from tallybook.sources.tables import read_rows
 JOURNAL_TOPIC = f"{TOPIC_PREFIX}.{JOURNAL_SOURCE}"
 DEFAULT_BROKERS = "localhost:9092"
 
+_EARLIEST = -2
+
 
 def is_broker(address: str) -> bool:
     return address.startswith("kafka://")
@@ -68,9 +73,28 @@ def read_topic(spark: SparkSession, address: str) -> DataFrame:
     return read_rows(spark, MESSAGES, address)
 
 
-def follow_broker(spark: SparkSession, address: str) -> DataFrame:
-    """The topic at a broker address as a stream, from its earliest message."""
-    return from_broker_records(spark.readStream.format("kafka").options(**_reading(spark, address)).load())
+def follow_broker(spark: SparkSession, address: str, positions: Mapping[int, int], block_size: int) -> DataFrame:
+    """The topic at a broker address as a stream."""
+    options = stream_options(spark, address, positions, block_size)
+    return from_broker_records(spark.readStream.format("kafka").options(**options).load())
+
+
+def stream_options(spark: SparkSession, address: str, positions: Mapping[int, int], block_size: int) -> dict[str, str]:
+    """Connector options that seek to ``positions``, or a partition's start, and take a block per batch."""
+    options = {"maxOffsetsPerTrigger": str(block_size), **_reading(spark, address)}
+    if positions:
+        # The connector wants an offset for every partition, or for none.
+        starts = {number: positions.get(number, _EARLIEST) for number in range(partition_count(spark, options))}
+        options["startingOffsets"] = json.dumps({options["subscribe"]: starts})
+    return options
+
+
+def partition_count(spark: SparkSession, options: Mapping[str, str]) -> int:
+    """Ask the broker how many partitions the subscribed topic has."""
+    settings = {key.removeprefix("kafka."): value for key, value in options.items() if key.startswith("kafka.")}
+    topic = options["subscribe"]
+    with closing(getattr(spark._jvm, "org.apache.kafka.clients.admin.AdminClient").create(settings)) as admin:
+        return len(admin.describeTopics([topic]).allTopicNames().get()[topic].partitions())
 
 
 def _reading(spark: SparkSession, address: str) -> dict[str, str]:

@@ -54,18 +54,25 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for the actions inside the block. Lost blocks are recomputed from lineage."""
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep what the first action inside the block computes for the others. Lost blocks are recomputed from lineage."""
     with session_defaults(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
     try:
-        _CACHED_COUNTS[rows] = rows.count()
         yield rows
     finally:
         _CACHED_COUNTS.pop(rows, None)
         rows.unpersist()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute and count rows now, for the actions inside the block."""
+    with persisted(rows):
+        _CACHED_COUNTS[rows] = rows.count()
+        yield rows
+
+
 def row_count(rows: DataFrame) -> int:
     """The number of rows, which takes no job for those that :func:`cached` has just counted."""
     return _CACHED_COUNTS[rows] if rows in _CACHED_COUNTS else rows.count()

@@ -15,7 +15,7 @@ from tallybook.schemas import JOURNAL_SOURCE, MESSAGES, ROW_LOG, TOPIC_PREFIX, T
 from tallybook.sources.store import Marks, Store
 from tallybook.sources.tables import read_rows
 from tallybook.sources.topic import send_to_broker
-from tallybook.sources.workspace import cached
+from tallybook.sources.workspace import persisted
 from tallybook.streaming.runner import Feed, start_committing
 
 
@@ -38,16 +38,17 @@ class Publisher:
     def publish(self, changes: DataFrame, marks: Marks) -> None:
         """Append changes to their topics, and save each partition's new end with them."""
         topics, ends = {}, {}
-        with cached(encoding.addressed(changes, self.partitions)) as outgoing:
+        with persisted(encoding.addressed(changes, self.partitions)) as outgoing:
+            counts = outgoing.groupBy(encoding.topic_name(self.prefix), "partition_id").count().collect()
             for table in self.tables:
                 topic, of_table = self.topic(table), outgoing.where(encoding.is_from(table))
                 mark = f"end_offsets:{topic.name}"
-                starts = self.store.marks.get(mark, [0] * self.partitions)
+                starts = dict(enumerate(self.store.marks.get(mark, [0] * self.partitions)))
                 if len(starts) != self.partitions:
                     raise ValueError(f"{topic.name} has {len(starts)} partitions, not {self.partitions}")
-                sent = dict(of_table.groupBy("partition_id").count().collect())
-                topics[topic] = encoding.as_messages(of_table, table, self.prefix, starts, now())
-                ends[mark] = [start + sent.get(partition, 0) for partition, start in enumerate(starts)]
+                sent = {partition: count for name, partition, count in counts if name == topic.name}
+                topics[topic] = encoding.as_messages(of_table, sum(sent.values()), table, self.prefix, starts, now())
+                ends[mark] = [start + sent.get(partition, 0) for partition, start in starts.items()]
                 if self.broker:
                     send_to_broker(topics[topic], self.broker)
             self.store.commit(topics, marks={**marks, **ends})

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
-from operator import or_
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybook.functions.times import HOUR, SECOND, at_micros
+from tallybook.functions.times import HOUR, SECOND, at_micros, epoch_micros
 from tallybook.operators.decoding import decode_field, open_envelopes
-from tallybook.operators.offsets import Positions, is_read, is_unread, positions_by_group
+from tallybook.operators.offsets import for_each_group
+from tallybook.operators.skew import attach
 from tallybook.schemas import MESSAGES, OFFSETS, table
 from tallybook.sources.store import Marks, Store
 from tallybook.sources.tables import read_rows
+from tallybook.sources.workspace import cached
 from tallybook.streaming.projection import DEFAULT_GROUP
 from tallybook.streaming.runner import Feed, start_committing
 
@@ -36,6 +39,9 @@ FRESHNESS = table(
     warning="string",
 )
 UNREAD = table("unread_messages", partition_id="bigint", msg_offset="bigint", posted_at="timestamp")
+SEEN_OFFSETS = table("seen_offsets", group_id="string", partition_id="bigint", next_offset="bigint")
+
+_READER = ["group_id", "partition_id"]
 
 
 @dataclass(frozen=True)
@@ -46,42 +52,98 @@ class FreshnessLimits:
     backlog_messages: int
 
 
-def start_freshness_monitor(store: Store, feed: Feed, offsets_path: str, limits: FreshnessLimits) -> StreamingQuery:
-    """With each batch of the topic, read the groups' offsets afresh and append one ``FRESHNESS`` row per group.
+class _Period(NamedTuple):
+    """The time between two observations, in epoch microseconds, and how many messages arrived in it."""
+
+    start: int
+    end: int
+    arrived: int
+
 
-    Time is the topic's clock, its newest ``msg_ts``. ``read_messages`` is what the group committed
-    since the previous observation. The delay is the age of the oldest posting that it has not
-    reached, which is how far its output is out of date from end to end. Partitions where it never
-    committed would hide that delay, so they are reported apart, as ``unclaimed_messages``. Only the
-    positions of messages that some group still lacks are kept.
+def start_freshness_monitor(
+    store: Store, feed: Feed, offsets_path: str, limits: FreshnessLimits, clock: Callable[[], datetime] | None = None
+) -> StreamingQuery:
+    """At every trigger, also on a quiet topic, read the groups' offsets and append one ``FRESHNESS`` row per group.
+
+    Time is what ``clock`` says, or for a replay of history the topic's newest ``msg_ts``. Commits
+    from after that time are not used, so a group is reported from its first commit on.
+    ``read_messages`` is what it committed since the previous observation. The delay is the age of the
+    oldest posting that it has not reached, which is how far its output is out of date from end to
+    end. Partitions where it never committed would hide that delay, so they are reported apart, as
+    ``unclaimed_messages``. Only the positions of messages that some group still lacks are kept.
     """
+
+    def observe(batch: DataFrame, marks: Marks) -> None:
+        arrivals, sent = batch.where(F.col("tick").isNull()).drop("tick"), F.unix_micros("msg_ts")
+        arrived, oldest, newest = arrivals.agg(F.count("*"), F.min(sent), F.max(sent)).first()
+        moment = epoch_micros(clock()) if clock else newest
+        if moment is not None:
+            since = store.marks.get("clock", oldest if arrived else moment)
+            _observe(store, offsets_path, limits, arrivals, _Period(since, max(since, moment), arrived), marks)
+
     opened = open_envelopes(feed.follow(store.spark, MESSAGES), ["created_at"])
     # A snapshot or an edit is news when it is sent, however old its line is.
     posted_at = F.coalesce(F.when(F.col("op") == "c", decode_field("created_at")), "msg_ts")
     positions = opened.select("partition_id", "msg_offset", posted_at.alias("posted_at"), "msg_ts")
-    return start_committing(positions, feed, store, partial(_observe, store, offsets_path, limits))
-
-
-def _observe(store: Store, offsets_path: str, limits: FreshnessLimits, batch: DataFrame, marks: Marks) -> None:
-    sent = F.unix_micros("msg_ts")
-    arrived, oldest, newest = batch.agg(F.count("*"), F.min(sent), F.max(sent)).first()
-    groups = positions_by_group(read_rows(store.spark, OFFSETS, offsets_path))
-    if not arrived or not groups:
-        # There is nothing to report, but the messages are backlog for any group that appears later.
-        store.commit({UNREAD: batch}, marks=marks)
-        return
-    observation = store.marks.get("observation", 0) + 1
-    since = store.marks.get("clock", oldest)
-    clock = max(since, newest)
-    earlier = {group: dict(positions) for group, positions in store.marks.get("positions", {}).items()}
-
-    known = store.read(UNREAD).withColumn("is_new", F.lit(False))
-    messages = known.unionByName(batch.drop("msg_ts").withColumn("is_new", F.lit(True)))
-    standings = [_standing(group, positions, earlier.get(group, {})) for group, positions in groups.items()]
-    observed = messages.agg(F.array(*standings).alias("groups")).select(F.inline("groups"))
+    ticks = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    both = positions.unionByName(ticks.selectExpr("value AS tick"), allowMissingColumns=True)
+    return start_committing(both, feed, store, observe)
+
+
+def _observe(
+    store: Store, offsets_path: str, limits: FreshnessLimits, arrivals: DataFrame, period: _Period, marks: Marks
+) -> None:
+    with cached(_offsets_as_of(store, offsets_path, period.end)) as offsets:
+        has_moved = ~F.col("next_offset").eqNullSafe(F.col("earlier_offset"))
+        commits, moved = offsets.agg(F.count("next_offset"), F.count_if(has_moved)).first()
+        if not commits:
+            # There is nothing to report, but the messages are backlog for any group that appears later.
+            store.commit({UNREAD: arrivals}, marks={**marks, "clock": period.start})
+            return
+        known = store.read(UNREAD).withColumn("is_new", F.lit(False))
+        messages = known.unionByName(arrivals.drop("msg_ts").withColumn("is_new", F.lit(True)))
+        observation = store.marks.get("observation", 0) + 1
+        report = _report(_standings(messages, offsets), period, limits).withColumn("observation", F.lit(observation))
+        marks = {**marks, "clock": period.end, "observation": observation}
+        if moved:
+            store.commit({FRESHNESS: report}, {UNREAD: _still_lacking(messages, offsets), SEEN_OFFSETS: offsets}, marks)
+        else:
+            store.commit({FRESHNESS: report, UNREAD: _still_lacking(arrivals, offsets)}, marks=marks)
+    warned = store.last_appended(FRESHNESS).where(F.col("warning").isNotNull())
+    for row in warned.select("group_id", "warning", "delay_seconds", "backlog_messages").take(commits):
+        _log.warning("%s: %s, with a delay of %.0f s and a backlog of %d", *row)
+
+
+def _offsets_as_of(store: Store, offsets_path: str, moment: int) -> DataFrame:
+    """Per group and partition the last ``next_offset`` known at a moment, and the one of the last observation."""
+    commit = F.when(F.col("committed_at") <= at_micros(moment), F.struct("committed_at", "next_offset"))
+    latest = read_rows(store.spark, OFFSETS, offsets_path).groupBy(*_READER).agg(F.max(commit).alias("commit"))
+    return latest.join(store.read(SEEN_OFFSETS), _READER, "left").selectExpr(
+        *_READER, "next_offset AS earlier_offset", "coalesce(commit.next_offset, next_offset) AS next_offset"
+    )
+
+
+def _standings(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    unread, claimed = F.col("unread"), F.col("next_offset").isNotNull()
+    newly_read = ~unread & F.expr("is_new OR coalesce(msg_offset >= earlier_offset, true)")
+    counts = (
+        for_each_group(messages, offsets)
+        .groupBy("group_id")
+        .agg(
+            F.count_if(newly_read).alias("read_messages"),
+            F.count_if(unread).alias("backlog_messages"),
+            F.count_if(~claimed).alias("unclaimed_messages"),
+            F.min(F.when(claimed & unread, F.col("posted_at"))).alias("oldest_unread"),
+            F.min(F.when(~claimed, F.col("posted_at"))).alias("oldest_unclaimed"),
+        )
+    )
+    groups = offsets.where(claimed).select("group_id").distinct()
+    return groups.join(counts, "group_id", "left").fillna(0)
+
 
+def _report(standings: DataFrame, period: _Period, limits: FreshnessLimits) -> DataFrame:
     def age(column: str) -> Column:
-        return F.greatest(clock - F.unix_micros(column), F.lit(0)) / SECOND
+        return F.greatest(period.end - F.unix_micros(column), F.lit(0)) / SECOND
 
     behind = (age("oldest_unread") > limits.delay_seconds) | (F.col("backlog_messages") > limits.backlog_messages)
     warning = (
@@ -89,36 +151,21 @@ def _observe(store: Store, offsets_path: str, limits: FreshnessLimits, batch: Da
         .when(behind, "facts_behind")
         .when(age("oldest_unclaimed") > limits.delay_seconds, "unclaimed_partitions")
     )
-    report = observed.withColumns(
+    return standings.withColumns(
         {
-            "observation": F.lit(observation),
-            "observed_at": at_micros(clock),
-            "arrived_messages": F.lit(arrived),
-            "read_per_hour": F.try_divide("read_messages", F.lit((clock - since) / HOUR)),
+            "observed_at": at_micros(period.end),
+            "arrived_messages": F.lit(period.arrived),
+            "read_per_hour": F.try_divide("read_messages", F.lit((period.end - period.start) / HOUR)),
             "delay_seconds": age("oldest_unread"),
             "warning": warning,
         }
     )
-    unread = messages.where(reduce(or_, map(is_unread, groups.values())))
-    saved = {"clock": clock, "positions": {group: list(positions.items()) for group, positions in groups.items()}}
-    store.commit({FRESHNESS: report}, {UNREAD: unread}, {**marks, **saved, "observation": observation})
-    _log_warnings(store.last_appended(FRESHNESS), len(groups))
 
 
-def _log_warnings(report: DataFrame, groups: int) -> None:
-    warned = report.where(F.col("warning").isNotNull())
-    for row in warned.select("group_id", "warning", "delay_seconds", "backlog_messages").take(groups):
-        _log.warning("%s: %s, with a delay of %.0f s and a backlog of %d", *row)
-
-
-def _standing(group: str, positions: Positions, earlier: Positions) -> Column:
-    newly_read = is_read(positions) & (F.col("is_new") | is_unread(earlier))
-    claimed = F.col("partition_id").isin(*positions)
-    return F.struct(
-        F.lit(group).alias("group_id"),
-        F.count_if(newly_read).alias("read_messages"),
-        F.count_if(is_unread(positions)).alias("backlog_messages"),
-        F.count_if(~claimed).alias("unclaimed_messages"),
-        F.min(F.when(claimed & is_unread(positions), F.col("posted_at"))).alias("oldest_unread"),
-        F.min(F.when(~claimed, F.col("posted_at"))).alias("oldest_unclaimed"),
-    )
+def _still_lacking(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    """The messages that not all groups have read."""
+    readers = F.count("next_offset").alias("readers")
+    slowest = offsets.groupBy("partition_id").agg(F.min("next_offset").alias("slowest"), readers)
+    read_by_all = slowest.where(F.col("readers") == offsets.agg(F.count_distinct("group_id")).scalar())
+    located = attach(messages, read_by_all, ["partition_id"], ["msg_offset"])
+    return located.where("coalesce(msg_offset >= slowest, true)")

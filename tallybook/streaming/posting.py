@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +13,8 @@ from tallybook.operators.skew import narrowed
 from tallybook.schemas import JOURNAL, REFUSED_REQUESTS, REQUESTS, RUNNING
 from tallybook.sources.store import Marks, Store
 from tallybook.sources.workspace import cached, row_count
-from tallybook.streaming.runner import Feed, start_committing
+from tallybook.streaming.memory import first_ever, own_rows, stored_ids, with_tallies
+from tallybook.streaming.runner import RETIRE_CHECKPOINT, Feed, own_checkpoint, start_committing
 
 POSTED_JOURNAL = JOURNAL.extended(request_id="bigint")
 
@@ -23,25 +22,34 @@ POSTED_JOURNAL = JOURNAL.extended(request_id="bigint")
 def post_batch(store: Store, requests: DataFrame) -> None:
     """Append the valid requests to the journal, advance the running state and quarantine the rest, in one commit."""
     with cached(judge_requests(requests)) as judged:
-        _post(store, judged, {})
+        identified = _identified(judged)
+        posted = narrowed(store.read(JOURNAL), identified.select("tx_id"), row_count(judged))
+        _post(store, judged, posting.unposted(identified, posted), RETIRE_CHECKPOINT)
 
 
 def start_posting(store: Store, feed: Feed) -> StreamingQuery:
-    """Post requests as they land: in ``request_id`` order within a batch, and batch after batch."""
+    """Post requests as they land: in ``request_id`` order within a batch, and batch after batch.
+
+    The journal's transaction ids are read once, into the streaming state.
+    """
+
+    def post(batch: DataFrame, marks: Marks) -> None:
+        judged = own_rows(batch)
+        _post(store, judged, first_ever(_identified(judged).drop("received_at"), batch, ["request_id"]), marks)
+
+    feed = own_checkpoint(store, feed)
     judged = judge_requests(feed.follow(store.spark, REQUESTS))
-    return start_committing(judged, feed, store, partial(_post, store))
-
-
-def _post(store: Store, judged: DataFrame, marks: Marks) -> None:
-    store.merge_small_parts(POSTED_JOURNAL)
-    journal = store.read(JOURNAL)
-    last_id = store.marks.get("last_id") or journal.agg(F.max("id")).first()[0] or 0
-    requests = posting.with_transaction_ids(valid_requests(judged))
-    posted = narrowed(journal, requests.select("tx_id"), row_count(judged))
-    with (
-        cached(posting.unposted(requests, posted)) as postings,
-        cached(posting.number_and_balance(postings, store.read(RUNNING))) as numbered,
-    ):
+    tallied = with_tallies(judged, ["request_id"], _identified, stored_ids(store, feed, JOURNAL))
+    return start_committing(tallied, feed, store, post, mode="update")
+
+
+def _identified(judged: DataFrame) -> DataFrame:
+    return posting.with_transaction_ids(valid_requests(judged))
+
+
+def _post(store: Store, judged: DataFrame, unposted: DataFrame, marks: Marks) -> None:
+    last_id = store.marks.get("last_id") or store.read(JOURNAL).agg(F.max("id")).first()[0] or 0
+    with cached(unposted) as postings, cached(posting.number_and_balance(postings, store.read(RUNNING))) as numbered:
         lines, last_id = posting.with_line_ids(numbered, last_id)
         changes = {
             POSTED_JOURNAL: lines.withColumn("created_at", now()),

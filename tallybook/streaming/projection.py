@@ -12,15 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybook.functions.money import widened
 from tallybook.functions.times import now
 from tallybook.operators import projection
-from tallybook.operators.decoding import accepted, triage_events
-from tallybook.operators.offsets import is_read, is_unread
+from tallybook.operators.decoding import accepted, rejected, triage_events
+from tallybook.operators.offsets import advanced_offsets, is_read, is_unread
 from tallybook.operators.skew import narrowed
 from tallybook.operators.topic import even_stops
-from tallybook.schemas import PROCESSED, PROJECTION, table
+from tallybook.schemas import ARRIVAL, PROCESSED, PROJECTION, REJECTED_MESSAGES, table
 from tallybook.sources.store import Changes, Marks, Store
+from tallybook.sources.tables import read_rows
 from tallybook.sources.workspace import cached, row_count
-from tallybook.streaming.consumer import commit_consumed, follow_unread
-from tallybook.streaming.runner import Feed, start_committing
+from tallybook.streaming.consumer import GROUP_OFFSETS, commit_consumed, resume
+from tallybook.streaming.memory import first_ever, own_rows, stored_ids, with_tallies
+from tallybook.streaming.runner import RETIRE_CHECKPOINT, Feed, start_committing
 
 DEFAULT_GROUP = "projection"
 
@@ -55,32 +57,51 @@ def triage(messages: DataFrame) -> DataFrame:
 
 
 def apply_batch(store: Store, triaged: DataFrame, group: str, marks: Marks, observer: Observer | None = None) -> None:
-    """Fold cached, triaged messages into the projection and the processed set, in one commit with the offsets."""
-    store.merge_small_parts(PROCESSED)
-    stamp = now()
+    """Fold cached, triaged messages into the projection and the processed set, in one commit with the offsets.
+
+    This scans the processed set, which suits a large block of backlog.
+    """
     events = accepted(triaged)
     processed = narrowed(store.read(PROCESSED), events.select("tx_id"), row_count(triaged))
-    with cached(projection.unprocessed(events, processed)) as fresh:
-        stored = narrowed(store.read(PROJECTION), fresh.select("account_id"), row_count(fresh))
-        actions = projection.merge_actions(projection.newest_balances(fresh), stored)
-        changes = {
-            PROJECTION: projection.changed_rows(actions, stamp),
-            PROCESSED: fresh.select("tx_id", stamp.alias("applied_at")),
-        }
-        if observer:
-            changes.update(observer(projection.with_previous_version(fresh, stored)))
-        commit_consumed(store, triaged, group, changes, stamp, marks)
+    _fold(store, triaged, projection.unprocessed(events, processed), group, marks, observer)
 
 
 def start_projection(
     store: Store, feed: Feed, group: str = DEFAULT_GROUP, observer: Observer | None = None
 ) -> StreamingQuery:
-    """Keep the store's projection current, from the offsets that ``group`` has there."""
+    """Keep the store's projection current, from the offsets that ``group`` has there.
+
+    The processed set is read once, into the streaming state, and from then on only appended to.
+    """
+
+    def apply_block(block: DataFrame, marks: Marks) -> None:
+        apply_batch(store, block, group, marks, observer)
 
-    def apply(batch: DataFrame, marks: Marks) -> None:
-        apply_batch(store, batch, group, marks, observer)
+    def apply_tallied(batch: DataFrame, marks: Marks) -> None:
+        triaged = own_rows(batch)
+        _fold(store, triaged, first_ever(accepted(triaged), batch, ARRIVAL), group, marks, observer)
 
-    return start_committing(triage(follow_unread(store, feed, group)), feed, store, apply)
+    stream, feed = resume(store, feed, group, triage, apply_block)
+    tallied = with_tallies(stream, ARRIVAL, accepted, stored_ids(store, feed, PROCESSED))
+    return start_committing(tallied, feed, store, apply_tallied, mode="update")
+
+
+def rebuild(store: Store, messages: DataFrame, group: str) -> None:
+    """Replace all of the consumer's tables by what ``messages`` give from empty state.
+
+    The store must be new, or untouched since an earlier rebuild, so that no live state is ever lost.
+    """
+    if store.version != store.marks.get("rebuilt_in", 0):
+        raise ValueError(f"{store.root} holds the live state of another job; rebuild somewhere else")
+    stamp = now()
+    with cached(triage(messages)) as triaged, cached(projection.first_deliveries(accepted(triaged))) as firsts:
+        tables = {
+            PROJECTION: projection.newest_balances(firsts).withColumn("updated_at", stamp),
+            PROCESSED: firsts.withColumn("applied_at", stamp),
+            REJECTED_MESSAGES: rejected(triaged),
+            GROUP_OFFSETS: advanced_offsets(read_rows(store.spark, GROUP_OFFSETS), triaged, group, stamp),
+        }
+        store.commit(replace=tables, marks={"rebuilt_in": store.version + 1})
 
 
 def start_overdraft_alerts(store: Store, feed: Feed) -> StreamingQuery:
@@ -99,7 +120,24 @@ def catch_up(store: Store, messages: DataFrame, parts: int, group: str = DEFAULT
     backlog = triage(messages)
     for number in range(store.marks["parts_done"] + 1, len(stops)):
         with cached(backlog.where(is_unread(stops[number - 1]) & is_read(stops[number]))) as triaged:
-            apply_batch(store, triaged, group, {"parts_done": number}, partial(_report, number, triaged))
+            marks = {**RETIRE_CHECKPOINT, "parts_done": number}
+            apply_batch(store, triaged, group, marks, partial(_report, number, triaged))
+
+
+def _fold(
+    store: Store, triaged: DataFrame, unprocessed: DataFrame, group: str, marks: Marks, observer: Observer | None
+) -> None:
+    stamp = now()
+    with cached(unprocessed) as fresh:
+        stored = narrowed(store.read(PROJECTION), fresh.select("account_id"), row_count(fresh))
+        actions = projection.merge_actions(projection.newest_balances(fresh), stored)
+        changes = {
+            PROJECTION: projection.changed_rows(actions, stamp),
+            PROCESSED: fresh.select("tx_id", stamp.alias("applied_at")),
+        }
+        if observer:
+            changes.update(observer(projection.with_previous_version(fresh, stored)))
+        commit_consumed(store, triaged, group, changes, stamp, marks)
 
 
 def _report(number: int, triaged: DataFrame, versions: DataFrame) -> Changes:

@@ -23,7 +23,7 @@ from tallybook.streaming.runner import Feed, start_committing
 
 _NUMBER = ["account_id", "event_seq"]
 
-RELEASED = table("released_events", **{field: JOURNAL.types[field] for field in LINE_FIELDS})
+RELEASED = table("released_events", order=tuple(_NUMBER), **{field: JOURNAL.types[field] for field in LINE_FIELDS})
 HELD = table("held_events", key=tuple(_NUMBER), **RELEASED.types)
 CURSORS = table("cursors", key=("account_id",), account_id="string", released_seq="bigint", balance_cents="bigint")
 

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallybook.schemas import Table
-from tallybook.settings import runs_in_one_process, session_defaults
+from tallybook.settings import runs_in_one_process, session_defaults, task_slots
 from tallybook.sources.files import Files
 from tallybook.sources.store import Marks, Store
 from tallybook.sources.tables import follow_rows
 from tallybook.sources.topic import follow_broker, is_broker
 from tallybook.sources.workspace import cached
 
+BLOCK_MESSAGES = 1_048_576
+
+RETIRE_CHECKPOINT = {"checkpoint": None}
+"""Marks for a commit that changes offsets or known ids behind a stream's back; see :func:`own_checkpoint`."""
+
 # State that grows with the ledger belongs on disk, with only each batch's changes uploaded and
 # without the extra read per write that counting its rows takes.
 _STATE_ON_DISK = {
@@ -42,14 +48,44 @@ class Feed:
     """Without an interval, stored files are replayed in this many ordered batches, with a restart after each."""
     files_per_batch: int | None = None
     """Limits a batch to the oldest few files. Jobs that depend on order need files that were written in order."""
+    block_messages: int | None = None
+    """The most messages that a consumer takes at once from a broker, or from the stored backlog it starts with."""
+
+    def block_size(self, spark: SparkSession) -> int:
+        """``block_messages``, by default enough to give every task of the cluster a full share."""
+        return self.block_messages or BLOCK_MESSAGES * task_slots(spark)
 
-    def follow(self, spark: SparkSession, table: Table) -> DataFrame:
-        """The source as a stream of the table's rows."""
+    def follow(self, spark: SparkSession, table: Table, positions: Mapping[int, int] | None = None) -> DataFrame:
+        """The source as a stream of the table's rows. A broker is read from ``positions`` on."""
         if is_broker(self.source):
-            return follow_broker(spark, self.source).select(*table.columns)
+            return follow_broker(spark, self.source, positions or {}, self.block_size(spark)).select(*table.columns)
         return follow_rows(spark, table, self.source, self.files_per_batch)
 
 
+def has_checkpoint(store: Store, feed: Feed) -> bool:
+    """Whether a stream with this feed's checkpoint folder was the last to move the store's offsets or known ids."""
+    return (store.marks.get("checkpoint") or "").rpartition("/")[0] == feed.checkpoint_dir
+
+
+def own_checkpoint(store: Store, feed: Feed) -> Feed:
+    """The feed with a checkpoint, below its own folder, that agrees with the store.
+
+    A checkpoint mirrors the store's offsets and ids. Once another job or stream has changed those, a
+    new one is begun from what the store then holds.
+    """
+    if has_checkpoint(store, feed):
+        return replace(feed, checkpoint_dir=store.marks["checkpoint"])
+    return replace(feed, checkpoint_dir=f"{feed.checkpoint_dir}/from-commit-{store.version}")
+
+
+def fixed_at_start(spark: SparkSession, feed: Feed, name: str, compute: Callable[[], Any]) -> Any:
+    """A small value that is computed when a checkpoint is begun, and is the same after every restart."""
+    files, saved = Files(spark, feed.checkpoint_dir), f"{feed.checkpoint_dir}/starting_{name}.json"
+    if not files.exists(saved):
+        files.write_json(saved, compute())
+    return files.read_json(saved)
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, feed: Feed) -> StreamingQuery:
     """Start a query at the feed's pace, with its state in RocksDB unless the session says otherwise."""
     pace = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
@@ -76,7 +112,7 @@ def start_committing(
         # A repeated batch is still computed, because stateful operators save their state on the way.
         with cached(batch) as computed:
             if batch_id > store.marks.get(mark, -1):
-                apply(computed, {mark: batch_id})
+                apply(computed, {mark: batch_id, "checkpoint": feed.checkpoint_dir})
 
     return start(store.spark, rows.writeStream.outputMode(mode).foreachBatch(handle), feed)
 

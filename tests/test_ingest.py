@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkRuntimeError, StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallybook import settings
 from tallybook.plans import ingest, ingest_sql
@@ -14,6 +16,7 @@ from tallybook.schemas import FACTS, MESSAGES, OFFSETS, REJECTED_MESSAGES
 from tallybook.sources import database, topic
 from tallybook.sources.store import Store
 from tallybook.sources.tables import read_rows
+from tallybook.streaming.deduplication import REMEMBERED
 from tallybook.streaming.runner import Feed
 from tests.support import assert_same, at, frame, insert, land, ledger, message, query, rows, session_settings
 
@@ -91,6 +94,31 @@ def test_the_database_path_saves_its_position_only_after_the_write(spark, tmp_pa
     assert rows(ingest.ingest_facts_database(spark, data, out)) == [("spark", None, None, None, None, None)]
 
 
+def test_paths_that_share_a_database_return_only_their_own_rows(spark, tmp_path, out):
+    data = land(tmp_path, MESSAGES, [message(offset, insert(f"t{offset}", "a", 1, 5)) for offset in (1, 50, 10**9)])
+    jobs = {"flink": ingest.ingest_facts_buffered, "spark": ingest.ingest_facts_database}
+    with session_settings(spark, {settings.JDBC_URL: database.database_url(spark, None, out)}):
+        for table_name in (None, None, "shared_facts"):
+            for source, job in jobs.items():
+                assert rows(job(spark, data, table_name=table_name), "source") == 3 * [(source,)]
+
+
+def test_an_existing_table_without_offsets_is_fed_with_the_given_settings(spark, tmp_path, out):
+    url, types = database.database_url(spark, None, out), {"createTableColumnTypes": "source VARCHAR(20)"}
+    database.DatabaseTable(spark, url, "plain_facts", FACTS, options=types).created()
+    data = land(tmp_path, MESSAGES, [message(1, insert("t1", "a", 1, 5))])
+    given = {"url": url, "table_name": "plain_facts", "options": ["queryTimeout=99"], "connections": 2}
+    with (
+        patch.object(DataFrameWriter, "options", autospec=True, side_effect=DataFrameWriter.options) as options,
+        patch.object(DataStreamWriter, "trigger", autospec=True, side_effect=DataStreamWriter.trigger) as trigger,
+    ):
+        assert rows(ingest.ingest_facts_buffered(spark, data, **given), "tx_id") == [("t1",)]
+    assert options.call_args.kwargs.items() >= {"batchsize": 50, "numPartitions": 2, "queryTimeout": "99"}.items()
+    assert trigger.call_args.kwargs == {"processingTime": "200 milliseconds"}
+    with pytest.raises(Exception, match="example.NoSuchDriver"):
+        ingest.ingest_facts_database(spark, data, driver_class="example.NoSuchDriver", **given)
+
+
 def test_blank_database_settings_fall_back_but_a_cluster_needs_an_address(spark, out, monkeypatch):
     with session_settings(spark, {settings.JDBC_URL: "jdbc:example:configured"}):
         assert database.database_url(spark, "jdbc:example:given", out) == "jdbc:example:given"
@@ -115,6 +143,22 @@ def test_bounded_deduplication_remembers_across_restarts_and_then_forgets(spark,
         data = land(tmp_path, MESSAGES, [message(offset, insert(tx_id, "a", 1, 1), sent=at(hours=hours))])
         result = ingest.stream_dedup_bounded_state(spark, data, out, feed=Feed())
     assert rows(result) == [("other", 1, 1), ("t", 3, 2)]
+    assert rows(Store(spark, out).read(REMEMBERED), "tx_id") == [("other",), ("t",)]
+
+
+def test_bounded_deduplication_lets_new_ids_through_whatever_their_stamps(spark, tmp_path, out):
+    stamps = {"1970": at(seconds=-at().timestamp()), "fast clock": at(days=900), "late": at()}
+    for offset, (tx_id, sent) in enumerate(stamps.items()):
+        data = land(tmp_path, MESSAGES, [message(offset, insert(tx_id, "a", 1, 1), sent=sent)])
+        result = ingest.stream_dedup_bounded_state(spark, data, out, feed=Feed())
+    assert rows(result) == [(tx_id, 1, 1) for tx_id in stamps]
+
+
+def test_a_broker_is_read_in_blocks_from_the_offsets_of_the_group(spark, monkeypatch):
+    monkeypatch.setattr(topic, "partition_count", lambda session, options: 3)
+    options = topic.stream_options(spark, "kafka://one:9092/books", {1: 41}, 1000)
+    assert options["startingOffsets"] == '{"books": {"0": -2, "1": 41, "2": -2}}'
+    assert options["maxOffsetsPerTrigger"] == "1000"
 
 
 def test_broker_addresses_become_connector_options():

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from uuid import UUID
 
 import pytest
 
-from tallybook.plans import audits, posting
+from tallybook.plans import audits, posting, posting_sql
 from tallybook.schemas import JOURNAL, PROJECTION, REFUSED_REQUESTS, REQUESTS, RUNNING
 from tallybook.sources.store import Store
+from tallybook.streaming.posting import POSTED_JOURNAL
 from tallybook.streaming.runner import Feed
-from tests.support import MAX_CENTS, at, frame, land, ledger, rows
+from tests.support import MAX_CENTS, assert_same, at, frame, land, ledger, query, rows
 
 
 def request(number: int, account: str, amount: int, tx_id: str | None = None) -> tuple:
@@ -33,6 +36,11 @@ def test_verdicts(spark, tmp_path):
         ('{"accountid":"a","amountCents":"x"}', ("bad_account", None, None)),
         ('{"accountId":"a","amountCents":012}', ("bad_body", None, None)),
         ('{"accountId":"a","amountCents":1} x', ("bad_body", None, None)),
+        ('{"accountId":"a","amountCents":5},{"end_marker":true}]} junk', ("bad_body", None, None)),
+        ('{}],"frame":[{"accountId":"a","amountCents":5}', ("bad_body", None, None)),
+        ('{"note":"1 \\" 2","accountId":12345678901234567.5,"amountCents":1}', ("valid", "12345678901234567.5", 1)),
+        ('{"accountId":1.50,"amountCents":1}', ("valid", "1.50", 1)),
+        ('{"ok":true,"accountId":-1e999,"amountCents":1}', ("valid", "-1e999", 1)),
     ]
     data = land(tmp_path, REQUESTS, 2 * [(number, None, body, at()) for number, (body, _) in enumerate(cases)])
     expected = [(number, *verdict) for number, (_, verdict) in enumerate(cases)]
@@ -63,6 +71,22 @@ def test_far_apart_request_ids_do_not_use_up_journal_ids(spark, tmp_path, out):
     assert rows(Store(spark, out).read(JOURNAL), "id", "balance_after") == [(40, 9), (41, 10), (42, 11), (43, 12)]
 
 
+@pytest.mark.parametrize("batches", [[(10, 13, 19), (1000,)], [(10, 13, 19, 1000)], [(10,), (13, 19, 1000)]])
+def test_journal_ids_do_not_depend_on_batching(spark, tmp_path, out, batches):
+    data = ledger(tmp_path, {})
+    for numbers in batches:
+        posting.post_requests(spark, land(data, REQUESTS, [request(number, "a", 1) for number in numbers]), out)
+    assert rows(Store(spark, out).read(POSTED_JOURNAL), "request_id", "id") == [(10, 1), (13, 2), (19, 3), (1000, 4)]
+
+
+def test_the_stream_learns_of_transactions_that_a_batch_posted_in_between(spark, tmp_path, out):
+    data = ledger(tmp_path, {REQUESTS: [request(1, "a", 1, "t1")]})
+    posting.post_requests_stream(spark, data, out)
+    posting.post_requests(spark, land(data, REQUESTS, [request(2, "a", 10, "t2")]), out)
+    land(data, REQUESTS, [request(3, "a", 100, "t2"), request(4, "a", 1000, "t3")])
+    assert rows(posting.post_requests_stream(spark, data, out, feed=Feed())) == [("a", 3, 1011, 3)]
+
+
 def test_balances_may_span_64_bits_but_overflow_commits_nothing(spark, tmp_path, out):
     requests = [request(1, "a", MAX_CENTS), request(2, "a", MAX_CENTS)]
     data = ledger(tmp_path, {REQUESTS: requests, RUNNING: [("a", -MAX_CENTS, 0)]})
@@ -105,3 +129,30 @@ def test_the_whole_system_resumes_and_notices_a_projection_that_went_astray(spar
     Store(spark, f"{out}/balances").commit({PROJECTION: frame(spark, PROJECTION, [("a", 0, 9, None, at())])})
     with pytest.raises(RuntimeError, match="does not equal the running state"):
         posting.requests_to_balances(spark, data, out)
+
+
+def test_every_posting_is_traced_through_all_stages_across_restarts(spark, hostile_ledger, out):
+    traced = posting.run_ledger_continuously(spark, hostile_ledger, out)
+    assert_same(traced.drop("partition_id", "msg_offset"), query(hostile_ledger, posting_sql.PROJECTED_POSTINGS))
+    by_sequence = rows(traced, "account_id", "event_seq", "partition_id", "msg_offset")
+    assert by_sequence == sorted(by_sequence, key=lambda row: (row[0], row[3]))
+    assert len({row[2:] for row in by_sequence}) == len(by_sequence)
+    assert len({(row[0], row[2]) for row in by_sequence}) == len({row[0] for row in by_sequence})
+    assert Store(spark, f"{out}/balances").version == 3
+
+
+def test_postings_reach_the_balances_while_the_system_keeps_running(spark, tmp_path, out):
+    data = ledger(tmp_path, {RUNNING: [("a", 100, 7)]})
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(posting.run_ledger_continuously, spark, data, out, feed=Feed(interval="200 milliseconds"))
+        try:
+            for number, balance in ((1, 105), (2, 110)):
+                land(data, REQUESTS, [request(number, "a", 5)])
+                deadline = time.monotonic() + 120
+                while rows(Store(spark, f"{out}/balances").read(PROJECTION), "balance_cents") != [(balance,)]:
+                    assert not job.done() and time.monotonic() < deadline
+            assert len(spark.streams.active) == 4
+        finally:
+            for stage in spark.streams.active:
+                stage.stop()
+    assert rows(job.result(), "request_id", "balance_after", "projected_cents") == [(1, 105, 110), (2, 110, 110)]

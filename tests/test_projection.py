@@ -9,7 +9,6 @@ import pytest
 from tallybook.plans import projection, topic
 from tallybook.schemas import JOURNAL, MESSAGES, OFFSETS, PROCESSED, PROJECTION, REJECTED_MESSAGES
 from tallybook.sources.store import Store
-from tallybook.streaming.runner import Feed
 from tests.support import at, insert, land, ledger, message, rows
 
 # A delivery as (tx_id, account_id, event_seq, balance_after), and what the consumer makes of it.
@@ -101,8 +100,29 @@ def test_resetting_the_offsets_replays_a_skipped_event(spark, tmp_path, out):
     data = ledger(tmp_path, STORED)
     assert ("quiet", 1, 1, "p3") in rows(projection.project_balances_stream(spark, data, out))
     assert rows(topic.reset_group_offsets(spark, data, out, to="2025-03-01")) == [("projection", 0, 9, 1)]
-    replayed = projection.project_balances_stream(spark, data, out, feed=Feed(checkpoint_dir=str(tmp_path / "replay")))
-    assert ("quiet", 5, 5, "skipped") in rows(replayed)
+    assert ("quiet", 5, 5, "skipped") in rows(projection.project_balances_stream(spark, data, out))
+
+
+def test_a_rebuild_refuses_a_live_folder_even_under_its_group(spark, tmp_path, out):
+    data = ledger(tmp_path, STORED)
+    projection.project_balances_stream(spark, data, out)
+    with pytest.raises(ValueError, match="live state"):
+        projection.replay_rebuild_projection(spark, data, out, group="projection")
+
+
+def test_rebuilding_again_changes_no_table(spark, tmp_path, out):
+    data = land(tmp_path, MESSAGES, [*DELIVERIES, message(20, "{")])
+    for _ in range(2):
+        assert rows(projection.replay_rebuild_projection(spark, data, out)) == BALANCES
+        assert [Store(spark, out).read(table).count() for table in (PROCESSED, REJECTED_MESSAGES, OFFSETS)] == [5, 1, 1]
+
+
+def test_recording_ids_does_not_cost_the_consumer_its_backlog(spark, tmp_path, out):
+    data = ledger(tmp_path, STORED)
+    projection.record_processed_ids(spark, data, out)
+    expected = [("ahead", 1, 9, "p1"), ("behind", 5, 2, "newer"), ("quiet", 1, 1, "p3")]
+    assert rows(projection.project_balances_stream(spark, data, out)) == expected
+    assert rows(Store(spark, out).read(PROCESSED), "tx_id") == [("newer",), ("seen",), ("stale",)]
 
 
 def test_merging_twice_changes_nothing(spark, tmp_path, out):

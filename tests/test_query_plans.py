@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tallybook.catalog import JOBS
 from tallybook.operators import decoding, offsets
-from tallybook.schemas import MESSAGES, NUMBER_FIELDS
+from tallybook.schemas import ARRIVAL, JOURNAL, MESSAGES, NUMBER_FIELDS
 from tallybook.sources.folders import read_table
+from tallybook.sources.store import Store
+from tallybook.streaming.capture import Publisher
 from tests.support import session_settings
 
 # The JVM does not compile methods with more bytes than this.
@@ -47,6 +50,7 @@ def test_committed_offsets_reach_the_scan(spark, small_ledger, explained):
     ("name", "expected"),
     [
         ("account_lookup", "EqualTo(account_id,house-clearing)"),
+        ("account_fact_range", "EqualTo(account_id,house-clearing), GreaterThanOrEqual(event_seq,20)"),
         ("balances_as_of", "LessThanOrEqual(created_at"),
         ("encode_change_envelopes", "EqualTo(table_name,ledger_transaction)"),
         ("consumer_lag", "ReadSchema: struct<msg_offset:bigint,partition_id:bigint,msg_ts:timestamp>"),
@@ -66,3 +70,28 @@ def test_work_is_cut_down_before_it_moves(spark, small_ledger, explained, name,
 )
 def test_range_and_pair_questions_need_no_nested_loop(spark, as_if_large, hostile_ledger, explained, name):
     assert not re.search("CartesianProduct|NestedLoop|Python", explained(JOBS[name](spark, hostile_ledger)))
+
+
+def test_the_rollup_expands_only_hourly_totals(spark, small_ledger, explained):
+    above, *below = explained(JOBS["fact_volume_rollup"](spark, small_ledger)).split("Expand")
+    assert len(below) == 1 and "FileScan" not in above
+    assert all("Aggregate" in branch for branch in below[0].split("FileScan")[:-1])
+
+
+def test_lag_joins_the_offsets_instead_of_spelling_them_out(spark, small_ledger, explained):
+    plan = explained(JOBS["consumer_lag"](spark, small_ledger))
+    assert "BroadcastHashJoin [group_id" in plan and " OR " not in plan
+
+
+def test_thousands_of_positions_make_a_shallow_filter(spark):
+    messages = spark.range(6000).selectExpr("id % 3000 AS partition_id", "id AS msg_offset")
+    assert messages.where(offsets.is_read(dict.fromkeys(range(2000), 3000))).count() == 2000
+
+
+def test_rekeying_caches_no_values_and_a_snapshot_is_counted_once(spark, small_ledger, out):
+    frame = type(spark.range(0))
+    with patch.object(frame, "persist", autospec=True, side_effect=frame.persist) as persist:
+        JOBS["rekey_topic_by_account"](spark, small_ledger)
+    assert [call.args[0].columns for call in persist.call_args_list] == [[*ARRIVAL, "new_partition"]]
+    with patch.object(frame, "count", side_effect=AssertionError("the counts per partition should do")):
+        Publisher(Store(spark, out)).publish_lines(read_table(spark, small_ledger, JOURNAL), "r", {})

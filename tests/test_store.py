@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tallybook.schemas import PROCESSED, RUNNING
+from tallybook.schemas import PROCESSED, RUNNING, table
 from tallybook.sources import workspace
 from tallybook.sources.folders import table_path
 from tallybook.sources.replay import replay_in_order
@@ -37,7 +37,6 @@ def test_keyed_changes_supersede_and_delete_rows_across_compaction(spark, tmp_pa
 def test_merging_small_parts_keeps_every_row_once_in_few_folders(spark, out):
     store, ids = Store(spark, out, compact_after=2), [(f"t{number}", at()) for number in range(5)]
     for row in ids:
-        store.merge_small_parts(PROCESSED)
         store.commit({PROCESSED: frame(spark, PROCESSED, [row])})
     merged = Store(spark, out).read(PROCESSED)
     assert rows(merged) == rows(read_rows(spark, PROCESSED, store.location(PROCESSED))) == ids
@@ -45,6 +44,15 @@ def test_merging_small_parts_keeps_every_row_once_in_few_folders(spark, out):
     assert rows(store.last_appended(PROCESSED)) == ids[-1:]
 
 
+def test_a_hundred_commits_leave_few_parts_in_stored_order(spark, out):
+    log, store = table("log", order=("id",), id="bigint"), Store(spark, out)
+    for number in range(100):
+        store.commit({log: spark.range(number, number + 1, numPartitions=1)})
+    parts = Store(spark, out).parts(log)
+    assert len(parts) == 10
+    assert [row.id for part in parts for row in part.collect()] == list(range(100))
+
+
 def test_a_failed_write_of_one_table_commits_none(spark, out):
     store = Store(spark, out)
     store.commit({PROCESSED: frame(spark, PROCESSED, [("t1", at())])}, marks={"step": 1})

@@ -5,15 +5,19 @@ The messages, broken ones included, are made up for the test.
 
 from __future__ import annotations
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallybook.catalog import JOBS
 from tallybook.plans import ingest, live
-from tallybook.schemas import JOURNAL, MESSAGES, OFFSETS, PROCESSED, PROJECTION, REJECTED_MESSAGES
+from tallybook.schemas import JOURNAL, MESSAGES, OFFSETS, PROCESSED, PROJECTION, REJECTED_MESSAGES, REQUESTS
 from tallybook.sources.folders import table_path
 from tallybook.sources.store import Store
 from tallybook.streaming import deadlines, monitoring, resequencing
+from tallybook.streaming.posting import start_posting
 from tallybook.streaming.projection import start_projection
 from tallybook.streaming.runner import Feed
 from tests.support import assert_same, at, insert, land, ledger, message, query, rows, statement_of
@@ -146,9 +150,61 @@ def test_the_monitor_counts_messages_from_before_the_first_commit(spark, tmp_pat
     assert rows(report, "observation", "read_messages", "backlog_messages") == [(1, 1, 3)]
 
 
-def test_the_monitor_ends_with_the_lag_of_each_group(spark, sample_ledger):
+def test_the_monitor_uses_no_later_commit_and_ends_with_the_lag_of_each_group(spark, sample_ledger):
     report = live.stream_freshness_monitor(spark, sample_ledger)
     lag = JOBS["consumer_lag"](spark, sample_ledger).groupBy("group_id").sum("unread_messages")
-    assert rows(report.where("observation = 3"), "group_id", "backlog_messages") == rows(lag)
-    warnings = rows(report.where("group_id = 'projection'"), "observation", "warning")
-    assert warnings == [(1, "unclaimed_partitions"), (2, "balances_behind"), (3, "balances_behind")]
+    (last,) = rows(report, "observation")[-1]
+    assert rows(report.where(f"observation = {last}"), "group_id", "backlog_messages") == rows(lag)
+    began = dict(rows(query(sample_ledger, "SELECT group_id, min(committed_at) FROM consumer_offsets GROUP BY ALL")))
+    assert all(began[group] <= observed_at for group, observed_at in rows(report, "group_id", "observed_at"))
+    assert rows(report.where("group_id = 'projection'"), "observation", "warning")[-1] == (last, "balances_behind")
+
+
+def test_the_monitor_warns_of_a_stalled_consumer_on_a_quiet_topic(spark, tmp_path, out):
+    contents = {MESSAGES: [message(0, None), message(1, None, sent=at())], OFFSETS: [("flink", 0, 1, at())]}
+    data, store = ledger(tmp_path, contents), Store(spark, out)
+    land(tmp_path, OFFSETS, [("flink", 0, 2, at(hours=2))])
+    feed, limits = Feed(table_path(data, MESSAGES), f"{out}/checkpoint"), monitoring.FreshnessLimits(900, 100)
+    for minutes in (1, 60, 120):
+        clock = partial(at, minutes=minutes)
+        monitoring.start_freshness_monitor(store, feed, table_path(data, OFFSETS), limits, clock).awaitTermination()
+    observed = rows(store.read(monitoring.FRESHNESS), "observation", "backlog_messages", "delay_seconds", "warning")
+    assert observed == [(1, 1, 60, None), (2, 1, 3600, "facts_behind"), (3, 0, 0, None)]
+
+
+def test_a_later_batch_reads_only_itself_and_still_knows_the_stored_ids(spark, tmp_path, out):
+    known = [f"t{number}" for number in range(500)]
+    contents = {
+        PROCESSED: [(tx_id, at()) for tx_id in known],
+        JOURNAL: [(number, "a", tx_id, 0, number, 0, at()) for number, tx_id in enumerate(known)],
+    }
+    data = ledger(tmp_path, contents)
+
+    def rows_read(start, source, stored) -> int:
+        store = Store(spark, f"{out}/{stored.name}").start_from({stored: table_path(data, stored)})
+        stream = start(store, Feed(table_path(data, source), f"{store.root}/checkpoint"))
+        stream.awaitTermination()
+        return sum(progress.numInputRows for progress in stream.recentProgress)
+
+    consumers = [(start_projection, MESSAGES, PROCESSED), (start_posting, REQUESTS, JOURNAL)]
+    assert [rows_read(*consumer) for consumer in consumers] == [500, 500]
+    for stored in (PROCESSED, JOURNAL):
+        next(Path(table_path(data, stored)).iterdir()).write_bytes(b"made unreadable by the test")
+    land(data, MESSAGES, [message(0, insert("t7", "a", 1, 1)), message(1, insert("new", "a", 2, 2)), message(2, "{")])
+    body = '{"accountId":"a","amountCents":1}'
+    land(data, REQUESTS, [(1, "t7", body, at()), (2, "new", body, at())])
+    assert [rows_read(*consumer) for consumer in consumers] == [3, 2]
+    for stored in (PROCESSED, JOURNAL):
+        store = Store(spark, f"{out}/{stored.name}")
+        assert rows(store.appended(stored), "tx_id") == [("new",)]
+        assert spark.read.format("statestore").load(store.marks["checkpoint"]).count() == 501
+
+
+@pytest.mark.parametrize("name", ["ingest_facts_view", "project_balances_stream"])
+def test_a_backlog_is_consumed_in_bounded_blocks_without_a_copy(spark, hostile_ledger, out, name):
+    result = JOBS[name](spark, hostile_ledger, out, feed=Feed(block_messages=150))
+    assert_same(result, query(hostile_ledger, statement_of(name)))
+    commits = sorted(Path(out).glob("commits/*/whole/consumer_offsets"))
+    read = [spark.read.parquet(str(commit)).groupBy().sum("messages_read").first()[0] for commit in commits]
+    assert len(read) > 1 and read[:-1] == list(range(150, read[-1], 150))
+    assert not Path(out, "replay").exists()
