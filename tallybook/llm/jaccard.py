@@ -19,24 +19,26 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.llm.batches import with_text_results
 from tallybook.llm.linking import distinct_items, into_tiles, linked_classes
 from tallybook.llm.lookups import beside_findings
 from tallybook.llm.words import counted, shingle_hashes
-from tallybook.operators.skew import attach, narrowed
+from tallybook.operators.skew import attach, narrowed, sample_limit
 from tallybook.sources.workspace import materialized
 
 # With so many spare blocks, even a tiny set almost always fills more of them than its budget.
 _SPARE_BLOCKS = 16
+_MORE_THAN_ANY_COUNT = 1 << 48
 _BITS_PER_SHINGLE = 4
 _SHINGLES_PER_PRODUCT = 4096
 
@@ -44,9 +46,10 @@ _SHINGLES_PER_PRODUCT = 4096
 class _Sketch(NamedTuple):
     name: int
     """Tells the sketch from those of other sets and bands."""
-    budget: int
-    band: int
-    """The largest set size in the band."""
+    surplus: int
+    """How many blocks it has beyond its budget + 1."""
+    blocks: np.ndarray
+    """Its filled blocks as join keys, and one key for the empty ones if the filled are too few."""
 
 
 class _Threshold(NamedTuple):
@@ -60,20 +63,18 @@ class _Threshold(NamedTuple):
         return summed_sizes * (self.total - self.shared) // (self.total + self.shared)
 
     def sketches(self, shingles: np.ndarray) -> Iterator[_Sketch]:
-        if size := len(shingles):
-            largest_partner = size * self.total // self.shared
-            for power in range((size - 1).bit_length(), (largest_partner - 1).bit_length() + 1):
-                name = xxhash.xxh3_64_intdigest(shingles, seed=power) - (1 << 63)
-                yield _Sketch(name, self.budget(size + min(largest_partner, 1 << power)), 1 << power)
-
-    def blocks(self, shingles: np.ndarray, sketch: _Sketch) -> np.ndarray:
-        """The sketch's filled blocks as join keys, and one key for the empty ones if it takes those too."""
-        blocks = np.zeros(3 * self.budget(2 * sketch.band) // 2 + _SPARE_BLOCKS, np.uint64)
-        np.bitwise_xor.at(blocks, shingles % len(blocks), shingles)
-        filled = blocks[blocks != 0]
-        if len(filled) <= sketch.budget:
-            filled = np.pad(filled, (0, 1))
-        return (filled ^ sketch.band).view(np.int64)
+        """A set's sketch for each band, known by its largest size, in which it can meet a partner."""
+        size = len(shingles)
+        largest_partner = size * self.total // self.shared
+        for power in range((size - 1).bit_length(), (largest_partner - 1).bit_length() + 1) if size else ():
+            band = 1 << power
+            budget = self.budget(size + min(largest_partner, band))
+            blocks = np.zeros(3 * self.budget(2 * band) // 2 + _SPARE_BLOCKS, np.uint64)
+            np.bitwise_xor.at(blocks, shingles % len(blocks), shingles)
+            filled = blocks[blocks != 0]
+            keys = (filled if len(filled) > budget else np.pad(filled, (0, 1))) ^ band
+            name = xxhash.xxh3_64_intdigest(shingles, seed=power) - (1 << 63)
+            yield _Sketch(name, len(keys) - budget - 1, keys.view(np.int64))
 
 
 def jaccard_classes(
@@ -110,31 +111,35 @@ def jaccard_classes(
 
     def summary(shingles: np.ndarray) -> tuple:
         item = xxhash.xxh3_128_digest(shingles) if len(shingles) else None
-        return len(shingles), item, [sketch[:2] for sketch in limit.sketches(shingles)]
+        return len(shingles), item, [(sketch.name, sketch.surplus) for sketch in limit.sketches(shingles)]
 
     def sketched(shingles: np.ndarray) -> tuple:
-        return ([(*sketch[:2], limit.blocks(shingles, sketch)) for sketch in limit.sketches(shingles)],)
+        return ([(sketch.name, sketch.blocks) for sketch in limit.sketches(shingles)],)
 
     def in_full(shingles: np.ndarray) -> tuple:
-        return *sketched(shingles), shingles.view(np.int64)
+        return (shingles.view(np.int64),)
+
+    def blocks_of(texts: DataFrame) -> DataFrame:
+        sketches = describe(texts.select("text"), "sketches array<struct<sketch: long, blocks: array<long>>>", sketched)
+        return sketches.select(F.inline("sketches")).select("sketch", F.explode("blocks").alias("block"))
 
-    outlines = "outlines array<struct<sketch: long, budget: int>>"
-    sketches = "sketches array<struct<sketch: long, budget: int, blocks: array<long>>>"
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     texts = texts.withColumn("row", F.struct("id", F.xxhash64("text").alias("hash")))
-    members = describe(texts, f"n_shingles long, item binary, {outlines}", summary)
+    summary_columns = "n_shingles long, item binary, sketches array<struct<sketch: long, surplus: int>>"
+    members = describe(texts, summary_columns, summary)
     members = materialized(members.withColumn("item", F.when(F.col("id").isNotNull(), F.col("item"))))
-
-    unshared, frequencies = _block_census(describe(texts.select("text"), sketches, sketched))
-    hopeful = _items_within_budget(members, unshared)
-    their_texts = narrowed(texts.drop("id"), hopeful.select("row"), hopeful.count()).dropDuplicates(["row"])
-    items = describe(their_texts.join(hopeful, "row").drop("row"), f"{sketches}, shingles array<long>", in_full)
+    items = distinct_items(members, *(F.min(column).alias(column) for column in ("row", "n_shingles", "sketches")))
     items = materialized(items)
 
-    placements, tile_pairs = _pigeonhole_join(_rarest_blocks(items, frequencies), tile_texts, tile_shingles)
-    classes = linked_classes(
-        members, items.drop("sketches"), placements, tile_pairs, lambda left, right: _verify(left, right, limit)
-    )
+    sample_size = sample_limit(docs.sparkSession)
+    sample = texts.sample(sample_size / max(members.count(), sample_size), seed=0)
+    shared = _shared_blocks(blocks_of(texts), _common_blocks(blocks_of(sample), sample_size))
+    placements, tile_pairs = _pigeonhole_join(_rarest_blocks(shared, items), tile_texts, tile_shingles)
+
+    candidates = materialized(items.drop("sketches").join(placements, "item", "left_semi"))
+    their_texts = narrowed(texts.drop("id"), candidates.select("row"), candidates.count()).dropDuplicates(["row"])
+    sets = describe(their_texts.join(candidates, "row"), "shingles array<long>", in_full)
+    classes = linked_classes(members, sets.drop("row"), placements, tile_pairs, partial(_verify, limit=limit))
     return classes.select(F.col("id").alias(id_column), "n_shingles", "component_id", "n_links")
 
 
@@ -155,40 +160,35 @@ def keep_one_per_class(
     return plain.union(judged.where("stays").select("doc.*").dropDuplicates([id_column, text_column]))
 
 
-def _block_census(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """How many blocks each sketch has to itself, and how often each of the other blocks occurs."""
-    blocks = sketched.select(F.inline("sketches")).select("sketch", F.explode("blocks").alias("block"))
-    shared = (F.min("sketch") < F.max("sketch")).alias("shared")
-    holders = blocks.groupBy("block").agg(F.min("sketch").alias("sketch"), shared, F.count("*").alias("times"))
-    facts = holders.selectExpr("shared", "IF(shared, block, sketch) AS subject", "IF(shared, times, 1) AS times")
-    census = materialized(facts.groupBy("shared", "subject").agg(F.sum("times").alias("times")))
-    return (
-        census.where("NOT shared").selectExpr("subject AS sketch", "times AS unshared"),
-        census.where("shared").selectExpr("subject AS block", "times AS frequency"),
-    )
-
-
-def _items_within_budget(members: DataFrame, unshared: DataFrame) -> DataFrame:
-    """The items that may have a partner in some band, each with one ``row`` that holds its text."""
-    items = distinct_items(members, *(F.min(column).alias(column) for column in ("row", "n_shingles", "outlines")))
-    by_sketch = items.select("*", F.inline("outlines")).drop("outlines").join(unshared, "sketch", "left")
-    hopeful = by_sketch.where("coalesce(unshared, 0) <= budget")
-    return materialized(hopeful.select("item", "node", "copies", "row", "n_shingles").distinct())
-
-
-def _rarest_blocks(items: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Of each sketch's budget + 1 rarest blocks, those that another sketch has too."""
-    sketches = items.select("item", "n_shingles", F.inline("sketches"))
-    blocks = sketches.selectExpr(
-        "item", "n_shingles", "sketch", "size(blocks) - budget - 1 AS surplus", "explode(blocks) AS block"
-    )
-    ranked = (
-        attach(blocks, frequencies, ["block"], ["sketch"], "inner")
-        .groupBy("item", "n_shingles", "sketch", "surplus")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "block")))["block"].alias("shared"))
-    )
+def _common_blocks(sampled: DataFrame, limit: int) -> DataFrame:
+    """Up to ``limit`` blocks that are so common that even a sample has them several times."""
+    repeated = sampled.groupBy("block").agg(F.count("*").alias("in_sample")).where("in_sample > 1")
+    return materialized(repeated.orderBy(F.desc("in_sample"), "block").limit(limit))
+
+
+def _shared_blocks(blocks: DataFrame, common: DataFrame) -> DataFrame:
+    """The blocks that another sketch has too, each with a ``frequency`` that is the same for all its holders.
+
+    The holders of a common block could swamp a task, so they are not brought together. It is taken to
+    be shared, and more frequent than all the others, which can only add candidates.
+    """
+    is_common = F.col("in_sample").isNotNull()
+    salted = blocks.join(F.broadcast(common), "block", "left")
+    salted = salted.withColumn("salt", F.when(is_common, F.spark_partition_id()))
+    holders = Window.partitionBy("block", "salt")
+    is_shared = is_common | (F.min("sketch").over(holders) < F.max("sketch").over(holders))
+    frequency = F.coalesce(F.col("in_sample") + _MORE_THAN_ANY_COUNT, F.count("*").over(holders))
+    counted_blocks = salted.select("sketch", "block", frequency.alias("frequency"), is_shared.alias("shared"))
+    return counted_blocks.where("shared").drop("shared")
+
+
+def _rarest_blocks(shared: DataFrame, items: DataFrame) -> DataFrame:
+    """Of each sketch's budget + 1 rarest blocks, those that are shared. Most sketches have none."""
+    by_rarity = F.sort_array(F.collect_set(F.struct("frequency", "block")))["block"]
+    ranked = shared.groupBy("sketch").agg(by_rarity.alias("shared"))
+    sketches = items.select("item", "n_shingles", F.inline("sketches")).join(ranked, "sketch")
     rarest = "explode(slice(shared, 1, greatest(size(shared) - surplus, 0))) AS block"
-    return materialized(ranked.selectExpr("item", "n_shingles", rarest))
+    return materialized(sketches.selectExpr("item", "n_shingles", rarest))
 
 
 def _pigeonhole_join(blocks: DataFrame, tile_texts: int, tile_shingles: int) -> tuple[DataFrame, DataFrame]:
