@@ -43,22 +43,29 @@ _FRAME_WORDS = frozenset(
     "pagination search toolbar topbar widget".split()
 )
 _MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
-# A class such as "has-sidebar" or "tag-social" describes the page, not the element.
-_DESCRIBES_PAGE = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category|layout)[-_]\S*|[-_](?:with|and|no)[-_]\S*")
+# A class such as "has-sidebar" or "tag-social" describes the page, not the element, and "x1ad9" nothing.
+_UNTELLING_NAME = re.compile(
+    r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*|[-_](?:with|and|no)[-_]\S*|\b[a-z]*+[0-9]++[a-z]\w*"
+)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_WRAPPER_SHARE = 0.7
 
 
 class Element:
-    """An open element, with what it inherits from those around it."""
+    """An element, with what it inherits from those around it. ``parent`` and ``block`` skip inline elements."""
 
-    def __init__(self, tag: str, outer: Element | None = None, attributes: dict[str, str | None] | None = None):
+    def __init__(self, number: int, tag: str, attributes: dict[str, str | None], outer: Element | None, part: int):
         self.tag = tag
         self.parent: Element | None = outer and outer.block
         self.block: Element = self if outer is None or tag in _BLOCK_TAGS else outer.block
-        self.part = _part(tag, attributes, outer.part) if outer else UNMARKED
+        self.family = (self.parent, tag, attributes.get("class") or number)
+        """Equal for siblings that are styled alike, such as the sections of an article."""
+        self.part = part
+        self.marked_by: int = outer.marked_by if outer and outer.part == part else number
         self.in_link = bool(outer) and (outer.in_link or tag == "a" and "href" in attributes)
         self.unseen = bool(outer) and (outer.unseen or _is_unseen(tag, attributes))
+        self.holds_blocks = False
 
 
 class Block(NamedTuple):
@@ -69,20 +76,36 @@ class Block(NamedTuple):
     part: int
     link_share: float
 
+    @property
+    def prose(self) -> float:
+        """The number of characters outside links."""
+        return len(self.text) * (1 - self.link_share)
+
 
 class Page(NamedTuple):
     title: str
     blocks: list[Block]
+    elements: list[Element]
+    """In the order of their start tags."""
 
 
 def read_page(html: str) -> Page:
     """The title and blocks of a page, with character references decoded and white space made single spaces."""
-    reader = _BlockReader()
-    # Browsers read a marked section as a comment, while the standard parser refuses unknown ones.
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
-    reader.close()
-    reader.end_block()
-    return Page(" ".join("".join(reader.title).split()), reader.blocks)
+    page = _BlockReader().read(html)
+    wrapper = _mistaken_wrapper(page)
+    return _BlockReader(unmarked=wrapper).read(html) if wrapper else page
+
+
+def _mistaken_wrapper(page: Page) -> int | None:
+    """An element that looks like boilerplate, but holds the main heading and most of the text, as some forms do."""
+    if any(block.part in (MAIN, ARTICLE) for block in page.blocks):
+        return None
+    prose: Counter[int] = Counter()
+    for block in page.blocks:
+        prose[block.element.marked_by] += block.prose
+    suspects = (block.element.marked_by for block in page.blocks if block.element.tag == "h1" and block.part >= FRAME)
+    wrappers = (number for number in suspects if page.elements[number].tag in ("div", "form"))
+    return next((number for number in wrappers if prose[number] > _WRAPPER_SHARE * prose.total()), None)
 
 
 def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
@@ -100,7 +123,7 @@ def _part(tag: str, attributes: dict[str, str | None], inherited: int) -> int:
     if attributes:
         # The id of a heading is usually made from its text.
         names = ("role", "class") if re.fullmatch("h[1-6]", tag) else ("role", "class", "id", "itemprop")
-        described = _DESCRIBES_PAGE.sub("", " ".join(attributes.get(name) or "" for name in names))
+        described = _UNTELLING_NAME.sub("", " ".join(attributes.get(name) or "" for name in names))
         words.update(word.lower() for word in _NAME_WORD.findall(described))
     if inherited in (MAIN, ARTICLE) or words & {"article", "entry", "post"}:
         words.discard("header")
@@ -114,39 +137,53 @@ def _part(tag: str, attributes: dict[str, str | None], inherited: int) -> int:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, unmarked: int | None = None):
         super().__init__()
-        self.title: list[str] = []
-        self.blocks: list[Block] = []
-        self._open = [Element("")]
+        self._unmarked = unmarked
+        self._title: list[str] = []
+        self._blocks: list[Block] = []
+        self._elements = [Element(0, "", {}, None, UNMARKED)]
+        self._open = self._elements.copy()
         self._open_tags: Counter[str] = Counter()
         self._runs: list[tuple[str, Element]] = []
 
+    def read(self, html: str) -> Page:
+        # Browsers read a marked section as a comment, while the standard parser refuses unknown ones.
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
+        self.close()
+        self._end_block()
+        return Page(" ".join("".join(self._title).split()), self._blocks, self._elements)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK_TAGS and not self._is_out_of_sight():
-            self.end_block()
-            while tag != "br" and self._open[-1].block.tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
+        if tag in _BLOCK_TAGS:
+            while tag != "br" and self._open[-1].block.tag in ("p", *_IMPLIED_ENDS.get(tag, ())) and self._in_sight():
                 self._close(self._open[-1].block.tag)
+            if not self._open[-1].unseen:
+                self._end_block()
+                self._open[-1].block.holds_blocks = True
         elif tag == "a" == self._open[-1].tag:
             self._close(tag)
         if tag not in _VOID_TAGS:
-            self._open.append(Element(tag, self._open[-1], dict(attrs)))
+            number, outer, attributes = len(self._elements), self._open[-1], dict(attrs)
+            part = outer.part if number == self._unmarked else _part(tag, attributes, outer.part)
+            self._elements.append(Element(number, tag, attributes, outer, part))
+            self._open.append(self._elements[-1])
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS and not self._is_out_of_sight():
-            self.end_block()
+        if tag in _BLOCK_TAGS and self._in_sight():
+            self._end_block()
         if self._open_tags[tag]:
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
         if element.tag == "title" and not self._open_tags["svg"]:
-            self.title.append(data)
+            self._title.append(data)
         elif not element.unseen:
             self._runs.append((data, element))
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         runs, self._runs = self._runs, []
         if runs and (text := " ".join("".join(data for data, _ in runs).split())):
             by_part, linked = [0] * (SIDE + 1), 0
@@ -154,10 +191,11 @@ class _BlockReader(HTMLParser):
                 size = len(data.strip())
                 by_part[element.part] += size
                 linked += size * element.in_link
-            self.blocks.append(Block(text, runs[0][1].block, by_part.index(max(by_part)), linked / sum(by_part)))
+            self._blocks.append(Block(text, runs[0][1].block, by_part.index(max(by_part)), linked / sum(by_part)))
 
-    def _is_out_of_sight(self) -> bool:
-        return self._open[-1].unseen and self._open[-1].tag != "p"
+    def _in_sight(self) -> bool:
+        """Whether a tag here concerns the open block, and not something unseen inside it."""
+        return self._open[-1].unseen == self._open[-1].block.unseen
 
     def _close(self, tag: str) -> None:
         closed = None

@@ -27,6 +27,11 @@ _CAPACITY_PER_NAT = 100
 _ADJACENCY = 0.3
 _PROXIMITY = 1.2
 _NEAR_ANCESTORS = 5
+_INHERITED_CLAIM = 0.4
+_OPENING_CLAIM = 5
+_LONG_LINE = 80
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_CONTAINER_TAGS = ("article", "body", "center", "div", "form", "main", "td")
 
 
 class BlockEvidence(NamedTuple):
@@ -35,12 +40,14 @@ class BlockEvidence(NamedTuple):
     constant: float
     log_words: float
     link_share: float
-    ends_sentence: float
+    is_sentence: float
     is_paragraph: float
     is_heading: float
-    is_title: float
-    text_nearby: float
-    """How much text the fullest element around the block holds, relative to the fullest of the page."""
+    is_headline: float
+    in_heart: float
+    """Whether it lies in the container that has the best claim to hold the article."""
+    container_claim: float
+    """The claim of its own container, relative to the best."""
     in_main: float = 0
     in_article: float = 0
     in_boilerplate: float = 0
@@ -48,7 +55,7 @@ class BlockEvidence(NamedTuple):
     """How much of the page's text is marked as content more clearly than this block."""
 
 
-PRIOR_WEIGHTS = BlockEvidence(-2.5, 0.4, -5.0, 0.5, 0.7, 0.9, 2.0, 2.5, 1.5, 3.5, -14.0, -4.0)
+PRIOR_WEIGHTS = BlockEvidence(-4.5, 0.4, -6.0, 0.5, 0.7, 0.9, 4.5, 3.0, 2.0, 0.8, 3.5, -16.0, -4.0)
 
 
 def fit_block_classifier(
@@ -73,7 +80,7 @@ def fit_block_classifier(
         (evidence._replace(**BlockEvidence._field_defaults), block.part < FRAME)
         for page in map(read_page, sample.to_pylist())
         for block, evidence in zip(page.blocks, _evidence(page))
-        if block.part != UNMARKED
+        if block.part not in (UNMARKED, MAIN)
     ]
     if not examples:
         return PRIOR_WEIGHTS
@@ -121,31 +128,77 @@ def _near_ancestors(element: Element | None) -> list[Element]:
     return found
 
 
+def _headline(page: Page) -> int | None:
+    """The number of the heading that best agrees with the page's title, or else of its last main heading."""
+    choices = [
+        (len(text) * (text in page.title) * (1 + page.title.startswith(text)), -link_share, number)
+        for number, (text, element, part, link_share) in enumerate(page.blocks)
+        if part < FRAME and (element.tag == "h1" or element.tag in _HEADINGS and text in page.title)
+    ]
+    return max(choices)[-1] if choices else None
+
+
+def _containers(page: Page) -> dict[Element, Element]:
+    """For each element the nearest one, itself included, that groups blocks for layout."""
+    containers: dict[Element, Element] = {}
+    for element in page.elements:
+        is_container = element.parent is None or element.holds_blocks and element.tag in _CONTAINER_TAGS
+        containers[element] = element if is_container else containers[element.parent]
+    return containers
+
+
+def _claims(page: Page, containers: dict[Element, Element], headline: int | None) -> Counter:
+    """Each family of containers by its prose, with a share of what lies one level deeper.
+
+    So that a short article outweighs a long discussion, a family counts less the more members share its
+    prose, and the one in which the prose after the headline begins counts several times.
+    """
+    prose: Counter[Element] = Counter()
+    for block in page.blocks:
+        if block.part < FRAME:
+            container = containers[block.element]
+            prose[container] += block.prose
+            if container.parent:
+                prose[containers[container.parent]] += _INHERITED_CLAIM * block.prose
+    members, claims = Counter(container.family for container in prose), Counter()
+    for container, amount in prose.items():
+        claims[container.family] += amount / math.sqrt(members[container.family])
+    if headline is not None:
+        following = (block for block in page.blocks[headline + 1 :] if block.part < FRAME)
+        if opening := next((block for block in following if block.prose > _LONG_LINE or _is_sentence(block)), None):
+            claims[containers[opening.element].family] *= _OPENING_CLAIM
+    return claims
+
+
+def _is_sentence(block: Block) -> bool:
+    return block.text[-1] in ".!?。" and block.link_share < 1
+
+
 def _evidence(page: Page) -> list[BlockEvidence]:
-    held: Counter[Element | None] = Counter()
-    by_part = [0.0] * FRAME
-    for text, element, part, link_share in page.blocks:
-        if part < FRAME:
-            prose = len(text) * (1 - link_share)
-            held[element if element.tag in ("div", "td", "section", "article", "body", "") else element.parent] += prose
-            by_part[part] += prose
-    fullest, total = max([1, *held.values()]), max(sum(by_part), 1)
+    headline, containers = _headline(page), _containers(page)
+    claims = _claims(page, containers, headline)
+    heart = max(claims, key=claims.get, default=None)
+    in_heart: dict[Element | None, bool] = {None: False}
+    for element in page.elements:
+        in_heart[element] = in_heart[element.parent] or element.family == heart
+    by_part = [sum(block.prose for block in page.blocks if block.part == part) for part in range(FRAME)]
     return [
         BlockEvidence(
             constant=1,
-            log_words=math.log(2 + text.count(" ")),
-            link_share=link_share,
-            ends_sentence=text[-1] in ".!?。",
-            is_paragraph=element.tag in ("p", "pre", "blockquote"),
-            is_heading=element.tag in ("h1", "h2", "h3", "h4", "h5", "h6"),
-            is_title=element.tag in ("h1", "h2") and page.title.startswith(text),
-            text_nearby=max(held[ancestor] for ancestor in _near_ancestors(element)) / fullest,
-            in_main=part == MAIN,
-            in_article=part == ARTICLE,
-            in_boilerplate=part >= FRAME,
-            marked_elsewhere=math.sqrt(sum(by_part[part + 1 :]) / total),
+            log_words=math.log(2 + block.text.count(" ")),
+            link_share=block.link_share,
+            is_sentence=_is_sentence(block),
+            is_paragraph=block.element.tag in ("p", "pre", "blockquote"),
+            is_heading=block.element.tag in _HEADINGS,
+            is_headline=number == headline,
+            in_heart=in_heart[block.element],
+            container_claim=claims[containers[block.element].family] / max(claims[heart], 1),
+            in_main=block.part == MAIN,
+            in_article=block.part == ARTICLE,
+            in_boilerplate=block.part >= FRAME,
+            marked_elsewhere=math.sqrt(sum(by_part[block.part + 1 :]) / max(sum(by_part), 1)),
         )
-        for text, element, part, link_share in page.blocks
+        for number, block in enumerate(page.blocks)
     ]
 
 

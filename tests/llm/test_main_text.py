@@ -21,6 +21,7 @@ SECOND = "People from the village came with sacks of sand, and by noon the water
 NOISE = "This is a long sentence that has nothing to do with the article, but it reads just like one does."
 MENU = "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home", "News", "Sport", "About us"))
 BODY = f"<h1>Flood</h1><p>{FIRST}<p>Yes<p>{SECOND}</p>"
+DISCUSSION = 8 * f'<div class="m"><p><a href="/u">reader</a></p><p>{NOISE}</p></div>'
 ARTICLE = f"Flood\n{FIRST}\nYes\n{SECOND}"
 FRAGMENTS = "<p> </p> <li> <td> <tr> </div> <div> <a href> </a> <b </ <![ <!-- & &#; x <br>".split()
 
@@ -37,6 +38,13 @@ LAYOUTS = [
     f'<div class="content-with-sidebar"><article class="post tag-social">{BODY}</article><div>{NOISE}</div></div>',
     f"<article>{BODY}<div><ul>{MENU}</ul></div></article>",
     f"<title>Flood</title><div><h1>Flood</h1>{FIRST}<br>Yes<br><br>{SECOND}</div><div><a href=/>Back</a></div>",
+    f'<div class="q1">{NOISE}</div><div class="c7ad2">{BODY}</div><div class="z">{DISCUSSION}</div><div>{NOISE}</div>',
+    f"<main><div><h1>Flood</h1></div><div>{FIRST}<br>Yes<br>{SECOND}</div><div>{DISCUSSION}</div></main>",
+    f"<div><h1>Flood</h1><div>{FIRST}</div><div>Yes</div><div>{SECOND}</div></div><div><h3>More</h3><p>{NOISE}</div>",
+    f'<h1>Flood</h1><div class="s"><p>{FIRST}</div><div class="s"><ul><li>Yes</ul><p>{SECOND}</div><div><p>{NOISE}',
+    f'<form id="page"><div><ul>{MENU}</ul></div><div>{BODY}</div></form>',
+    f'<div class="page sidebar-right"><article>{BODY}</article><div class="sidebar">{NOISE}</div></div>',
+    f"<div><h1>Flood</h1><p>{FIRST}<table><tr><td hidden>No<td>Yes</table><blockquote>{SECOND}</blockquote></div>",
 ]
 
 
