@@ -52,7 +52,8 @@ def as_sent(member: Column, column: str, path: str) -> Column:
     sent = F.call_function("get_json_object", numbers_quoted, F.expr(path))
     # Where a member is repeated, the two readings may not be of the same one.
     is_same = sent.try_cast("double") == F.btrim(member, F.lit('"')).try_cast("double")
-    return F.when(member.rlike(_REWRITTEN_NUMBER) & is_same, sent).otherwise(member)
+    # As one condition, Spark would share the second reading between ids and so do it for every row.
+    return F.coalesce(F.when(member.rlike(_REWRITTEN_NUMBER), F.when(is_same, sent)), member)
 
 
 def json_type(value: Column) -> Column:
