@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 _SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 
 def whole_text(column: str) -> Column:
@@ -39,7 +41,13 @@ def with_text_results(
 
     ``compute`` gets a slice of texts without nulls and returns one array or list per column. Only
     the text goes to Python, and the memory of ``compute`` follows the slice, not the partition.
+
+    Unless the session limits the bytes of Arrow batches itself, that limit is lowered for it. Every
+    task holds several copies of a batch outside the heap, and texts fill Spark's default of 64 MB.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     result_type = DataType.fromDDL(schema)
     arrow_type = to_arrow_type(result_type)
 
