@@ -33,7 +33,7 @@ from tallybook.llm.batches import with_text_results
 from tallybook.llm.linking import distinct_items, into_tiles, linked_classes
 from tallybook.llm.lookups import beside_findings
 from tallybook.llm.words import counted, shingle_hashes
-from tallybook.operators.skew import attach, narrowed, sample_limit
+from tallybook.operators.skew import narrowed, sample_limit
 from tallybook.sources.workspace import materialized
 
 # With so many spare blocks, even a tiny set almost always fills more of them than its budget.
@@ -192,19 +192,24 @@ def _rarest_blocks(shared: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _pigeonhole_join(blocks: DataFrame, tile_texts: int, tile_shingles: int) -> tuple[DataFrame, DataFrame]:
-    """Put each item in one tile, and pair the tiles that have a block in common.
+    """Put each item that has a block in common with another in one tile, and pair the tiles that have one.
 
-    Items gather around the first item that they share a block with, so that similar ones sit together
-    and a block joins a few tiles instead of many items.
+    Items gather around the fullest bucket that they or a neighbour are in. A group of near copies so
+    shares a few full tiles with its outliers, and a block joins those tiles instead of many items.
     """
-    buckets = blocks.groupBy("block").agg(F.min(F.xxhash64("item")).alias("anchor"), F.count("*").alias("items"))
-    shared = attach(blocks, materialized(buckets.where("items > 1").drop("items")), ["block"], ["item"], "inner")
-    anchored = materialized(shared.groupBy("item", "n_shingles").agg(F.min("anchor").alias("anchor")))
+    buckets = blocks.groupBy("block").count().where("count > 1").selectExpr("block", "struct(count, block) AS anchor")
+    per_item = blocks.join(materialized(buckets), "block").groupBy("item", "n_shingles")
+    items = materialized(per_item.agg(F.collect_list("block").alias("blocks"), F.max("anchor").alias("anchor")))
+
+    holdings = items.select("item", "anchor", F.explode("blocks").alias("block"))
+    nearby = materialized(holdings.groupBy("block").agg(F.max("anchor").alias("nearby")))
+    anchors = holdings.join(nearby, "block").groupBy("item").agg(F.max("nearby")["block"].alias("anchor"))
     load = F.greatest(F.lit(1 / tile_texts), F.col("n_shingles") / tile_shingles)
-    placements = into_tiles(anchored, ["anchor"], load)
-    held = attach(shared, placements.drop("anchor"), ["item"], ["block"], "inner").select("block", "tile").distinct()
+    tiled = into_tiles(materialized(items.drop("anchor").join(anchors, "item")), ["anchor"], load)
+
+    held = tiled.select(F.explode("blocks"), "tile").distinct()
     pairs = held.toDF("block", "left").join(held.toDF("block", "right"), "block")
-    return placements, pairs.where("left <= right").select("left", "right").distinct()
+    return tiled.select("item", "tile"), pairs.where("left <= right").select("left", "right").distinct()
 
 
 def _verify(left: pa.Table, right: pa.Table, limit: _Threshold) -> np.ndarray:

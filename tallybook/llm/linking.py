@@ -31,10 +31,10 @@ def distinct_items(members: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def into_tiles(rows: DataFrame, keys: Sequence[str], load: Column) -> DataFrame:
-    """Each row's ``item`` and keys with a ``tile``. Rows of one key are dealt by hash over tiles of ``load`` 1."""
+    """Add a ``tile`` to rows. Those of one key are dealt by their ``item`` over tiles whose ``load`` is about 1."""
     shares = materialized(rows.groupBy(*keys).agg(F.ceil(F.sum(load)).alias("tiles")).where("tiles > 1"))
     tile = F.xxhash64(*keys, F.pmod(F.xxhash64("item"), F.col("tiles")))
-    return materialized(attach(rows, shares, keys, ["item"]).select("item", *keys, tile.alias("tile")))
+    return materialized(attach(rows, shares, keys, ["item"]).withColumn("tile", tile).drop("tiles"))
 
 
 def linked_classes(
