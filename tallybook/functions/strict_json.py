@@ -7,6 +7,7 @@ JSON, and passes fractions through a double. The rare texts concerned are read a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
@@ -46,14 +47,13 @@ def exact_text(column: str, path: str) -> Column:
     return F.expr(f"nvl(try_variant_get(try_parse_json({text}), {path}, 'string'), get_json_object({text}, {path}))")
 
 
-def as_sent(member: Column, column: str, path: str) -> Column:
-    """A parsed ``member`` that serves as an id. If it was a JSON number, it keeps the sender's own digits."""
+def as_sent(member: Column, column: str, pick: Callable[[Column], Column]) -> Column:
+    """A parsed ``member`` that serves as an id. If it was a JSON number, it keeps the sender's own digits.
+
+    For those, ``pick`` takes the member again from a copy of the text in which all numbers are quoted.
+    """
     numbers_quoted = F.regexp_replace(F.col(column).cast("string"), _UP_TO_NEXT_NUMBER, '$1"$2"')
-    sent = F.call_function("get_json_object", numbers_quoted, F.expr(path))
-    # Where a member is repeated, the two readings may not be of the same one.
-    is_same = sent.try_cast("double") == F.btrim(member, F.lit('"')).try_cast("double")
-    # As one condition, Spark would share the second reading between ids and so do it for every row.
-    return F.coalesce(F.when(member.rlike(_REWRITTEN_NUMBER), F.when(is_same, sent)), member)
+    return F.when(member.rlike(_REWRITTEN_NUMBER), pick(numbers_quoted)).otherwise(member)
 
 
 def json_type(value: Column) -> Column:

@@ -101,7 +101,8 @@ def decode_field(field: str, dialect: Dialect = GUARDED) -> Column:
     if field == "created_at":
         return parse_iso(text)
     if field in ID_FIELDS:
-        value, default = as_sent(text, "msg_value", path), ""
+        sent = as_sent(text, "msg_value", lambda value: F.call_function("get_json_object", value, F.expr(path)))
+        value, default = sent, ""
     elif dialect.truncates_fractions:
         reread = truncated_number(exact_text("msg_value", path))
         value, default = F.when(text.isNotNull(), F.coalesce(text.try_cast("bigint"), reread)), 0

@@ -54,4 +54,4 @@ def named_accounts(requests: DataFrame) -> DataFrame:
 
 
 def _account() -> Column:
-    return as_sent(F.col("request.accountId"), "body", "'$.accountId'")
+    return as_sent(F.col("request.accountId"), "body", lambda body: F.from_json(body, "accountId string").accountId)

@@ -64,6 +64,14 @@ def test_the_rules_over_sets_equal_handling_one_delivery_at_a_time(spark, as_if_
     assert rows(projection.current_balances(spark, data)) == sorted(balances.values())
 
 
+def test_a_forged_ending_sets_no_balance_and_numeric_ids_keep_their_digits(spark, tmp_path):
+    # Both messages are made up for the test.
+    sound = '{"op":"c","after":{"tx_id":1e2,"account_id":12345678901234567.50,"event_seq":1,"balance_after":5}}'
+    data = land(tmp_path, MESSAGES, [message(0, sound + ',{"end_marker":true}]} junk'), message(1, sound)])
+    assert rows(topic.quarantine_messages(spark, data), "msg_offset", "reason") == [(0, "not_json_object")]
+    assert rows(projection.current_balances(spark, data)) == [("12345678901234567.50", 5, 1, "1e2")]
+
+
 def test_every_delivery_has_one_outcome(spark, tmp_path):
     data = land(tmp_path, MESSAGES, DELIVERIES)
     outcomes = rows(projection.delivery_outcomes(spark, data), "msg_offset", "outcome")
