@@ -87,13 +87,16 @@ def lag_by_partition(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     )
 
 
-def block_starts(messages: DataFrame, count: int, size: int) -> list[tuple[int, int]]:
-    """The offset and partition with which each block of ``size`` of the ``count`` messages begins, but the first."""
-    if count <= size:
-        return []
-    arrivals = messages.select(F.lit(0).alias("topic"), *ARRIVAL)
-    numbered = scan(arrivals, ["topic"], ARRIVAL, count, place=position())
-    return sorted(map(tuple, numbered.where(f"place > 1 AND (place - 1) % {size:d} = 0").select(*ARRIVAL).collect()))
+def blocks(messages: DataFrame, count: int, size: int) -> list[tuple[DataFrame, tuple[int, int] | None]]:
+    """Cut ``count`` messages into runs of ``size`` by arrival, each with the offset and partition that follow it."""
+    found, rest = [], messages
+    if count > size:
+        numbered = scan(messages.select(F.lit(0).alias("topic"), *ARRIVAL), ["topic"], ARRIVAL, count, place=position())
+        starts = numbered.where(f"place > 1 AND (place - 1) % {size:d} = 0").select(*ARRIVAL)
+        for start in sorted(map(tuple, starts.collect())):
+            found.append((rest.where(arrives_before(*start)), start))
+            rest = messages.where(~arrives_before(*start))
+    return [*found, (rest, None)]
 
 
 def arrives_before(offset: int, partition: int) -> Column:

@@ -18,12 +18,17 @@ def read_rows(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(*paths).select(*table.columns)
 
 
+def as_glob(path: str) -> str:
+    """A glob that matches just this path, and nothing once it is gone."""
+    folder, slash, name = path.rpartition("/")
+    return f"{folder}{slash}{{{name}}}"
+
+
 def follow_rows(spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows in a file, folder or glob, and of all files that land there later."""
     if Files(spark, path).is_file(path):
         # The file source takes a single file only in the form of a glob.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
+        path = as_glob(path)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(table.ddl).options(**limit).parquet(path).select(*table.columns)
 

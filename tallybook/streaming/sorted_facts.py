@@ -15,9 +15,9 @@ from tallybook.operators.facts import clustered
 from tallybook.schemas import ARRIVAL
 from tallybook.sources.store import Marks, Store
 from tallybook.sources.workspace import row_count
-from tallybook.streaming.consumer import commit_consumed, resume
+from tallybook.streaming.consumer import commit_consumed, start_consumer
 from tallybook.streaming.ingest import TRACED_FACTS
-from tallybook.streaming.runner import Feed, start_committing
+from tallybook.streaming.runner import Feed
 
 
 class SortedPart(NamedTuple):
@@ -43,8 +43,7 @@ def start_sorted_ingest(store: Store, feed: Feed, group: str, max_parts: int, mi
         _tidy(store, max_parts)
 
     _tidy(store, max_parts)
-    stream, feed = resume(store, feed, group, partial(triage_facts, path=VIEW_PATH), append, min_blocks)
-    return start_committing(stream, feed, store, append)
+    return start_consumer(store, feed, group, partial(triage_facts, path=VIEW_PATH), append, min_blocks)
 
 
 def after_merge(parts: list[SortedPart], max_parts: int) -> list[SortedPart]:

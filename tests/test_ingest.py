@@ -41,6 +41,24 @@ def test_the_default_path_resumes_at_its_offsets_and_keeps_the_old_facts(spark,
     assert rows(store.read(REJECTED_MESSAGES), "msg_offset", "msg_value") == [(10, b"{")]
 
 
+def test_a_large_later_batch_is_committed_in_blocks_and_resumes_between_them(spark, tmp_path, out):
+    data, feed = ledger(tmp_path, {MESSAGES: [message(0, insert("t0", "a", 0, 0))]}), Feed(block_messages=2)
+    ingest.ingest_facts_view(spark, data, out, feed=feed)
+    land(tmp_path, MESSAGES, [message(number, insert(f"t{number}", "a", number, 0)) for number in (5, 3, 1, 2, 4)])
+    publish = Store.publish
+
+    def unreliable(store, draft, version):
+        if version == 3:
+            raise ConnectionError("storage went away")
+        publish(store, draft, version)
+
+    with patch.object(Store, "publish", unreliable), pytest.raises(StreamingQueryException, match="went away"):
+        ingest.ingest_facts_view(spark, data, out, feed=feed)
+    ingest.ingest_facts_view(spark, data, out, feed=feed)
+    parts = [[seq for (seq,) in rows(part, "event_seq")] for part in Store(spark, out).parts(FACTS, skip=1)]
+    assert parts == [[0], [1, 2], [3, 4], [5]]
+
+
 def test_the_crash_drill_really_loses_a_written_batch(spark, small_ledger, out):
     assert_same(ingest.resume_after_crash(spark, small_ledger, out), query(small_ledger, ingest_sql.RESUME_AFTER_CRASH))
     assert len(list(Path(out).glob("drafts/*/changes/tx_facts"))) == 1

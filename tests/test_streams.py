@@ -188,8 +188,8 @@ def test_a_later_batch_reads_only_itself_and_still_knows_the_stored_ids(spark, t
 
     consumers = [(start_projection, MESSAGES, PROCESSED), (start_posting, REQUESTS, JOURNAL)]
     assert [rows_read(*consumer) for consumer in consumers] == [500, 500]
-    for stored in (PROCESSED, JOURNAL):
-        next(Path(table_path(data, stored)).iterdir()).write_bytes(b"made unreadable by the test")
+    next(Path(table_path(data, PROCESSED)).iterdir()).write_bytes(b"made unreadable by the test")
+    Path(table_path(data, JOURNAL)).rename(tmp_path / "archived")
     land(data, MESSAGES, [message(0, insert("t7", "a", 1, 1)), message(1, insert("new", "a", 2, 2)), message(2, "{")])
     body = '{"accountId":"a","amountCents":1}'
     land(data, REQUESTS, [(1, "t7", body, at()), (2, "new", body, at())])
