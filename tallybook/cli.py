@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, fields
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -25,24 +25,24 @@ _HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(argv))
     name, save_to, show = options.pop("job"), options.pop("save_result"), options.pop("show")
-    if "feed" in inspect.signature(JOBS[name]).parameters:
+    if "feed" in inspect.signature(jobs[name]).parameters:
         options["feed"] = Feed(**{field.name: options.pop(field.name) for field in fields(Feed)})
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallybook").setLevel(logging.INFO)
-    result = JOBS[name](session_builder(f"tallybook {name}").getOrCreate(), **options)
+    result = jobs[name](session_builder(f"tallybook {name}").getOrCreate(), **options)
     if save_to:
         result.write.parquet(save_to)
     else:
         result.show(show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallybook", description="Run one job over a folder of ledger tables.")
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallybook", description="Run one job over a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_parameters(command, job)
