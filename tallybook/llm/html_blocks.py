@@ -149,7 +149,8 @@ class _BlockReader(HTMLParser):
 
     def read(self, html: str) -> Page:
         # Browsers read a marked section as a comment, while the standard parser refuses unknown ones.
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
+        # The comment at the end closes what a cut page left open, which the parser would rescan at every "<".
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! [") + "<!---->")
         self.close()
         self._end_block()
         return Page(" ".join("".join(self._title).split()), self._blocks, self._elements)

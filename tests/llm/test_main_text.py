@@ -67,6 +67,11 @@ def test_any_markup_can_be_read(fragments):
     assert all(block.text == block.text.strip() != "" for block in read_page(" ".join(fragments)).blocks)
 
 
+def test_markup_that_is_never_closed_is_no_text():
+    for opening in ("<a ", "<!-- >", "</"):
+        assert [block.text for block in read_page(f"<p>{FIRST}{opening * 100_000}").blocks] == [FIRST]
+
+
 def test_the_article_is_found_in_many_layouts(spark, sample_ledger):
     pages = spark.createDataFrame(list(enumerate(LAYOUTS)), PAGES)
     other_crawl = spark.read.parquet(f"{sample_ledger}/pages.parquet")
