@@ -131,8 +131,9 @@ def jaccard_classes(
     items = distinct_items(members, *(F.min(column).alias(column) for column in ("row", "n_shingles", "sketches")))
     items = materialized(items)
 
+    # With a few blocks per task, the sample has any block several times that could fill a task by itself.
     sample_size = sample_limit(docs.sparkSession)
-    sample = texts.sample(sample_size / max(members.count(), sample_size), seed=0)
+    sample = texts.sample(sample_size / max(members.agg(F.sum("n_shingles")).first()[0] or 0, sample_size), seed=0)
     shared = _shared_blocks(blocks_of(texts), _common_blocks(blocks_of(sample), sample_size))
     placements, tile_pairs = _pigeonhole_join(_rarest_blocks(shared, items), tile_texts, tile_shingles)
 

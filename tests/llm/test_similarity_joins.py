@@ -56,6 +56,13 @@ def test_jaccard_links_do_not_depend_on_tiles_or_broadcasts(spark, as_if_large):
     assert in_id_order(classes) == jaccard_by_brute_force(texts, 80, 5)
 
 
+def test_blocks_too_common_to_count_lose_no_link(spark):
+    texts = 3000 * ["a b c d e f g h i"] + ["a b c d e f g h", "a b c d e f g h i j", "a b c d e f x y z"]
+    classes = in_id_order(jaccard_classes(documents(spark, texts)))
+    assert {row[1:] for row in classes[:3000]} == {(5, 0, 3001)}
+    assert classes[3000:] == [(3000, 4, 0, 3000), (3001, 6, 0, 3000), (3002, 5, 3002, 0)]
+
+
 def test_jaccard_classes_of_odd_rows(spark):
     long_words = invented_words(random.Random(10), 200_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "a b"), (4, "a b"), (5, "A\tB "), (6, "É"), (7, "é"), (None, "a b")]
