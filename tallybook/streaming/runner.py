@@ -49,7 +49,7 @@ class Feed:
     files_per_batch: int | None = None
     """Limits a batch to the oldest few files. Jobs that depend on order need files that were written in order."""
     block_messages: int | None = None
-    """The most messages that a consumer takes at once from a broker, or from the stored backlog it starts with."""
+    """The most messages that a job takes at once from a broker, or that a consumer group commits from a backlog."""
 
     def block_size(self, spark: SparkSession) -> int:
         """``block_messages``, by default enough to give every task of the cluster a full share."""
