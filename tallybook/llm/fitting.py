@@ -36,6 +36,10 @@ class SparseRows(NamedTuple):
         sums[filled] = np.add.reduceat(per_entry, (np.cumsum(self.sizes) - self.sizes)[filled])
         return sums
 
+    def raised(self, power: int) -> SparseRows:
+        """The matrix with each of its entries raised to a power."""
+        return self._replace(values=self.values**power)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return self.row_sums(weights[self.columns] * self.values)
 

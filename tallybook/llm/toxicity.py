@@ -4,7 +4,8 @@ Besides its own weight, every term has a short vector, and each pair of terms in
 product of their vectors (Rendle, "Factorization Machines", 2010). The model can so learn that an
 insult and the name of a group are harmful together, though each is common in harmless text.
 
-Terms count by presence, so a few slurs are not diluted by a long text around them.
+A term's value is the square root of its count, which stops growing after a few. Nothing is divided by
+the length, so a few slurs are not diluted by a long text around them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from tallybook.llm.words import LETTER_OR_DIGIT, leading_bytes, mix, split_words
 
 _HASH_BITS = 23
 # A word's first bytes stand in for its stem, so that inflected forms share what is learned.
-_STEM_BYTES = (4, 5, 6, 7)
+_STEM_BYTES = (3, 4, 5, 6, 7, 8)
+_SATURATING_COUNT = 4
 _MAX_STEPS = 150
 _INITIAL_SPREAD = 0.05
 _LEAST_LEEWAY = 0.3
@@ -64,7 +66,7 @@ def fit_toxicity_model(
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(0, np.int32), base_odds, np.zeros(0), np.zeros((0, rank)))
     terms = _telling_terms(texts, toxic, max_terms)
-    present = stacked(_presence(part, terms) for part in slices(texts))
+    present = stacked(_term_values(part, terms) for part in slices(texts))
     leeway = _leeway(present, toxic, len(terms))
     penalties = np.repeat([0, weight_penalty, factor_penalty], [1, len(terms), len(terms) * rank])
 
@@ -89,7 +91,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str =
     """
 
     def score(texts: pa.Array) -> tuple:
-        log_odds, _ = _log_odds(model, _presence(texts, model.terms))
+        log_odds, _ = _log_odds(model, _term_values(texts, model.terms))
         return (sigmoid(log_odds),)
 
     return with_text_results(docs, text_column, score, "score double")
@@ -100,7 +102,7 @@ def logistic_loss(model: ToxicityModel, present: SparseRows, toxic: np.ndarray)
     log_odds, summed = _log_odds(model, present)
     errors = sigmoid(log_odds) - toxic
     by_weight = present.transposed_times(errors, len(model.terms))
-    by_factor = -by_weight[:, None] * model.factors
+    by_factor = -present.raised(2).transposed_times(errors, len(model.terms))[:, None] * model.factors
     for axis, sums in enumerate(summed.T):
         by_factor[:, axis] += present.transposed_times(errors * sums, len(model.terms))
     return (np.logaddexp(0, log_odds) - toxic * log_odds).sum(), errors.sum(), by_weight, by_factor
@@ -108,9 +110,9 @@ def logistic_loss(model: ToxicityModel, present: SparseRows, toxic: np.ndarray)
 
 def _log_odds(model: ToxicityModel, present: SparseRows) -> tuple[np.ndarray, np.ndarray]:
     """Each text's log-odds and summed factors. The square of that sum holds all pairs, at a linear cost."""
-    summed = present.row_sums(model.factors[present.columns])
-    alone = model.weights - (model.factors**2).sum(axis=1) / 2
-    return model.bias + present.times(alone) + (summed**2).sum(axis=1) / 2, summed
+    summed = present.row_sums(model.factors[present.columns] * present.values[:, None])
+    with_itself = present.raised(2).times((model.factors**2).sum(axis=1))
+    return model.bias + present.times(model.weights) + ((summed**2).sum(axis=1) - with_itself) / 2, summed
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,22 +126,23 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), (np.concatenate(hashes) >> 64 - _HASH_BITS).astype(np.int32)
 
 
-def _presence(texts: pa.Array, terms: np.ndarray) -> SparseRows:
-    """A one for each of ``terms`` that a text holds."""
+def _term_values(texts: pa.Array, terms: np.ndarray) -> SparseRows:
+    """The damped count of each of ``terms`` that a text holds."""
     rows, buckets = _hashed_terms(texts)
     known = np.isin(buckets, terms, kind="table")
     counts = count_matrix(rows[known], np.searchsorted(terms, buckets[known]), len(texts))
-    return counts._replace(values=np.ones_like(counts.values))
+    return counts._replace(values=np.sqrt(np.minimum(counts.values, _SATURATING_COUNT)))
 
 
 def _leeway(present: SparseRows, toxic: np.ndarray, width: int) -> np.ndarray:
-    """The scale of each term's weight: how far the term alone raises the log-odds of toxicity.
+    """The scale of each term's weight: the square of how far the term alone raises the log-odds of toxicity.
 
     This keeps a small sample from spreading the blame over harmless words that happen to stand near
     insults (Wang and Manning, "Baselines and Bigrams", 2012).
     """
-    in_toxic, in_clean = (1 + present.transposed_times(side, width) / side.mean() for side in (toxic, ~toxic))
-    return np.maximum(np.log(in_toxic / in_clean), _LEAST_LEEWAY)
+    held = present.raised(0)
+    in_toxic, in_clean = (1 + held.transposed_times(side, width) / side.mean() for side in (toxic, ~toxic))
+    return np.maximum(np.log(in_toxic / in_clean).clip(min=0) ** 2, _LEAST_LEEWAY)
 
 
 def _telling_terms(texts: pa.Array, toxic: np.ndarray, limit: int) -> np.ndarray:

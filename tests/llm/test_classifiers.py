@@ -97,8 +97,8 @@ def test_quality_of_the_sample_corpus_on_held_out_labels(spark, large_ledger):
 
 def test_factorization_machine_gradient_and_pairs():
     rng = np.random.default_rng(0)
-    dense, toxic, point = rng.random((9, 5)) < 0.5, rng.random(9) < 0.5, rng.normal(size=16)
-    present = count_matrix(*np.nonzero(dense), 9)
+    dense, toxic, point = rng.integers(0, 3, (9, 5)), rng.random(9) < 0.5, rng.normal(size=16)
+    present = count_matrix(*np.nonzero(dense), 9)._replace(values=dense[dense > 0])
 
     def evaluate(at):
         return logistic_loss(ToxicityModel(np.arange(5), at[0], at[1:6], at[6:].reshape(5, 2)), present, toxic)
