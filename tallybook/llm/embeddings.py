@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.linking import distinct_items, into_tiles, linked_classes
+from tallybook.llm.linking import distinct_items, find_links, into_tiles, linked_classes
 from tallybook.operators.skew import attach
 from tallybook.sources.workspace import materialized
 
@@ -90,7 +90,7 @@ def cosine_classes(
     pairs = hosts.join(tiles, cell).where("NOT at_home OR left <= tile").selectExpr("left", "tile AS right", "block")
 
     members = materialized(rows.select("id", "item"))
-    classes = linked_classes(members, items.drop("space"), placements, pairs, verify)
+    classes = linked_classes(members, find_links(items.drop("space"), placements, pairs, verify))
     kept = F.col("id").eqNullSafe(F.col("component_id"))
     return classes.select(F.col("id").alias(id_column), "n_links", "component_id", kept.alias("kept"))
 

@@ -26,14 +26,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.llm.batches import with_text_results
-from tallybook.llm.linking import distinct_items, into_tiles, linked_classes
+from tallybook.llm.linking import distinct_items, find_cores, find_links, into_tiles, linked_classes
 from tallybook.llm.lookups import beside_findings
 from tallybook.llm.words import counted, shingle_hashes
-from tallybook.operators.skew import narrowed, sample_limit
+from tallybook.operators.skew import attach, narrowed, sample_limit
 from tallybook.sources.workspace import materialized
 
 # With so many spare blocks, even a tiny set almost always fills more of them than its budget.
@@ -41,6 +41,7 @@ _SPARE_BLOCKS = 16
 _MORE_THAN_ANY_COUNT = 1 << 48
 _BITS_PER_SHINGLE = 4
 _SHINGLES_PER_PRODUCT = 4096
+_NO_CORE = ""
 
 
 class _Sketch(NamedTuple):
@@ -82,6 +83,7 @@ def jaccard_classes(
     *,
     threshold: float = 0.8,
     shingle_words: int = 5,
+    count_links: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
     tile_texts: int = 256,
@@ -95,6 +97,10 @@ def jaccard_classes(
     is the lowest of the integer ids that can be reached. The tile sizes bound a task's memory and
     change no result.
 
+    Counting takes work that grows with the square of a group of different near copies. Without
+    ``count_links`` that column is left out, and the same components are found without comparing texts
+    that are already known to be connected.
+
     Texts of any length are read whole, and one shorter than a shingle is a single shingle. A row with
     a null id, or a null or blank text, links with nothing and has its own id as component. Repeated
     rows are all returned, and link with each other. Other columns are ignored.
@@ -135,13 +141,20 @@ def jaccard_classes(
     sample_size = sample_limit(docs.sparkSession)
     sample = texts.sample(sample_size / max(members.agg(F.sum("n_shingles")).first()[0] or 0, sample_size), seed=0)
     shared = _shared_blocks(blocks_of(texts), _common_blocks(blocks_of(sample), sample_size))
-    placements, tile_pairs = _pigeonhole_join(_rarest_blocks(shared, items), tile_texts, tile_shingles)
+    anchored = _anchored(_rarest_blocks(shared, items))
+
+    def links_between(placements: DataFrame, tile_pairs: DataFrame) -> DataFrame:
+        candidates = materialized(items.drop("sketches").join(placements, "item", "left_semi"))
+        their_texts = narrowed(texts.drop("id"), candidates.select("row"), candidates.count()).dropDuplicates(["row"])
+        sets = describe(their_texts.join(candidates, "row"), "shingles array<long>", in_full)
+        return find_links(sets.drop("row"), placements, tile_pairs, partial(_verify, limit=limit))
 
-    candidates = materialized(items.drop("sketches").join(placements, "item", "left_semi"))
-    their_texts = narrowed(texts.drop("id"), candidates.select("row"), candidates.count()).dropDuplicates(["row"])
-    sets = describe(their_texts.join(candidates, "row"), "shingles array<long>", in_full)
-    classes = linked_classes(members, sets.drop("row"), placements, tile_pairs, partial(_verify, limit=limit))
-    return classes.select(F.col("id").alias(id_column), "n_shingles", "component_id", "n_links")
+    load = F.greatest(F.lit(1 / tile_texts), F.col("n_shingles") / tile_shingles)
+    cores = None if count_links else find_cores(anchored, "anchor", load, links_between)
+    found = links_between(*_pigeonhole_join(anchored, cores, load))
+    classes = linked_classes(members, found if cores is None else found.union(cores))
+    classes = classes.select(F.col("id").alias(id_column), "n_shingles", "component_id", "n_links")
+    return classes if count_links else classes.drop("n_links")
 
 
 def keep_one_per_class(
@@ -192,25 +205,36 @@ def _rarest_blocks(shared: DataFrame, items: DataFrame) -> DataFrame:
     return materialized(sketches.selectExpr("item", "n_shingles", rarest))
 
 
-def _pigeonhole_join(blocks: DataFrame, tile_texts: int, tile_shingles: int) -> tuple[DataFrame, DataFrame]:
-    """Put each item that has a block in common with another in one tile, and pair the tiles that have one.
+def _anchored(blocks: DataFrame) -> DataFrame:
+    """Each item with the ``blocks`` that it has in common with others, and an ``anchor`` to be tiled by.
 
     Items gather around the fullest bucket that they or a neighbour are in. A group of near copies so
     shares a few full tiles with its outliers, and a block joins those tiles instead of many items.
     """
     buckets = blocks.groupBy("block").count().where("count > 1").selectExpr("block", "struct(count, block) AS anchor")
-    per_item = blocks.join(materialized(buckets), "block").groupBy("item", "n_shingles")
+    per_item = attach(blocks, materialized(buckets), ["block"], ["item"], "inner").groupBy("item", "n_shingles")
     items = materialized(per_item.agg(F.collect_list("block").alias("blocks"), F.max("anchor").alias("anchor")))
 
     holdings = items.select("item", "anchor", F.explode("blocks").alias("block"))
     nearby = materialized(holdings.groupBy("block").agg(F.max("anchor").alias("nearby")))
-    anchors = holdings.join(nearby, "block").groupBy("item").agg(F.max("nearby")["block"].alias("anchor"))
-    load = F.greatest(F.lit(1 / tile_texts), F.col("n_shingles") / tile_shingles)
-    tiled = into_tiles(materialized(items.drop("anchor").join(anchors, "item")), ["anchor"], load)
-
-    held = tiled.select(F.explode("blocks"), "tile").distinct()
-    pairs = held.toDF("block", "left").join(held.toDF("block", "right"), "block")
-    return tiled.select("item", "tile"), pairs.where("left <= right").select("left", "right").distinct()
+    per_item = attach(holdings, nearby, ["block"], ["item"], "inner").groupBy("item")
+    return materialized(items.drop("anchor").join(per_item.agg(F.max("nearby")["block"].alias("anchor")), "item"))
+
+
+def _pigeonhole_join(items: DataFrame, cores: DataFrame | None, load: Column) -> tuple[DataFrame, DataFrame]:
+    """Put each item in one tile, and pair the tiles that have a block in common, unless they are of one core."""
+    if cores is None:
+        items = items.withColumn("core", F.lit(_NO_CORE))
+    else:
+        items = items.join(cores.selectExpr("item", "string(low) AS core"), "item", "left").fillna({"core": _NO_CORE})
+    tiled = into_tiles(items, ["anchor", "core"], load)
+
+    # A tile meets the cores of a block before their tiles, so the pairs within a core are never formed.
+    held = materialized(tiled.select(F.explode("blocks").alias("block"), "core", "tile").distinct())
+    met = held.toDF("block", "own", "other").join(held.drop("tile").distinct(), "block")
+    pairs = met.where((F.col("own") == _NO_CORE) | (F.col("own") < F.col("core"))).join(held, ["block", "core"])
+    pairs = pairs.selectExpr("least(tile, other) AS left", "greatest(tile, other) AS right")
+    return tiled.select("item", "tile"), pairs.distinct()
 
 
 def _verify(left: pa.Table, right: pa.Table, limit: _Threshold) -> np.ndarray:

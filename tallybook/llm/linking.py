@@ -4,7 +4,7 @@ The similarity joins collapse exact copies into one *item*, deal the items into
 size, and name the pairs of tiles that may hold a link. Each such pair is compared in one task, which
 returns at most one row per item: its number of links there, and the lowest id it reaches. A group of
 near copies, however large, is so spread over many tasks, and only a spanning forest of its links is
-ever written.
+ever written. Where the links need not be counted, :func:`find_cores` spares most pairs of its tiles.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from tallybook.sources.workspace import materialized
 
 Comparison = Callable[[pa.Table, pa.Table], np.ndarray]
 
+# Up to so many tiles, comparing each two costs less than looking for their core first.
+_CROWD_TILES = 8
+
 
 def distinct_items(members: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per ``item``, with the lowest ``id`` of its members as ``node`` and their number as ``copies``."""
@@ -32,15 +35,12 @@ def distinct_items(members: DataFrame, *aggregates: Column) -> DataFrame:
 
 def into_tiles(rows: DataFrame, keys: Sequence[str], load: Column) -> DataFrame:
     """Add a ``tile`` to rows. Those of one key are dealt by their ``item`` over tiles whose ``load`` is about 1."""
-    shares = materialized(rows.groupBy(*keys).agg(F.ceil(F.sum(load)).alias("tiles")).where("tiles > 1"))
-    tile = F.xxhash64(*keys, F.pmod(F.xxhash64("item"), F.col("tiles")))
-    return materialized(attach(rows, shares, keys, ["item"]).withColumn("tile", tile).drop("tiles"))
+    dealt = attach(rows, _tile_counts(rows, keys, load, more_than=1), keys, ["item"])
+    return materialized(dealt.withColumn("tile", F.xxhash64(*keys, _tile_number())).drop("tiles"))
 
 
-def linked_classes(
-    members: DataFrame, items: DataFrame, placements: DataFrame, tile_pairs: DataFrame, compare: Comparison
-) -> DataFrame:
-    """Give each of ``members`` its ``n_links`` and ``component_id``. One without an item is a class of its own.
+def find_links(items: DataFrame, placements: DataFrame, tile_pairs: DataFrame, compare: Comparison) -> DataFrame:
+    """For each pair of tiles and linked ``item``: its node as ``high``, the ``low`` one it reaches, and its ``links``.
 
     ``placements`` puts items in tiles, and ``tile_pairs`` names a ``left`` and a ``right`` tile, which
     may be the same. ``compare`` gets the rows of ``items`` on either side, with the pair's columns, and
@@ -53,21 +53,62 @@ def linked_classes(
     sides = tile_pairs.withColumn("tile", F.explode(F.array_distinct(F.array("left", "right"))))
     seated = placements.select("item", "tile").join(sides, "tile").join(items, "item")
     found = seated.groupBy("left", "right").applyInArrow(compare_pair, "item binary, high long, low long, links long")
-    found = materialized(found)
+    return materialized(found)
+
+
+def find_cores(
+    rows: DataFrame, key: str, load: Column, links_between: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame | None:
+    """The cores of the keys that have a crowd of items, as rows of :func:`find_links`; None if no key has.
+
+    A core is more than a tile of items that are proven to reach the same ``low``, so that no further
+    link among them can change a class. The tiles of a crowd form a binary tree, and ``links_between``,
+    given placements and tile pairs, compares each with its parent only. That work is linear.
+    """
+    crowds = _tile_counts(rows, [key], load, more_than=_CROWD_TILES)
+    if crowds.isEmpty():
+        return None
+    tile, parent = F.xxhash64(key, _tile_number()), F.xxhash64(key, F.shiftright(_tile_number(), 1))
+    dealt = attach(rows, crowds, [key], ["item"], "inner").select("item", load, tile, parent)
+    dealt = materialized(dealt.toDF("item", "load", "tile", "parent"))
+    found = links_between(dealt, dealt.selectExpr("parent AS left", "tile AS right").distinct())
+
+    linked = found.groupBy("item", "high").agg(F.sum("links").alias("links")).join(dealt, "item")
+    reached = linked.join(_components(found), "high", "left").withColumn("low", F.coalesce("low", "high"))
+    reached = materialized(reached.select(*found.columns, "load"))
+    cores = _tile_counts(reached, ["low"], F.col("load"), more_than=1)
+    return attach(reached, cores, ["low"], ["item"], "left_semi").select(*found.columns)
+
+
+def linked_classes(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Give each of ``members`` its ``n_links`` and ``component_id`` by the rows ``found`` by :func:`find_links`.
 
-    lowest = connected_components(found.where("high != low").select("high", "low").distinct())
+    A member without an item is a class of its own.
+    """
     neighbours = found.groupBy("item").agg(F.sum("links").alias("links"))
     classes = (
         distinct_items(members)
         .join(neighbours, "item", "left")
         .where("copies > 1 OR links > 0")
-        .join(lowest, F.col("node") == F.col("high"), "left")
+        .join(_components(found), F.col("node") == F.col("high"), "left")
         .selectExpr("item", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(low, node) AS component_id")
     )
     defaults = {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", "id")}
     return attach(members, materialized(classes), ["item"], ["id"]).withColumns(defaults)
 
 
+def _tile_counts(rows: DataFrame, keys: Sequence[str], load: Column, more_than: int) -> DataFrame:
+    return materialized(rows.groupBy(*keys).agg(F.ceil(F.sum(load)).alias("tiles")).where(F.col("tiles") > more_than))
+
+
+def _tile_number() -> Column:
+    return F.pmod(F.xxhash64("item"), F.col("tiles"))
+
+
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.where("high != low").select("high", "low").distinct())
+
+
 def _links_by_item(rows: pa.Table, compare: Comparison) -> pa.Table:
     is_left = pc.equal(rows["tile"], rows["left"])
     left, right = rows.filter(is_left), rows.filter(pc.invert(is_left))

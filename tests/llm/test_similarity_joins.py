@@ -7,8 +7,10 @@ import random
 import numpy as np
 import pytest
 
+from tallybook.llm import jaccard
 from tallybook.llm.embeddings import cosine_classes
 from tallybook.llm.jaccard import jaccard_classes, keep_one_per_class
+from tallybook.llm.linking import find_links
 from tests.llm.corpus import classes_by_brute_force, documents, in_id_order, invented_words, with_changes
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -56,6 +58,29 @@ def test_jaccard_links_do_not_depend_on_tiles_or_broadcasts(spark, as_if_large):
     assert in_id_order(classes) == jaccard_by_brute_force(texts, 80, 5)
 
 
+def test_components_are_the_same_without_counting_links(spark, as_if_large):
+    texts = crowded_texts()
+    classes = jaccard_classes(documents(spark, texts), count_links=False, tile_texts=6)
+    assert in_id_order(classes) == [row[:3] for row in jaccard_by_brute_force(texts, 80, 5)]
+
+
+def test_a_crowd_of_near_copies_takes_linear_work_and_keeps_its_outliers(spark, monkeypatch):
+    rng = random.Random(15)
+    base, tail = invented_words(rng, 100), invented_words(rng, 45)
+    # The last text is too far from the crowd, and links only with the one before it.
+    texts = [" ".join(words) for words in [*(base + [f"no{n}"] for n in range(800)), base + tail[:20], base + tail]]
+    compared = []
+
+    def counting(items, placements, tile_pairs, compare):
+        compared.append(tile_pairs.count())
+        return find_links(items, placements, tile_pairs, compare)
+
+    monkeypatch.setattr(jaccard, "find_links", counting)
+    classes = jaccard_classes(documents(spark, texts), count_links=False, tile_texts=16)
+    assert [row.component_id for row in classes.collect()] == [0] * len(texts)
+    assert sum(compared) < 3 * len(texts) / 16
+
+
 def test_blocks_too_common_to_count_lose_no_link(spark):
     texts = 3000 * ["a b c d e f g h i"] + ["a b c d e f g h", "a b c d e f g h i j", "a b c d e f x y z"]
     classes = in_id_order(jaccard_classes(documents(spark, texts)))
