@@ -22,7 +22,7 @@ from tallybook.llm.toxicity import fit_toxicity_model, score_toxicity
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its expected quality grade, and say whether it is good enough to train on."""
-    docs = graded(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    docs = graded(spark, read_table(spark, data_dir, "documents"), data_dir)
     return docs.select("doc_id", "expected_grade", "tail_probability", "selected")
 
 

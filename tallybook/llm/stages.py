@@ -35,23 +35,24 @@ def default_vocabulary(tokenizer_file: str | None = None) -> Vocabulary:
     return build_vocabulary(read_pieces(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], _TOKENIZER_FILE)))
 
 
-def graded(docs: DataFrame, labels: DataFrame, min_grade: float = 1) -> DataFrame:
-    """The documents with the grades of a model that is fitted on the ``quality`` ratings of some of them."""
-    return grade_documents(docs, fit_grade_model(docs, labels, grade_column="quality"), min_grade)
+def graded(spark: SparkSession, docs: DataFrame, data_dir: str, min_grade: float = 1) -> DataFrame:
+    """The documents with the grades of a model that is fitted on the data folder's rated documents."""
+    rated, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return grade_documents(docs, fit_grade_model(rated, labels, grade_column="quality"), min_grade)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str, min_grade: float = 1) -> DataFrame:
     """Drop the documents that are probably graded below ``min_grade``, as those without text are.
 
-    Rows are judged by their text alone. If none of the documents is rated, all stay.
+    Rows are judged by their text alone, whatever rows come with them. If the folder has no ratings, all stay.
     """
-    wrapped = docs.select(F.struct("*").alias("doc"), "doc_id", "text")
-    return graded(wrapped, read_table(spark, data_dir, "labels"), min_grade).where("selected").select("doc.*")
+    wrapped = docs.select(F.struct("*").alias("doc"), "text")
+    return graded(spark, wrapped, data_dir, min_grade).where("selected").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the lowest id of each group of near copies, once. Rows without an id or words are in no group."""
-    return keep_one_per_class(docs, jaccard_classes(docs))
+    return keep_one_per_class(docs, jaccard_classes(docs, count_links=False))
 
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

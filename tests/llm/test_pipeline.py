@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallybook.llm import jobs, jobs_sql
+from tallybook.llm import jobs, jobs_sql, stages
 from tests.llm.corpus import DOCUMENTS, in_id_order, invented_words
 
 CLEAN = range(60)
@@ -49,6 +49,12 @@ def test_every_stage_takes_effect_and_clean_documents_reach_the_end(spark, corpu
     assert {row.doc_id for row in packed.collect()} == left
 
 
+def test_new_documents_are_judged_by_the_ratings_of_the_folder(spark, corpus):
+    unrated = spark.read.parquet(f"{corpus}/documents.parquet").where(F.col("doc_id") < COPY)
+    kept = stages.keep_good_documents(spark, unrated.withColumn("doc_id", F.col("doc_id") + 1000), corpus)
+    assert [row.doc_id - 1000 for row in in_id_order(kept)] == list(CLEAN)
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
