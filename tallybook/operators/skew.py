@@ -16,6 +16,8 @@ from tallybook.sources.workspace import row_count
 _PIECES_PER_TASK = 8
 _MAX_PIECES = 100_000
 _BYTES_PER_VALUE = 16
+# At this load a filter lets two in five foreign rows through, and at a quarter of it one in twenty.
+_KEYS_PER_FILTER_WORD = 32
 
 
 def sample_limit(spark: SparkSession) -> int:
@@ -45,16 +47,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def narrowed(table: DataFrame, keys: DataFrame, count: int) -> DataFrame:
-    """``table`` without most rows that match none of ``keys``, if those are few; else all of it.
+    """``table`` with all rows that match one of ``keys``, and without most others unless the keys are too many.
 
-    ``count`` is the number of key rows, or more. Only their hashes are broadcast, so it bounds the
-    size exactly. This lets a small batch be joined to large stored state without shuffling that state.
+    ``count`` is the number of key rows, or more. Their hashes are broadcast if those fit the limit.
+    Otherwise a Bloom filter of that size is, in which each key sets two bits of one 64-bit word, for as
+    long as it rejects most rows. This lets a batch be joined to large stored state without shuffling that state.
     """
-    if count * _BYTES_PER_VALUE >= broadcast_bytes(table.sparkSession):
-        return table
+    limit = broadcast_bytes(table.sparkSession)
     fingerprint = F.xxhash64(*keys.columns)
-    wanted = F.broadcast(keys.select(fingerprint.alias("_fingerprint")))
-    return table.join(wanted, fingerprint == F.col("_fingerprint"), "left_semi")
+    if count * _BYTES_PER_VALUE < limit:
+        wanted = F.broadcast(keys.select(fingerprint.alias("_fingerprint")))
+        return table.join(wanted, fingerprint == F.col("_fingerprint"), "left_semi")
+    words = limit // (2 * _BYTES_PER_VALUE)
+    if count >= words * _KEYS_PER_FILTER_WORD:
+        return table
+    word = F.shiftrightunsigned(fingerprint, 12) % words
+    bits = _one_bit(fingerprint).bitwiseOR(_one_bit(F.shiftright(fingerprint, 6)))
+    bloom = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return table.join(bloom, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "left_semi")
 
 
 def attach(
@@ -79,3 +89,8 @@ def attach(
     dealt = salted(rows, F.pmod(F.xxhash64(*identity), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _one_bit(hashed: Column) -> Column:
+    """The bit of a 64-bit word that the lowest six bits of a hash name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
