@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.lookups import beside_findings
-from tallybook.operators.skew import attach, narrowed
+from tallybook.operators.skew import attach, fits_broadcast, narrowed
 from tallybook.sources.workspace import materialized
 
 
@@ -99,8 +99,7 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Data
     items = materialized(items.where(F.size("words") >= rule.min_words).dropDuplicates(["item"]))
     item_seeds = materialized(_seeds(items, "item", rule).where("seed IS NOT NULL").withColumnRenamed("at", "item_at"))
 
-    text_seeds = _seeds(texts.select("key", _words().alias("words")), "key", rule)
-    hits = attach(text_seeds, item_seeds, ["seed"], ["key", "at"], "inner")
+    hits = _hits(_seeds(texts.select("key", _words().alias("words")), "key", rule), item_seeds)
     alignments = hits.groupBy("key", "item", (F.col("at") - F.col("item_at")).alias("shift"))
     alignments = materialized(alignments.agg(F.min("item_at").alias("first_hit"), F.max("item_at").alias("last_hit")))
 
@@ -137,6 +136,14 @@ def _seeds(rows: DataFrame, owner: str, rule: OverlapRule) -> DataFrame:
     return places.selectExpr(owner, "at", f"explode(array({', '.join(seeds)})) AS seed")
 
 
+def _hits(text_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """Join equal seeds. A benchmark too large to broadcast first screens the texts' seeds, so that few are shuffled."""
+    if fits_broadcast(item_seeds):
+        return text_seeds.join(F.broadcast(item_seeds), "seed")
+    screened = narrowed(text_seeds.where("seed IS NOT NULL"), item_seeds.select("seed"), item_seeds.count())
+    return attach(materialized(screened), item_seeds, ["seed"], ["key", "at"], "inner")
+
+
 def _verified(stretches: DataFrame) -> DataFrame:
     """Compare the ``wanted`` words with those from ``start`` on, and measure from the first good window to the last."""
     equal = "zip_with(wanted, slice(words, start + 1, size(wanted)), (one, other) -> one = other)"

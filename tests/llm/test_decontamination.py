@@ -9,7 +9,9 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tallybook.llm.decontamination import OverlapRule, drop_contaminated, flag_contamination
+from tallybook.settings import BROADCAST_BYTES
 from tests.llm.corpus import documents, in_id_order, invented_words, with_changes
+from tests.support import session_settings
 
 BENCHMARK = "item_id long, text string"
 
@@ -50,6 +52,11 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, as_if_large):
     assert_equal_to_all_windows(spark)
 
 
+def test_screening_by_a_filter_of_the_benchmark_gives_the_same(spark):
+    with session_settings(spark, {BROADCAST_BYTES: "2048"}):
+        assert_equal_to_all_windows(spark)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap of 13 words"):
         OverlapRule(masks=("1111111",))
