@@ -49,14 +49,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def narrowed(table: DataFrame, keys: DataFrame, count: int) -> DataFrame:
     """``table`` with all rows that match one of ``keys``, and without most others unless the keys are too many.
 
-    ``count`` is the number of key rows, or more. Their hashes are broadcast if those fit the limit.
+    ``count`` is the number of key rows, or more. Their hashes are broadcast, each once, if those fit the limit.
     Otherwise a Bloom filter of that size is, in which each key sets two bits of one 64-bit word, for as
     long as it rejects most rows. This lets a batch be joined to large stored state without shuffling that state.
     """
     limit = broadcast_bytes(table.sparkSession)
     fingerprint = F.xxhash64(*keys.columns)
     if count * _BYTES_PER_VALUE < limit:
-        wanted = F.broadcast(keys.select(fingerprint.alias("_fingerprint")))
+        wanted = F.broadcast(keys.select(fingerprint.alias("_fingerprint")).distinct())
         return table.join(wanted, fingerprint == F.col("_fingerprint"), "left_semi")
     words = limit // (2 * _BYTES_PER_VALUE)
     if count >= words * _KEYS_PER_FILTER_WORD:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -128,8 +129,12 @@ def _fold(
     store: Store, triaged: DataFrame, unprocessed: DataFrame, group: str, marks: Marks, observer: Observer | None
 ) -> None:
     stamp = now()
-    with cached(unprocessed) as fresh:
-        stored = narrowed(store.read(PROJECTION), fresh.select("account_id"), row_count(fresh))
+    # An observer takes several more passes over the stored balances. Uncached, each would broadcast the accounts anew.
+    held = cached if observer else nullcontext
+    with (
+        cached(unprocessed) as fresh,
+        held(narrowed(store.read(PROJECTION), fresh.select("account_id"), row_count(fresh))) as stored,
+    ):
         actions = projection.merge_actions(projection.newest_balances(fresh), stored)
         changes = {
             PROJECTION: projection.changed_rows(actions, stamp),

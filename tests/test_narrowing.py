@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tallybook.operators.skew import narrowed
@@ -22,3 +24,10 @@ def test_all_matches_stay_and_most_other_rows_go(spark, bytes_per_key, foreign_s
     assert result.columns == table.columns
     assert sorted(number for number in kept if number % STRIDE == 0) == sorted([*range(0, ROWS, STRIDE)] * 2)
     assert len(set(kept)) - KEYS <= foreign_share * (ROWS - KEYS)
+
+
+def test_a_repeated_key_is_broadcast_once(spark, capsys):
+    result = narrowed(spark.range(100), spark.range(KEYS).selectExpr("id % 3 AS id"), KEYS)
+    assert sorted(row.id for row in result.collect()) == [0, 1, 2]
+    result.explain("formatted")
+    assert re.findall(r"BroadcastQueryStage .*rowCount=([^)]+)", capsys.readouterr().out) == ["3"]

@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallybook.operators.skew import narrowed
 from tallybook.plans import projection, topic
 from tallybook.schemas import JOURNAL, MESSAGES, OFFSETS, PROCESSED, PROJECTION, REJECTED_MESSAGES
+from tallybook.settings import SINGLE_TASK_ROWS
 from tallybook.sources.store import Store
-from tests.support import at, insert, land, ledger, message, rows
+from tests.support import at, insert, land, ledger, message, rows, session_settings
 
 # A delivery as (tx_id, account_id, event_seq, balance_after), and what the consumer makes of it.
 STORY = [
@@ -180,3 +183,25 @@ def test_catching_up_resumes_with_the_saved_stops(spark, tmp_path, out, monkeypa
     report = rows(projection.drain_backlog_rounds(spark, data, out, parts=3))
     assert report == [(1, 3, 2, 0, 1, 1, 900), (2, 3, 0, 2, 1, 1, 900), (3, 3, 1, 0, 2, 2, 850)]
     assert rows(Store(spark, out).read(PROJECTION).drop("updated_at")) == BALANCES
+
+
+def test_catching_up_gathers_the_accounts_of_each_part_once(spark, tmp_path, out, monkeypatch):
+    gathered = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(account_id):
+        gathered.add(1)
+        return account_id
+
+    def narrowed_by_counted_accounts(table, keys, count):
+        if keys.columns == ["account_id"]:
+            keys = keys.withColumn("account_id", counted("account_id"))
+        return narrowed(table, keys, count)
+
+    monkeypatch.setattr("tallybook.streaming.projection.narrowed", narrowed_by_counted_accounts)
+    data = land(tmp_path, MESSAGES, DELIVERIES)
+    with session_settings(spark, {SINGLE_TASK_ROWS: "0"}):
+        report = rows(projection.drain_backlog_rounds(spark, data, out, parts=2))
+    assert report == [(1, 5, 2, 1, 2, 1, 900), (2, 4, 1, 1, 2, 2, 850)]
+    # The first part finds nothing stored, and the second has two new transactions.
+    assert gathered.value == 2
